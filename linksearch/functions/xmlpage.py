@@ -19,13 +19,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 XML_DECLARATION = r"^<\?xml[^>]*\?>"
+EDGE_SPACE = r"^\s+|\s+$"
 _WRAP_OPEN = "<_line>"
 _WRAP_CLOSE = "</_line>"
 
 
 def element_text(line: Column) -> Column:
     """The line with surrounding white space and one leading XML declaration removed."""
-    return F.trim(F.regexp_replace(F.trim(line), XML_DECLARATION, ""))
+    trimmed = F.regexp_replace(line, EDGE_SPACE, "")
+    return F.regexp_replace(F.regexp_replace(trimmed, XML_DECLARATION, ""), EDGE_SPACE, "")
 
 
 def is_single_element(element: Column) -> Column:
