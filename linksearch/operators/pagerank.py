@@ -20,9 +20,12 @@ Execution plan per round:
   ranks.  At most ``4 * partitions`` sources qualify, which bounds the broadcast.
 * Contributions are summed per target with map-side partial aggregation, the
   only shuffle of a round, and left-joined back onto the co-partitioned state.
-* Every round's state is a reliable checkpoint (or a written table when a state
-  folder is given), so lineage stays one round long and survives executor loss.
-  One single-row aggregate per round returns L1 and the next dangling mass.
+* The loop runs with adaptive execution paused, because its checkpoints must
+  remember the hash layout for the joins above to stay shuffle-free.
+* Every round's state is a reliable checkpoint in the shared folder (and also a
+  written table when a state folder is given), so lineage stays one round long
+  and survives executor loss.  L1 and the next dangling mass are observed as
+  metrics of the checkpoint job itself, so a round is one Spark job.
 """
 
 from __future__ import annotations
@@ -30,11 +33,11 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
-from linksearch.session import cut_lineage
+from linksearch.session import cut_lineage, fixed_partitioning
 
 DAMPING = 0.85
 TOLERANCE = 0.001
@@ -67,8 +70,8 @@ class PageRankRun:
 class _Graph:
     state: DataFrame  # (title, out_degree, rank), partitioned by title
     cold: DataFrame  # (src, dst, mult), partitioned by src
-    hot: DataFrame  # (src, dst, mult), spread evenly
-    hot_titles: DataFrame  # (title), at most 4 * partitions rows
+    hot: DataFrame | None  # (src, dst, mult), spread evenly; None without hot sources
+    hot_titles: DataFrame | None  # (title), at most 4 * partitions rows
     partitions: int
 
 
@@ -100,13 +103,17 @@ def prepare_graph(
     hot_titles = cut_lineage(
         fanout.filter(F.col("fanout") >= threshold).select(F.col("src").alias("title"))
     )
-    hot_key = hot_titles.select(F.col("title").alias("src"))
-    cold = cut_lineage(
-        weighted.join(F.broadcast(hot_key), "src", "left_anti").repartition(p, "src")
-    )
-    hot = cut_lineage(
-        weighted.join(F.broadcast(hot_key), "src", "left_semi").repartition(p, "src", "dst")
-    )
+    if hot_titles.count() == 0:
+        hot_titles = hot = None
+        cold = cut_lineage(weighted.repartition(p, "src"))
+    else:
+        hot_key = hot_titles.select(F.col("title").alias("src"))
+        cold = cut_lineage(
+            weighted.join(F.broadcast(hot_key), "src", "left_anti").repartition(p, "src")
+        )
+        hot = cut_lineage(
+            weighted.join(F.broadcast(hot_key), "src", "left_semi").repartition(p, "src", "dst")
+        )
     base = vertices.select("title").join(
         fanout.select(F.col("src").alias("title"), "out_degree"), "title", "left"
     )
@@ -131,14 +138,18 @@ def pagerank_round(g: _Graph, state: DataFrame, n: int, dangling: float,
     share = state.filter(F.col("out_degree") > 0).select(
         F.col("title").alias("src"), (F.col("rank") / F.col("out_degree")).alias("share")
     )
-    cold = g.cold.join(share, "src").select("dst", (F.col("mult") * F.col("share")).alias("c"))
-    hot_share = share.join(
-        F.broadcast(g.hot_titles.select(F.col("title").alias("src"))), "src", "left_semi"
-    )
-    hot = g.hot.join(F.broadcast(hot_share), "src").select(
+    contrib = g.cold.join(share, "src").select(
         "dst", (F.col("mult") * F.col("share")).alias("c")
     )
-    sums = cold.unionByName(hot).groupBy("dst").agg(F.sum("c").alias("s"))
+    if g.hot is not None:
+        hot_share = share.join(
+            F.broadcast(g.hot_titles.select(F.col("title").alias("src"))), "src", "left_semi"
+        )
+        hot = g.hot.join(F.broadcast(hot_share), "src").select(
+            "dst", (F.col("mult") * F.col("share")).alias("c")
+        )
+        contrib = contrib.unionByName(hot)
+    sums = contrib.groupBy("dst").agg(F.sum("c").alias("s"))
     base = _teleport(damping) / n + damping * dangling / n
     new = state.join(sums, state.title == sums.dst, "left").select(
         "title",
@@ -149,12 +160,17 @@ def pagerank_round(g: _Graph, state: DataFrame, n: int, dangling: float,
     return new
 
 
-def _round_summary(new_state: DataFrame) -> tuple[float, float]:
-    row = new_state.agg(
-        F.sum(F.abs(F.col("rank") - F.col("prev_rank"))).alias("l1"),
-        F.sum(F.when(F.col("out_degree") == 0, F.col("rank"))).alias("d"),
-    ).first()
-    return float(row["l1"] or 0.0), float(row["d"] or 0.0)
+def _materialise_round(new_state: DataFrame) -> tuple[DataFrame, float, float]:
+    """Checkpoint a round and observe its L1 change and dangling mass in the same job."""
+    obs = Observation("pagerank_round")
+    observed = new_state.observe(
+        obs,
+        F.coalesce(F.sum(F.abs(F.col("rank") - F.col("prev_rank"))), F.lit(0.0)).alias("l1"),
+        F.coalesce(F.sum(F.when(F.col("out_degree") == 0, F.col("rank"))), F.lit(0.0)).alias("d"),
+    )
+    done = cut_lineage(observed)
+    metrics = obs.get
+    return done, float(metrics["l1"]), float(metrics["d"])
 
 
 def pagerank(
@@ -182,8 +198,9 @@ def pagerank(
     if n == 0:
         empty = spark.createDataFrame([], "title string, pagerank double")
         return PageRankRun(empty, [], True)
-    g = prepare_graph(vertices, edges, n, None, min_hot_fanout)
-    return _iterate(spark, g, g.state, n, damping, tol, max_iter, 0, state_path, stop_after)
+    with fixed_partitioning(spark):
+        g = prepare_graph(vertices, edges, n, None, min_hot_fanout)
+        return _iterate(spark, g, g.state, n, damping, tol, max_iter, 0, state_path, stop_after)
 
 
 def _iterate(spark, g, state, n, damping, tol, max_iter, first_iteration, state_path,
@@ -195,16 +212,10 @@ def _iterate(spark, g, state, n, damping, tol, max_iter, first_iteration, state_
     while True:
         if iteration >= max_iter:
             raise NotConverged(f"PageRank did not reach tol={tol} in {max_iter} rounds")
-        new = pagerank_round(g, state, n, dangling, damping)
+        new, l1, next_dangling = _materialise_round(pagerank_round(g, state, n, dangling, damping))
         if state_path is not None:
             round_dir = f"{state_path}/rounds/{iteration:08d}"
             new.write.mode("overwrite").parquet(f"{round_dir}/ranks")
-            new = cut_lineage(
-                spark.read.parquet(f"{round_dir}/ranks").repartition(g.partitions, "title")
-            )
-        else:
-            new = cut_lineage(new)
-        l1, next_dangling = _round_summary(new)
         trace.append((iteration, damping * dangling / n, l1))
         if state_path is not None:
             _save_progress(spark, round_dir, iteration, n, next_dangling, l1)
@@ -255,6 +266,7 @@ def resume_pagerank(
     ).select("title", F.col("rank").alias("pagerank"))
     if last["l1"] <= tol:
         return PageRankRun(saved, [], True)
-    g = prepare_graph(vertices, edges, n, saved, min_hot_fanout)
-    return _iterate(spark, g, g.state, n, damping, tol, max_iter, int(last["iteration"]) + 1,
-                    state_path, None)
+    with fixed_partitioning(spark):
+        g = prepare_graph(vertices, edges, n, saved, min_hot_fanout)
+        return _iterate(spark, g, g.state, n, damping, tol, max_iter,
+                        int(last["iteration"]) + 1, state_path, None)

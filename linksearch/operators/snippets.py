@@ -21,6 +21,7 @@ from pyspark.sql.window import Window
 
 from linksearch.functions.text import token_char_offset
 from linksearch.operators.search import idf, indexable
+from linksearch.session import cut_lineage
 
 SNIPPETS_PER_HIT = 3
 SNIPPET_WIDTH = 50
@@ -31,24 +32,29 @@ _ORDINALS_PER_PAIR = SNIPPETS_PER_HIT + 1
 
 def walk_rows(hits: DataFrame, terms: DataFrame, postings: DataFrame, documents: DataFrame,
               stats: DataFrame, n_docs: int, key: str = "query") -> DataFrame:
-    """One row per (hit, term occurrence, record, ordinal) with its walk-order key.
+    """One row per (hit, term occurrence, record, ordinal) with its walk-order key ``k``.
 
-    ``hits`` has ``(key, title)``, ``terms`` ``(key, term_idx, term)``.
+    ``hits`` has ``(key, title)``, ``terms`` ``(key, term_idx, term)`` and
+    ``documents`` ``(doc_id, title, text_order)``, where ``text_order`` orders
+    the records of one title by text.  The key is a small struct, so the text
+    itself never travels through the selection steps.
     """
-    hit_docs = hits.select(key, "title").join(documents.select("doc_id", "title", "text"), "title")
+    hit_docs = hits.select(key, "title").join(
+        documents.select("doc_id", "title", "text_order"), "title"
+    )
     wanted = terms.filter(indexable(F.col("term")))
     cand = hit_docs.join(wanted, key)
     with_post = cand.join(postings.select("term", "doc_id", "tf", "positions"), ["term", "doc_id"])
     with_df = with_post.join(stats.select("term", "df"), "term")
     weight = F.col("tf") * idf(n_docs, F.col("df"))
     exploded = with_df.select(
-        key, "title", "doc_id", "text", "term_idx", weight.alias("weight"),
+        key, "title", "doc_id", "text_order", "term_idx", weight.alias("weight"),
         F.explode(F.slice("positions", 1, _ORDINALS_PER_PAIR)).alias("pos"),
     )
     walk_key = F.struct(
         (-F.col("weight")).alias("neg_weight"),
         F.col("term_idx"),
-        F.col("text"),
+        F.col("text_order"),
         F.col("doc_id"),
         F.col("pos"),
     )
@@ -57,22 +63,30 @@ def walk_rows(hits: DataFrame, terms: DataFrame, postings: DataFrame, documents:
 
 def choose_positions(rows: DataFrame, key: str = "query",
                      limit: int = SNIPPETS_PER_HIT) -> DataFrame:
-    """``(key, title, step, doc_id, text, pos)`` for the kept ordinals, step 1..limit."""
+    """``(key, title, step, doc_id, pos)`` for the kept ordinals, step 1..limit."""
+    rows = cut_lineage(rows)
     group = [key, "title"]
     kept = rows.groupBy(*group).agg(F.min("k").alias("k")).withColumn("step", F.lit(1))
+    kept = cut_lineage(kept)
     chosen = [kept]
     prev = kept
     for step in range(2, limit + 1):
         following = rows.join(prev.select(*group, F.col("k").alias("prev")), group).filter(
             (F.col("k") > F.col("prev")) & (F.col("k.pos") != F.col("prev.pos"))
         )
-        prev = following.groupBy(*group).agg(F.min("k").alias("k")).withColumn("step", F.lit(step))
+        prev = cut_lineage(
+            following.groupBy(*group).agg(F.min("k").alias("k")).withColumn("step", F.lit(step))
+        )
         chosen.append(prev)
     out = chosen[0]
     for c in chosen[1:]:
         out = out.unionByName(c)
-    return out.select(*group, "step", F.col("k.doc_id").alias("doc_id"),
-                      F.col("k.text").alias("text"), F.col("k.pos").alias("pos"))
+    return out.select(*group, "step", F.col("k.doc_id").alias("doc_id"), F.col("k.pos").alias("pos"))
+
+
+def attach_text(chosen: DataFrame, documents: DataFrame) -> DataFrame:
+    """Add each kept ordinal's record text (at most ``limit`` rows per hit)."""
+    return chosen.join(documents.select("doc_id", "text"), "doc_id")
 
 
 def number_snippets(chosen: DataFrame, key: str = "query") -> DataFrame:

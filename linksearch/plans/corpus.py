@@ -10,7 +10,10 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pyspark.sql import functions as F
+
 from linksearch.operators import graph, index, search
+from linksearch.operators.ordering import global_position
 from linksearch.operators.pagerank import PageRankRun, pagerank
 from linksearch.session import cut_lineage
 from linksearch.sources.dump import read_dump, parse_pages
@@ -37,7 +40,18 @@ class DumpCorpus:
 
     @cached_property
     def documents(self) -> DataFrame:
-        return self.pages.select("doc_id", "title", "text")
+        """``(doc_id, title, text, text_order)``; ``text_order`` follows (title, text).
+
+        Snippet selection breaks ties between records of one title by text;
+        comparing this number instead keeps texts out of its shuffles.
+        """
+        return cut_lineage(
+            global_position(
+                self.pages.select("doc_id", "title", "text"),
+                [F.asc("title"), F.asc("text"), F.asc("doc_id")],
+                "text_order",
+            )
+        )
 
     @cached_property
     def n_docs(self) -> int:

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from linksearch.operators import graph
 from linksearch.operators.pagerank import resume_pagerank
 from linksearch.plans.corpus import DumpCorpus
-from linksearch.session import cut_lineage, work_path
+from linksearch.operators.ordering import global_position
+from linksearch.session import work_path
 
 
 def extract_links(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,25 +83,13 @@ def build_pagerank(spark: SparkSession, data_dir: str, out: str | None = None) -
 def rank_order(ranks: DataFrame) -> DataFrame:
     """``(position, title, pagerank)``: rank descending, then title ascending.
 
-    A global sort (range-partitioned, so distributed) followed by a position
-    from per-partition counts, without a single-partition window.
+    A distributed sort numbered from per-partition counts (see
+    :func:`linksearch.operators.ordering.global_position`).
     """
-    ordered = cut_lineage(
-        ranks.select("title", "pagerank")
-        .orderBy(F.desc("pagerank"), F.asc("title"))
-        .withColumn("part", F.spark_partition_id())
-    )
-    within = Window.partitionBy("part").orderBy(F.desc("pagerank"), F.asc("title"))
-    local = ordered.withColumn("local", F.row_number().over(within))
-    sizes = ordered.groupBy("part").agg(F.count(F.lit(1)).alias("n"))
-    # One row per partition of the sorted table, so the offsets stay tiny.
-    offsets = sizes.select(
-        "part",
-        (F.sum("n").over(Window.orderBy("part")) - F.col("n")).alias("offset"),
-    )
-    return local.join(F.broadcast(offsets), "part").select(
-        (F.col("offset") + F.col("local")).cast("bigint").alias("position"), "title", "pagerank"
+    positioned = global_position(
+        ranks.select("title", "pagerank"), [F.desc("pagerank"), F.asc("title")]
     )
+    return positioned.select("position", "title", "pagerank")
 
 
 def pagerank_text_export(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:

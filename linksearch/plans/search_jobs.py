@@ -114,7 +114,8 @@ def cut_snippets(spark: SparkSession, data_dir: str) -> DataFrame:
     c = DumpCorpus(spark, data_dir)
     queries = query_log(spark, data_dir)
     hits = search.search(queries, c.title_postings, c.term_stats, c.ranks, c.n_docs)
-    cut = snippets.cut(_snippet_choice(c, queries, hits))
+    chosen = snippets.attach_text(_snippet_choice(c, queries, hits), c.documents)
+    cut = snippets.cut(chosen)
     return queries.join(cut, "query").select(
         "query_id", "title", "snippet_no", "char_offset", "snippet"
     )
@@ -171,7 +172,7 @@ def answer_queries(spark: SparkSession, data_dir: str, root: str | None = None,
     hits.write.mode("overwrite").parquet(f"{out}/hits")
     hits = spark.read.parquet(f"{out}/hits")
     stored = _StoredCorpus(t)
-    cut = snippets.cut(_snippet_choice(stored, queries, hits))
+    cut = snippets.cut(snippets.attach_text(_snippet_choice(stored, queries, hits), t.documents))
     queries.join(cut, "query").select(
         "query_id", "title", "snippet_no", "char_offset", "snippet"
     ).write.mode("overwrite").parquet(f"{out}/snippets")

@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
@@ -45,10 +48,34 @@ def spread(df: DataFrame) -> DataFrame:
 
     Large inputs already arrive in many file splits and are left alone.  An
     input with fewer splits than the default parallelism is at most that many
-    splits in size, so the round-robin shuffle here stays small.
+    splits in size, so the round-robin shuffle here stays small.  The spread
+    rows are persisted: otherwise the optimizer pushes later filters (such as
+    the XML well-formedness check) below the repartition, back into the one
+    task that reads the file.
     """
     spark = df.sparkSession
     target = spark.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
+        return df.repartition(target).persist(StorageLevel.MEMORY_AND_DISK)
     return df
+
+
+@contextmanager
+def fixed_partitioning(spark: SparkSession) -> Iterator[None]:
+    """Run a block with adaptive execution off, restoring the setting afterwards.
+
+    Iterative jobs keep their state hash-partitioned like their static inputs
+    and rely on checkpoints remembering that layout, so joins between them
+    need no shuffle.  Adaptive execution re-plans partition counts at run time
+    and its checkpoints do not record the layout, so it is paused here.
+    """
+    key = "spark.sql.adaptive.enabled"
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, "false")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)

@@ -25,7 +25,7 @@ class IncompleteStore(RuntimeError):
 
 @dataclass
 class SearchTables:
-    documents: DataFrame  # doc_id, title, text
+    documents: DataFrame  # doc_id, title, text, text_order
     postings: DataFrame  # term, doc_id, tf, positions
     title_postings: DataFrame  # term, title, tf
     term_stats: DataFrame  # term, df, cf
