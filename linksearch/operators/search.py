@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from linksearch.functions.text import WORD
+from linksearch.session import cut_lineage
 
 TOP_K = 10
 # Rows below which a derived side is broadcast after its size has been counted.
@@ -86,51 +87,136 @@ def tfidf(matches: DataFrame, n_docs: int) -> DataFrame:
     return matches.withColumn("weight", F.col("tf") * idf(n_docs, F.col("df")))
 
 
-def title_postings(postings: DataFrame, documents: DataFrame) -> DataFrame:
-    """``(term, title, tf)`` with tf summed over the records that share a title."""
-    titled = postings.select("term", "doc_id", "tf").join(
-        documents.select("doc_id", "title"), "doc_id"
-    )
-    return titled.groupBy("term", "title").agg(F.sum("tf").alias("tf"))
+def title_ids(documents: DataFrame) -> DataFrame:
+    """``(title_id, title)``: distinct titles numbered in ascending title order.
+
+    Search ranks ties by title, which is the same as ranking them by this id,
+    so the candidate joins, sums and top-k sorts work on 64-bit integers and
+    names are attached only to the final hits.
+    """
+    from linksearch.operators.ordering import global_position
+
+    titles = documents.select("title").distinct()
+    return global_position(titles, [F.asc("title")], "title_id").select("title_id", "title")
+
+
+def title_postings(postings: DataFrame, documents: DataFrame, titles: DataFrame) -> DataFrame:
+    """``(term, title_id, tf)`` with tf summed over the records that share a title."""
+    doc_titles = documents.select("doc_id", "title").join(titles, "title").select("doc_id", "title_id")
+    titled = postings.select("term", "doc_id", "tf").join(doc_titles, "doc_id")
+    return titled.groupBy("term", "title_id").agg(F.sum("tf").alias("tf"))
 
 
 def score_candidates(terms: DataFrame, tpostings: DataFrame, stats: DataFrame,
                      ranks: DataFrame, n_docs: int, key: str = "query") -> DataFrame:
-    """``(key, title, tfidf, score)`` for every title matching a term of the query."""
+    """``(key, title_id, tfidf, score)`` for every title matching a term of the query.
+
+    ``ranks`` is keyed by ``title_id``.
+    """
     wanted = terms.filter(indexable(F.col("term")))
     per_term = wanted.groupBy(key, "term").agg(F.count(F.lit(1)).alias("m"))
     weighted = per_term.join(stats.select("term", "df"), "term").select(
         key, "term", (F.col("m") * idf(n_docs, F.col("df"))).alias("w")
     )
     tp = join_checked(tpostings, weighted.select("term").distinct(), "term", "left_semi")
-    cand = weighted.join(tp, "term").select(key, "title", (F.col("w") * F.col("tf")).alias("x"))
-    summed = cand.groupBy(key, "title").agg(F.sum("x").alias("tfidf"))
-    return summed.join(ranks.select("title", "pagerank"), "title").select(
-        key, "title", "tfidf", (F.col("tfidf") * F.col("pagerank")).alias("score")
+    cand = weighted.join(tp, "term").select(key, "title_id", (F.col("w") * F.col("tf")).alias("x"))
+    summed = cand.groupBy(key, "title_id").agg(F.sum("x").alias("tfidf"))
+    return summed.join(ranks.select("title_id", "pagerank"), "title_id").select(
+        key, "title_id", "tfidf", (F.col("tfidf") * F.col("pagerank")).alias("score")
     )
 
 
-def top_k(scored: DataFrame, key: str = "query", k: int = TOP_K) -> DataFrame:
-    """The ``k`` best titles per key by score, ties by title; ``rank`` from 1.
+def top_k(scored: DataFrame, key: str = "query", k: int = TOP_K,
+          title: str = "title") -> DataFrame:
+    """The ``k`` best titles per key by score, ties by ``title``; ``rank`` from 1.
 
     ``row_number() <= k`` plans as a window group limit that already trims each
     key to ``k`` rows before the shuffle.
     """
-    w = Window.partitionBy(key).orderBy(F.desc("score"), F.asc("title"))
+    w = Window.partitionBy(key).orderBy(F.desc("score"), F.asc(title))
     return (
         scored.withColumn("rank", F.row_number().over(w).cast("int"))
         .filter(F.col("rank") <= k)
-        .select(key, "rank", "title", "score")
+        .select(key, "rank", title, "score")
     )
 
 
+def zero_weight(n_docs: int, df: Column) -> Column:
+    """True where ``floor(N / df) = 1``, i.e. the term is in more than half the records."""
+    return df * 2 > F.lit(n_docs)
+
+
+def common_term_heads(tpostings: DataFrame, stats: DataFrame, n_docs: int,
+                      k: int = TOP_K) -> DataFrame:
+    """``(term, title_id)``: the ``2k - 1`` smallest titles of every zero-weight term.
+
+    Titles matched only by zero-weight terms score exactly 0, so they enter a
+    query's top k only to fill it up, smallest titles first, after at most
+    ``k - 1`` positive hits.  Those fillers are always among the first
+    ``2k - 1`` titles of one of the query's zero-weight terms, so this short
+    list replaces the long posting lists of the most common terms.  The
+    ``row_number`` limit is applied partially before the shuffle.
+    """
+    common = stats.filter(zero_weight(n_docs, F.col("df"))).select("term")
+    tp = join_checked(tpostings.select("term", "title_id"), common, "term", "left_semi")
+    w = Window.partitionBy("term").orderBy("title_id")
+    return tp.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= 2 * k - 1).drop("_r")
+
+
+def best_titles(terms: DataFrame, tpostings: DataFrame, stats: DataFrame, ranks: DataFrame,
+                heads: DataFrame, n_docs: int, key: str = "query", k: int = TOP_K) -> DataFrame:
+    """``(key, rank, title_id, score)``: the top k of each key without expanding common terms.
+
+    Positive-weight terms are scored over their full posting lists; zero-weight
+    terms only contribute filler titles from ``heads`` (see
+    :func:`common_term_heads`).  The result equals ranking every candidate.
+    """
+    wanted = terms.filter(indexable(F.col("term")))
+    per_term = wanted.groupBy(key, "term").agg(F.count(F.lit(1)).alias("m"))
+    with_df = per_term.join(stats.select("term", "df"), "term")
+    positive = with_df.filter(~zero_weight(n_docs, F.col("df"))).select(
+        key, "term", (F.col("m") * idf(n_docs, F.col("df"))).alias("w")
+    )
+    tp = join_checked(tpostings, positive.select("term").distinct(), "term", "left_semi")
+    cand = positive.join(tp, "term").select(key, "title_id", (F.col("w") * F.col("tf")).alias("x"))
+    summed = cand.groupBy(key, "title_id").agg(F.sum("x").alias("tfidf"))
+    scored = summed.join(ranks.select("title_id", "pagerank"), "title_id").select(
+        key, "title_id", (F.col("tfidf") * F.col("pagerank")).alias("score")
+    )
+    zero_terms = with_df.filter(zero_weight(n_docs, F.col("df"))).select(key, "term")
+    fillers = zero_terms.join(heads, "term").select(key, "title_id").distinct()
+    fillers = fillers.join(scored.select(key, "title_id"), [key, "title_id"], "left_anti").select(
+        key, "title_id", F.lit(0.0).alias("score")
+    )
+    return top_k(scored.unionByName(fillers), key, k, "title_id")
+
+
+def number_strings(queries: DataFrame) -> DataFrame:
+    """``(query, qkey)``: each distinct non-null query string once, with a 64-bit key.
+
+    The strings are checkpointed before numbering, so the keys stay fixed for
+    every later use of the table.
+    """
+    strings = cut_lineage(queries.filter(F.col("query").isNotNull()).select("query").distinct())
+    return cut_lineage(strings.withColumn("qkey", F.monotonically_increasing_id()))
+
+
 def search(queries: DataFrame, tpostings: DataFrame, stats: DataFrame, ranks: DataFrame,
-           n_docs: int, k: int = TOP_K) -> DataFrame:
-    """``(query_id, rank, title, score)``: the k best titles of every query id."""
-    strings = queries.filter(F.col("query").isNotNull()).select("query").distinct()
-    terms = split_terms(strings, "query")
-    best = top_k(score_candidates(terms, tpostings, stats, ranks, n_docs, "query"), "query", k)
-    return queries.join(best, "query").select("query_id", "rank", "title", "score")
+           n_docs: int, k: int = TOP_K, heads: DataFrame | None = None) -> DataFrame:
+    """``(query_id, rank, title, score)``: the k best titles of every query id.
+
+    ``tpostings`` and ``ranks`` are keyed by ``title_id`` and ``ranks`` also
+    carries the ``title``.  ``heads`` is :func:`common_term_heads` of the same
+    tables; it is derived when not given.
+    """
+    if heads is None:
+        heads = common_term_heads(tpostings, stats, n_docs, k)
+    strings = number_strings(queries)
+    terms = split_terms(strings, "qkey")
+    best = best_titles(terms, tpostings, stats, ranks, heads, n_docs, "qkey", k)
+    named = best.join(ranks.select("title_id", "title"), "title_id")
+    keyed = queries.join(strings, "query")
+    return keyed.join(named, "qkey").select("query_id", "rank", "title", "score")
 
 
 def search_one(query: str, tpostings: DataFrame, stats: DataFrame, ranks: DataFrame,
@@ -147,9 +233,7 @@ def search_one(query: str, tpostings: DataFrame, stats: DataFrame, ranks: DataFr
     terms = split_terms(q, "query")
     tp = tpostings.filter(F.col("term").isin(letters))
     st = stats.filter(F.col("term").isin(letters))
-    scored = score_candidates(terms, tp, st, ranks, n_docs, "query")
-    return scored.orderBy(F.desc("score"), F.asc("title")).limit(k).select(
-        F.row_number().over(Window.orderBy(F.desc("score"), F.asc("title"))).cast("int").alias("rank"),
-        "title",
-        "score",
-    )
+    heads = common_term_heads(tp, st, n_docs, k)
+    best = best_titles(terms, tp, st, ranks, heads, n_docs, "query", k)
+    named = best.join(ranks.select("title_id", "title"), "title_id")
+    return named.select("rank", "title", "score")

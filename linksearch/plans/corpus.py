@@ -65,9 +65,27 @@ class DumpCorpus:
     def term_stats(self) -> DataFrame:
         return cut_lineage(index.term_stats(self.postings))
 
+    @cached_property
+    def title_ids(self) -> DataFrame:
+        """``(title_id, title)`` numbered in title order."""
+        return cut_lineage(search.title_ids(self.documents))
+
     @cached_property
     def title_postings(self) -> DataFrame:
-        return cut_lineage(search.title_postings(self.postings, self.documents))
+        """``(term, title_id, tf)``."""
+        return cut_lineage(search.title_postings(self.postings, self.documents, self.title_ids))
+
+    @cached_property
+    def search_ranks(self) -> DataFrame:
+        """``(title_id, title, pagerank)``: the ranks keyed for search."""
+        return cut_lineage(self.ranks.join(self.title_ids, "title").select(
+            "title_id", "title", "pagerank"))
+
+    @cached_property
+    def heads(self) -> DataFrame:
+        """First titles of the zero-weight terms (see ``search.common_term_heads``)."""
+        return cut_lineage(search.common_term_heads(self.title_postings, self.term_stats,
+                                                    self.n_docs))
 
     @cached_property
     def titles(self) -> DataFrame:
@@ -99,7 +117,8 @@ class DumpCorpus:
             postings=self.postings,
             title_postings=self.title_postings,
             term_stats=self.term_stats.select("term", "df", "cf"),
-            ranks=self.ranks,
+            ranks=self.search_ranks,
+            heads=self.heads,
             n_docs=self.n_docs,
         )
 

@@ -40,23 +40,24 @@ def score_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every candidate title of every query id with its summed weights and score."""
     c = DumpCorpus(spark, data_dir)
     scored = search.score_candidates(
-        _terms(spark, data_dir), c.title_postings, c.term_stats, c.ranks, c.n_docs, "query_id"
+        _terms(spark, data_dir), c.title_postings, c.term_stats, c.search_ranks, c.n_docs,
+        "query_id",
     )
-    return scored.select("query_id", "title", "tfidf", "score")
+    return scored.join(c.title_ids, "title_id").select("query_id", "title", "tfidf", "score")
 
 
 def top_k_search(spark: SparkSession, data_dir: str, k: int = search.TOP_K) -> DataFrame:
     """The flagship: the k best titles per query id, ranked from 1."""
     c = DumpCorpus(spark, data_dir)
     return search.search(query_log(spark, data_dir), c.title_postings, c.term_stats,
-                         c.ranks, c.n_docs, k)
+                         c.search_ranks, c.n_docs, k, c.heads)
 
 
 def search_single_query(spark: SparkSession, data_dir: str, q: str = "les der rely",
                         k: int = search.TOP_K) -> DataFrame:
     """Top k titles for one query string ``q``."""
     c = DumpCorpus(spark, data_dir)
-    return search.search_one(q, c.title_postings, c.term_stats, c.ranks, c.n_docs, k)
+    return search.search_one(q, c.title_postings, c.term_stats, c.search_ranks, c.n_docs, k)
 
 
 def query_term_misses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +79,7 @@ def query_match_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).cast("int").alias("n_terms"),
         F.count(F.when(F.col("known"), 1)).cast("int").alias("n_matched"),
     )
-    cands = search.score_candidates(terms, c.title_postings, c.term_stats, c.ranks,
+    cands = search.score_candidates(terms, c.title_postings, c.term_stats, c.search_ranks,
                                     c.n_docs, "query_id")
     n_cand = cands.groupBy("query_id").agg(F.count(F.lit(1)).alias("n_candidates"))
     base = queries.select("query_id").join(per_query, "query_id", "left")
@@ -104,7 +105,8 @@ def snippet_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up to three token ordinals per hit, numbered by ascending ordinal."""
     c = DumpCorpus(spark, data_dir)
     queries = query_log(spark, data_dir)
-    hits = search.search(queries, c.title_postings, c.term_stats, c.ranks, c.n_docs)
+    hits = search.search(queries, c.title_postings, c.term_stats, c.search_ranks, c.n_docs,
+                         heads=c.heads)
     chosen = _snippet_choice(c, queries, hits)
     return queries.join(chosen, "query").select("query_id", "title", "snippet_no", "pos")
 
@@ -113,7 +115,8 @@ def cut_snippets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Snippet text per kept ordinal: 50 characters from one token before it."""
     c = DumpCorpus(spark, data_dir)
     queries = query_log(spark, data_dir)
-    hits = search.search(queries, c.title_postings, c.term_stats, c.ranks, c.n_docs)
+    hits = search.search(queries, c.title_postings, c.term_stats, c.search_ranks, c.n_docs,
+                         heads=c.heads)
     chosen = snippets.attach_text(_snippet_choice(c, queries, hits), c.documents)
     cut = snippets.cut(chosen)
     return queries.join(cut, "query").select(
@@ -152,7 +155,7 @@ def search_stored(spark: SparkSession, root: str, queries: DataFrame,
                   k: int = search.TOP_K) -> DataFrame:
     """Answer ``(query_id, query)`` rows from a stored search root."""
     t = load_tables(spark, root)
-    return search.search(queries, t.title_postings, t.term_stats, t.ranks, t.n_docs, k)
+    return search.search(queries, t.title_postings, t.term_stats, t.ranks, t.n_docs, k, t.heads)
 
 
 def answer_queries(spark: SparkSession, data_dir: str, root: str | None = None,
@@ -168,7 +171,8 @@ def answer_queries(spark: SparkSession, data_dir: str, root: str | None = None,
     save_tables(c.search_tables(), root)
     t = load_tables(spark, root)
     queries = query_log(spark, data_dir)
-    hits = search.search(queries, t.title_postings, t.term_stats, t.ranks, t.n_docs)
+    hits = search.search(queries, t.title_postings, t.term_stats, t.ranks, t.n_docs,
+                         heads=t.heads)
     hits.write.mode("overwrite").parquet(f"{out}/hits")
     hits = spark.read.parquet(f"{out}/hits")
     stored = _StoredCorpus(t)

@@ -1,4 +1,4 @@
-"""The search store: documents, postings, title postings, term stats, ranks and N.
+"""The search store: documents, postings, title postings, term stats, ranks, heads and N.
 
 Tables are Parquet folders under one root.  Postings are range-partitioned and
 sorted by term, so a lookup of a few terms reads only the row groups whose
@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.utils import AnalysisException
 
-TABLES = ("documents", "postings", "title_postings", "term_stats", "ranks")
+TABLES = ("documents", "postings", "title_postings", "term_stats", "ranks", "heads")
 
 
 class IncompleteStore(RuntimeError):
@@ -27,9 +27,10 @@ class IncompleteStore(RuntimeError):
 class SearchTables:
     documents: DataFrame  # doc_id, title, text, text_order
     postings: DataFrame  # term, doc_id, tf, positions
-    title_postings: DataFrame  # term, title, tf
+    title_postings: DataFrame  # term, title_id, tf
     term_stats: DataFrame  # term, df, cf
-    ranks: DataFrame  # title, pagerank
+    ranks: DataFrame  # title_id, title, pagerank
+    heads: DataFrame  # term, title_id: first titles of zero-weight terms
     n_docs: int
 
 
@@ -47,11 +48,12 @@ def save_tables(tables: SearchTables, root: str) -> None:
     tables.documents.write.mode("overwrite").parquet(f"{root}/documents")
     (tables.postings.repartitionByRange(p, "term").sortWithinPartitions("term", "doc_id")
      .write.mode("overwrite").parquet(f"{root}/postings"))
-    (tables.title_postings.repartitionByRange(p, "term").sortWithinPartitions("term", "title")
+    (tables.title_postings.repartitionByRange(p, "term").sortWithinPartitions("term", "title_id")
      .write.mode("overwrite").parquet(f"{root}/title_postings"))
     (tables.term_stats.repartitionByRange(p, "term").sortWithinPartitions("term")
      .write.mode("overwrite").parquet(f"{root}/term_stats"))
     tables.ranks.write.mode("overwrite").parquet(f"{root}/ranks")
+    tables.heads.write.mode("overwrite").parquet(f"{root}/heads")
     _write_stats(spark, root, tables.n_docs)
 
 
