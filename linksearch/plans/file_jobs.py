@@ -58,3 +58,30 @@ def route_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_top_queries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Query strings held by a large share of the query ids, from a bounded summary."""
     return frequent_queries(distinct_queries(read_table(spark, data_dir, "query_log")))
+
+
+# Reference SQL (DuckDB dialect) for the jobs above, over the input tables
+# registered as views by name.  Tests compare the jobs with them.
+
+TOKENIZE_FILE_LINES_SQL = r"""
+SELECT file, unnest(regexp_extract_all(line, '[^ \t\n\r\f]+')) AS term FROM text_files
+"""
+
+TERM_FILE_COUNTS_SQL = f"""
+SELECT term, file, count(*) AS n FROM ({TOKENIZE_FILE_LINES_SQL}) GROUP BY term, file
+"""
+
+FILE_INDEX_TEXT_SQL = f"""
+SELECT CASE WHEN substr(term, 1, 1) <= 'g' THEN 0 ELSE 1 END AS shard,
+       term || chr(9) || '{{' || string_agg(file || '=' || n, ', ' ORDER BY file) || '}}' AS line
+FROM ({TERM_FILE_COUNTS_SQL}) GROUP BY term
+"""
+
+ROUTE_LOG_LINES_SQL = """
+SELECT nullif(string_split(line, ',')[73], '') AS route, line FROM op_log
+"""
+
+ROUTE_COUNTS_SQL = f"""
+SELECT route, count(*) AS n_lines, count(DISTINCT line) AS n_distinct
+FROM ({ROUTE_LOG_LINES_SQL}) GROUP BY route
+"""

@@ -144,3 +144,67 @@ def approx_distinct_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_term_df(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per term a count-min estimate of df that never falls below the true value."""
     return sketches.term_df_estimate(_docs(spark, data_dir))
+
+
+# Reference SQL (DuckDB dialect) for the jobs above, over the input tables
+# registered as views by name.  Tests compare the jobs with them.
+
+_VALID_LINES_SQL = r"""
+  SELECT TRY_CAST(trim_id AS BIGINT) AS doc_id, text
+  FROM (
+    SELECT regexp_replace(split_part(line, chr(9), 1), '^\s+|\s+$', '', 'g') AS trim_id,
+           substr(line, strpos(line, chr(9)) + 1) AS text
+    FROM doc_text
+    WHERE strpos(line, chr(9)) > 0
+  )
+  WHERE regexp_full_match(trim_id, '[+-]?[0-9]+') AND TRY_CAST(trim_id AS BIGINT) IS NOT NULL
+"""
+
+_TOKENS_SQL = f"""
+  SELECT doc_id, CAST(unnest(generate_series(0, len(toks) - 1)) AS INTEGER) AS pos,
+         unnest(toks) AS term
+  FROM (SELECT doc_id, regexp_extract_all(text, '[A-Za-z]+') AS toks FROM ({_VALID_LINES_SQL}))
+  WHERE len(toks) > 0
+"""
+
+PARSE_DOC_TEXT_SQL = r"""
+SELECT split_part(line, chr(9), 1) AS raw_id,
+       CASE WHEN regexp_full_match(regexp_replace(split_part(line, chr(9), 1), '^\s+|\s+$', '', 'g'),
+                                   '[+-]?[0-9]+')
+            THEN TRY_CAST(regexp_replace(split_part(line, chr(9), 1), '^\s+|\s+$', '', 'g') AS BIGINT)
+       END AS doc_id,
+       CASE WHEN strpos(line, chr(9)) > 0 THEN substr(line, strpos(line, chr(9)) + 1) ELSE '' END AS text
+FROM doc_text
+"""
+
+TOKENIZE_DOCUMENTS_SQL = _TOKENS_SQL
+
+BUILD_POSTINGS_SQL = f"""
+SELECT term, doc_id, count(*) AS tf, list_sort(list(pos)) AS positions
+FROM ({_TOKENS_SQL}) GROUP BY term, doc_id
+"""
+
+TERM_STATS_SQL = f"""
+SELECT term, count(*) AS df, CAST(sum(tf) AS BIGINT) AS cf FROM ({BUILD_POSTINGS_SQL}) GROUP BY term
+"""
+
+INDEX_STATISTICS_SQL = f"""
+SELECT (SELECT count(*) FROM ({_VALID_LINES_SQL})) AS n_lines,
+       (SELECT count(DISTINCT doc_id) FROM ({_VALID_LINES_SQL})) AS n_docs,
+       (SELECT count(*) FROM ({_TOKENS_SQL})) AS n_tokens,
+       (SELECT count(*) FROM ({TERM_STATS_SQL})) AS n_terms,
+       (SELECT CAST(coalesce(sum(df), 0) AS BIGINT) FROM ({TERM_STATS_SQL})) AS n_postings,
+       (SELECT CAST(coalesce(max(df), 0) AS BIGINT) FROM ({TERM_STATS_SQL})) AS max_df
+"""
+
+TOP_TERMS_BY_DF_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY df DESC, term) AS INTEGER) AS rank, term, df
+FROM ({TERM_STATS_SQL}) ORDER BY df DESC, term LIMIT 100
+"""
+
+EXPORT_INDEX_TEXT_SQL = f"""
+SELECT term || ',' || count(*) || ',' ||
+       string_agg(doc_id || ':' || tf || ':' || array_to_string(positions, ' '), ';' ORDER BY doc_id)
+       AS line
+FROM ({BUILD_POSTINGS_SQL}) GROUP BY term
+"""

@@ -69,4 +69,9 @@ def tables(tmp_path):
 def rows(df, *cols):
     """Collected rows as tuples, sorted, for order-blind comparison."""
     cols = cols or tuple(df.columns)
-    return sorted(tuple(r[c] for c in cols) for r in df.collect())
+    return sorted((tuple(r[c] for c in cols) for r in df.collect()), key=repr)
+
+
+def ordered(values):
+    """Expected rows sorted the way :func:`rows` sorts collected ones."""
+    return sorted(values, key=repr)

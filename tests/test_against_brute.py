@@ -9,7 +9,7 @@ import duckdb
 import pytest
 
 import brute
-from conftest import data_root, rows
+from conftest import data_root, ordered, rows
 from linksearch.plans import dump_jobs, graph_jobs, index_jobs, search_jobs
 
 
@@ -31,7 +31,7 @@ def _queries(data_dir):
 def test_accepted_records(spark, data_dir):
     recs = brute.records(_lines(data_dir))
     got = rows(dump_jobs.parse_dump_pages(spark, data_dir), "title", "text", "all_text")
-    assert got == sorted((r["title"], r["text"], r["all_text"]) for r in recs)
+    assert got == ordered((r["title"], r["text"], r["all_text"]) for r in recs)
     n_bad = len(_lines(data_dir)) - len(recs)
     assert rows(dump_jobs.corpus_size(spark, data_dir)) == [(len(recs), n_bad)]
     assert len(dump_jobs.quarantine_dump_lines(spark, data_dir).collect()) == n_bad
@@ -46,8 +46,8 @@ def test_doc_ids_unique_and_stable(spark, data_dir):
 
 def test_links_and_edges(spark, data_dir):
     recs = brute.records(_lines(data_dir))
-    assert rows(graph_jobs.extract_links(spark, data_dir)) == sorted(brute.links(recs))
-    assert rows(graph_jobs.resolve_links(spark, data_dir)) == sorted(brute.edges(recs))
+    assert rows(graph_jobs.extract_links(spark, data_dir)) == ordered(brute.links(recs))
+    assert rows(graph_jobs.resolve_links(spark, data_dir)) == ordered(brute.edges(recs))
 
 
 def test_pagerank(spark, data_dir):
@@ -55,7 +55,7 @@ def test_pagerank(spark, data_dir):
     ranks, trace = brute.pagerank(recs)
     got = {r.title: r.pagerank for r in graph_jobs.build_pagerank(spark, data_dir).collect()}
     assert got == pytest.approx(ranks, abs=1e-12)
-    got_trace = rows(graph_jobs.pagerank_trace(spark, data_dir))
+    got_trace = sorted(tuple(r) for r in graph_jobs.pagerank_trace(spark, data_dir).collect())
     assert [t[0] for t in got_trace] == [t[0] for t in trace]
     assert [t[2] for t in got_trace] == pytest.approx([t[2] for t in trace], abs=1e-12)
 
@@ -100,14 +100,14 @@ def test_index_build(spark, data_dir):
     docs = brute.doc_lines(_lines(data_dir, "doc_text"))
     post = brute.postings(docs)
     got = rows(index_jobs.build_postings(spark, data_dir))
-    assert got == sorted((t, d, len(p), p) for (t, d), p in post.items())
+    assert got == ordered((t, d, len(p), p) for (t, d), p in post.items())
     df = Counter(t for t, _ in post)
     stats = rows(index_jobs.term_stats(spark, data_dir))
     cf = Counter()
     for (t, _), p in post.items():
         cf[t] += len(p)
-    assert stats == sorted((t, df[t], cf[t]) for t in df)
-    top = rows(index_jobs.top_terms_by_df(spark, data_dir))
+    assert stats == ordered((t, df[t], cf[t]) for t in df)
+    top = sorted(tuple(r) for r in index_jobs.top_terms_by_df(spark, data_dir).collect())
     want = sorted(df.items(), key=lambda x: (-x[1], x[0]))[:100]
     assert [(r, t, d) for r, t, d in top] == [(i + 1, t, d) for i, (t, d) in enumerate(want)]
 

@@ -7,7 +7,7 @@ from datetime import datetime
 import pytest
 from golden import FINAL_RANKS, FIRST_ROUND, GOLDEN_DUMP, SEARCHES, SNIPPETS
 
-from conftest import rows
+from conftest import ordered, rows
 from linksearch.plans import dump_jobs, graph_jobs, search_jobs
 
 QUERIES = list(SEARCHES)
@@ -34,7 +34,7 @@ def test_parse_keeps_entities_and_spaces(spark, golden):
 
 def test_edges(spark, golden):
     got = rows(graph_jobs.resolve_links(spark, golden))
-    assert got == sorted([
+    assert got == ordered([
         ("Alpha", "Beta"), ("Alpha", "Beta"), ("Alpha", "Gamma"), ("Beta", "Alpha"),
         ("Beta", "Gamma"), ("Gamma", "Alpha"), ("Gamma", "Gamma"), ("Zeta", "Delta"),
     ])
@@ -49,7 +49,7 @@ def test_pagerank_first_round_and_final(spark, golden):
 
 
 def test_pagerank_trace(spark, golden):
-    trace = rows(graph_jobs.pagerank_trace(spark, golden))
+    trace = sorted(tuple(r) for r in graph_jobs.pagerank_trace(spark, golden).collect())
     assert len(trace) == 11
     assert trace[0][2] == pytest.approx(0.416326531, abs=1e-9)
     assert trace[-1][2] == pytest.approx(0.000917776, abs=1e-9)
@@ -71,7 +71,7 @@ def test_pagerank_resume_equals_full_run(spark, golden):
 
 
 def test_rank_export_order(spark, golden):
-    got = rows(graph_jobs.pagerank_text_export(spark, golden))
+    got = sorted(tuple(r) for r in graph_jobs.pagerank_text_export(spark, golden).collect())
     assert [t for _, t, _ in got] == ["Gamma", "Alpha", "Beta", "Delta", "Epsilon", "Eta", "Zeta"]
 
 
