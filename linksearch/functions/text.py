@@ -18,9 +18,6 @@ NONSPACE = r"[^ \t\n\r\f]+"
 LINK = r"\[\[(.+?)([|#]|\]\])"
 # The part of a link target before any alias ('|') or anchor ('#').
 TARGET = r"^[^|#]*"
-# Characters before the first token, and one token with the separators after it.
-LEAD = r"^[^A-Za-z]*"
-CHUNK = r"[A-Za-z]+[^A-Za-z]*"
 # A decimal id: optional sign and digits, nothing else.
 DECIMAL_ID = r"^[+-]?[0-9]+$"
 # Plain unsigned decimal digits, as the index text format writes numbers.
@@ -88,11 +85,3 @@ def link_targets(all_text: Column | str) -> Column:
     cap = F.transform(cut, capitalize_first)
     return F.filter(cap, lambda t: F.length(t) > 0)
 
-
-def token_char_offset(text: Column | str, ordinal: Column | str) -> Column:
-    """Zero-based code-point offset in ``text`` where letter token ``ordinal`` starts."""
-    t = _col(text)
-    k = _col(ordinal)
-    lead = F.length(F.regexp_extract(t, LEAD, 0))
-    chunks = F.regexp_extract_all(t, F.lit(CHUNK), 0)
-    return lead + F.length(F.array_join(F.slice(chunks, F.lit(1), k), ""))

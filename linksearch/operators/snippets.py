@@ -15,11 +15,11 @@ sort or Python code is needed.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from linksearch.functions.text import token_char_offset
 from linksearch.operators.search import idf, indexable
 from linksearch.session import cut_lineage
 
@@ -84,21 +84,59 @@ def choose_positions(rows: DataFrame, key: str = "query",
     return out.select(*group, "step", F.col("k.doc_id").alias("doc_id"), F.col("k.pos").alias("pos"))
 
 
-def attach_text(chosen: DataFrame, documents: DataFrame) -> DataFrame:
-    """Add each kept ordinal's record text (at most ``limit`` rows per hit)."""
-    return chosen.join(documents.select("doc_id", "text"), "doc_id")
-
-
 def number_snippets(chosen: DataFrame, key: str = "query") -> DataFrame:
     """Number the kept ordinals 1..n by ascending ordinal (walk order breaks ties)."""
     w = Window.partitionBy(key, "title").orderBy("pos", "step")
     return chosen.withColumn("snippet_no", F.row_number().over(w).cast("int"))
 
 
-def cut(chosen: DataFrame, width: int = SNIPPET_WIDTH, lead_tokens: int = 1) -> DataFrame:
-    """Add ``char_offset`` (start of token ``max(pos - lead_tokens, 0)``) and ``snippet``."""
-    start = F.greatest(F.col("pos") - F.lit(lead_tokens), F.lit(0))
-    offset = token_char_offset("text", start)
-    return chosen.withColumn("char_offset", offset.cast("int")).withColumn(
-        "snippet", F.substring(F.col("text"), F.col("char_offset") + 1, F.lit(width))
+def _cut_function(width: int):
+    """An Arrow-batched UDF: (text, token ordinals) -> [(ordinal, char_offset, snippet)].
+
+    It walks the letter tokens of one text once, up to the largest wanted
+    ordinal, and slices ``width`` code points from each wanted token.  Built
+    inside a function so it is shipped to the Python workers by value.
+    """
+
+    @F.pandas_udf("array<struct<start_token:int,char_offset:int,snippet:string>>")
+    def cut_at_tokens(text: pd.Series, ordinals: pd.Series) -> pd.Series:
+        import re
+
+        word = re.compile("[A-Za-z]+")
+        out = []
+        for t, ks in zip(text, ordinals):
+            wanted = sorted(int(k) for k in ks)
+            starts = {}
+            last = wanted[-1] if wanted else -1
+            for i, m in enumerate(word.finditer(t)):
+                if i > last:
+                    break
+                starts[i] = m.start()
+            rows = []
+            for k in wanted:
+                o = starts.get(k, len(t))
+                rows.append({"start_token": k, "char_offset": o, "snippet": t[o:o + width]})
+            out.append(rows)
+        return pd.Series(out)
+
+    return cut_at_tokens
+
+
+def cut_snippets(chosen: DataFrame, documents: DataFrame, width: int = SNIPPET_WIDTH,
+                 lead_tokens: int = 1) -> DataFrame:
+    """Add ``char_offset`` (start of token ``max(pos - lead_tokens, 0)``) and ``snippet``.
+
+    Many hits share a few long records, so each needed record is read once with
+    the list of its distinct start tokens, walked once in Python up to the
+    furthest one, and the results are joined back to the hits.
+    """
+    start = F.greatest(F.col("pos") - F.lit(lead_tokens), F.lit(0)).cast("int")
+    keyed = chosen.withColumn("start_token", start)
+    wanted = keyed.groupBy("doc_id").agg(F.collect_set("start_token").alias("ordinals"))
+    texts = documents.select("doc_id", "text").join(wanted, "doc_id")
+    cut = texts.select(
+        "doc_id", F.explode(_cut_function(width)("text", "ordinals")).alias("c")
+    ).select("doc_id", "c.start_token", "c.char_offset", "c.snippet")
+    return keyed.join(cut, ["doc_id", "start_token"]).select(
+        *chosen.columns, "char_offset", "snippet"
     )

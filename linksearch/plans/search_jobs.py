@@ -117,8 +117,7 @@ def cut_snippets(spark: SparkSession, data_dir: str) -> DataFrame:
     queries = query_log(spark, data_dir)
     hits = search.search(queries, c.title_postings, c.term_stats, c.search_ranks, c.n_docs,
                          heads=c.heads)
-    chosen = snippets.attach_text(_snippet_choice(c, queries, hits), c.documents)
-    cut = snippets.cut(chosen)
+    cut = snippets.cut_snippets(_snippet_choice(c, queries, hits), c.documents)
     return queries.join(cut, "query").select(
         "query_id", "title", "snippet_no", "char_offset", "snippet"
     )
@@ -176,7 +175,7 @@ def answer_queries(spark: SparkSession, data_dir: str, root: str | None = None,
     hits.write.mode("overwrite").parquet(f"{out}/hits")
     hits = spark.read.parquet(f"{out}/hits")
     stored = _StoredCorpus(t)
-    cut = snippets.cut(snippets.attach_text(_snippet_choice(stored, queries, hits), t.documents))
+    cut = snippets.cut_snippets(_snippet_choice(stored, queries, hits), t.documents)
     queries.join(cut, "query").select(
         "query_id", "title", "snippet_no", "char_offset", "snippet"
     ).write.mode("overwrite").parquet(f"{out}/snippets")
