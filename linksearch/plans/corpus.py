@@ -59,7 +59,7 @@ class DumpCorpus:
 
     @cached_property
     def postings(self) -> DataFrame:
-        return cut_lineage(index.postings_from_docs(self.documents))
+        return cut_lineage(index.postings_from_docs(self.pages.select("doc_id", "text")))
 
     @cached_property
     def term_stats(self) -> DataFrame:
@@ -68,12 +68,12 @@ class DumpCorpus:
     @cached_property
     def title_ids(self) -> DataFrame:
         """``(title_id, title)`` numbered in title order."""
-        return cut_lineage(search.title_ids(self.documents))
+        return cut_lineage(search.title_ids(self.pages))
 
     @cached_property
     def title_postings(self) -> DataFrame:
         """``(term, title_id, tf)``."""
-        return cut_lineage(search.title_postings(self.postings, self.documents, self.title_ids))
+        return cut_lineage(search.title_postings(self.postings, self.pages, self.title_ids))
 
     @cached_property
     def search_ranks(self) -> DataFrame:

@@ -110,7 +110,7 @@ def latest_page_per_title(spark: SparkSession, data_dir: str, store: str | None
 def duplicate_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Titles held by two or more accepted records, with record and distinct-text counts."""
     c = DumpCorpus(spark, data_dir)
-    per_text = c.documents.groupBy("title", "text").agg(F.count(F.lit(1)).alias("n"))
+    per_text = c.pages.groupBy("title", "text").agg(F.count(F.lit(1)).alias("n"))
     per_title = per_text.groupBy("title").agg(
         F.sum("n").cast("bigint").alias("n_records"), F.count(F.lit(1)).alias("n_texts")
     )

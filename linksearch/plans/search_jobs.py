@@ -23,7 +23,7 @@ def match_query_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every posting of every query term occurrence, with df and the record's title."""
     c = DumpCorpus(spark, data_dir)
     m = search.match_terms(_terms(spark, data_dir), c.postings, c.term_stats)
-    return search.attach_titles(m, c.documents).select(
+    return search.attach_titles(m, c.pages).select(
         "query_id", "term_idx", "term", "title", "tf", "df", "positions"
     )
 
@@ -32,7 +32,7 @@ def tfidf_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Matched term occurrences with ``weight = tf * log10(floor(N / df))``."""
     c = DumpCorpus(spark, data_dir)
     m = search.match_terms(_terms(spark, data_dir), c.postings, c.term_stats)
-    m = search.tfidf(search.attach_titles(m, c.documents), c.n_docs)
+    m = search.tfidf(search.attach_titles(m, c.pages), c.n_docs)
     return m.select("query_id", "term_idx", "term", "title", "tf", "df", "weight")
 
 
@@ -53,7 +53,7 @@ def top_k_search(spark: SparkSession, data_dir: str, k: int = search.TOP_K) -> D
                          c.search_ranks, c.n_docs, k, c.heads)
 
 
-def search_single_query(spark: SparkSession, data_dir: str, q: str = "les der rely",
+def search_single_query(spark: SparkSession, data_dir: str, q: str = "wu est",
                         k: int = search.TOP_K) -> DataFrame:
     """Top k titles for one query string ``q``."""
     c = DumpCorpus(spark, data_dir)
