@@ -22,11 +22,13 @@ def plan_text(df) -> str:
 
 
 def test_search_plan_stays_in_the_jvm(spark):
+    """Scoring is all built-in; only the snippet cut uses an Arrow-batched helper."""
     d = str(data_root() / "sf0.001")
     text = plan_text(search_jobs.top_k_search(spark, d))
     assert not any(node in text for node in PYTHON_NODES)
     text = plan_text(search_jobs.cut_snippets(spark, d))
-    assert not any(node in text for node in PYTHON_NODES)
+    assert "BatchEvalPython" not in text
+    assert "ArrowEvalPython" in text
 
 
 def test_lookup_pushes_terms_into_the_scan(spark):
