@@ -8,9 +8,13 @@ kept is skipped, and the walk stops once ``limit`` ordinals are kept.
 Since a skipped ordinal always equals the last one kept, the next kept ordinal
 is simply the first row after the previous kept one (in walk order) whose
 ordinal differs from it.  Each step is therefore a grouped ``min`` over a
-struct key, which Spark aggregates partially on the map side: a hit whose title
-is shared by very many records never lands whole in one task, and no per-group
-sort or Python code is needed.
+struct key, which Spark aggregates partially on the map side, so no per-group
+sort is needed.
+
+A title held by very many records would still feed all of them to every hit
+on it, so the walk runs on the first few records per (term, title), kept in a
+precomputed table, and falls back to all records only for the hits where the
+trimmed lists provably might not suffice.
 """
 
 from __future__ import annotations
@@ -20,36 +24,62 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from linksearch.operators.search import idf, indexable
+from linksearch.operators.search import idf, indexable, zero_weight
 from linksearch.session import cut_lineage
 
 SNIPPETS_PER_HIT = 3
 SNIPPET_WIDTH = 50
+# Records per (term, title) walked before checking whether more are needed.
+HEAD_RECORDS = 8
 # A record can hold at most this many useful ordinals for one term: only its
 # first ordinal can be skipped, and at most SNIPPETS_PER_HIT are kept.
 _ORDINALS_PER_PAIR = SNIPPETS_PER_HIT + 1
 
 
-def walk_rows(hits: DataFrame, terms: DataFrame, postings: DataFrame, documents: DataFrame,
-              stats: DataFrame, n_docs: int, key: str = "query") -> DataFrame:
+def record_candidates(postings: DataFrame, documents: DataFrame) -> DataFrame:
+    """``(term, title, doc_id, text_order, tf, positions)`` with the first useful ordinals."""
+    return postings.select(
+        "term", "doc_id", "tf", F.slice("positions", 1, _ORDINALS_PER_PAIR).alias("positions")
+    ).join(documents.select("doc_id", "title", "text_order"), "doc_id")
+
+
+def snippet_heads(postings: DataFrame, documents: DataFrame, stats: DataFrame, n_docs: int,
+                  depth: int = HEAD_RECORDS) -> DataFrame:
+    """The first ``depth + 1`` records of every (term, title) in walk order, numbered ``rn``.
+
+    Within one term the walk visits records by weight descending (tf
+    descending, as the term's idf is fixed; all ties when the idf is 0) and
+    then by text.  The ``row_number`` limit is applied partially before the
+    shuffle, so a title held by very many records never meets in one task.
+    Row ``depth + 1`` marks where a trimmed list would continue.
+    """
+    cands = record_candidates(postings, documents).join(stats.select("term", "df"), "term")
+    tf_order = F.when(zero_weight(n_docs, F.col("df")), F.lit(0)).otherwise(-F.col("tf"))
+    w = Window.partitionBy("term", "title").orderBy(tf_order, "text_order", "doc_id")
+    return (
+        cands.withColumn("rn", F.row_number().over(w))
+        .filter(F.col("rn") <= depth + 1)
+        .select("term", "title", "doc_id", "text_order", "tf", "positions", "rn")
+    )
+
+
+def walk_rows(hits: DataFrame, terms: DataFrame, candidates: DataFrame, stats: DataFrame,
+              n_docs: int, key: str = "query") -> DataFrame:
     """One row per (hit, term occurrence, record, ordinal) with its walk-order key ``k``.
 
     ``hits`` has ``(key, title)``, ``terms`` ``(key, term_idx, term)`` and
-    ``documents`` ``(doc_id, title, text_order)``, where ``text_order`` orders
-    the records of one title by text.  The key is a small struct, so the text
-    itself never travels through the selection steps.
+    ``candidates`` ``(term, title, doc_id, text_order, tf, positions[, rn])``,
+    where ``text_order`` orders the records of one title by text.  The key is
+    a small struct, so texts never travel through the selection steps.
     """
-    hit_docs = hits.select(key, "title").join(
-        documents.select("doc_id", "title", "text_order"), "title"
-    )
     wanted = terms.filter(indexable(F.col("term")))
-    cand = hit_docs.join(wanted, key)
-    with_post = cand.join(postings.select("term", "doc_id", "tf", "positions"), ["term", "doc_id"])
-    with_df = with_post.join(stats.select("term", "df"), "term")
+    per_hit = wanted.join(hits.select(key, "title"), key)
+    cand = per_hit.join(candidates, ["term", "title"]).join(stats.select("term", "df"), "term")
     weight = F.col("tf") * idf(n_docs, F.col("df"))
-    exploded = with_df.select(
-        key, "title", "doc_id", "text_order", "term_idx", weight.alias("weight"),
-        F.explode(F.slice("positions", 1, _ORDINALS_PER_PAIR)).alias("pos"),
+    rn = F.col("rn") if "rn" in candidates.columns else F.lit(1)
+    exploded = cand.select(
+        key, "title", "doc_id", "text_order", "term_idx", weight.alias("weight"), rn.alias("rn"),
+        F.explode("positions").alias("pos"),
     )
     walk_key = F.struct(
         (-F.col("weight")).alias("neg_weight"),
@@ -58,12 +88,12 @@ def walk_rows(hits: DataFrame, terms: DataFrame, postings: DataFrame, documents:
         F.col("doc_id"),
         F.col("pos"),
     )
-    return exploded.select(key, "title", walk_key.alias("k"))
+    return exploded.select(key, "title", "rn", walk_key.alias("k"))
 
 
 def choose_positions(rows: DataFrame, key: str = "query",
                      limit: int = SNIPPETS_PER_HIT) -> DataFrame:
-    """``(key, title, step, doc_id, pos)`` for the kept ordinals, step 1..limit."""
+    """``(key, title, step, k)`` for the kept ordinals, step 1..limit."""
     rows = cut_lineage(rows)
     group = [key, "title"]
     kept = rows.groupBy(*group).agg(F.min("k").alias("k")).withColumn("step", F.lit(1))
@@ -81,7 +111,38 @@ def choose_positions(rows: DataFrame, key: str = "query",
     out = chosen[0]
     for c in chosen[1:]:
         out = out.unionByName(c)
-    return out.select(*group, "step", F.col("k.doc_id").alias("doc_id"), F.col("k.pos").alias("pos"))
+    return out.select(*group, "step", "k")
+
+
+def select_positions(hits: DataFrame, terms: DataFrame, heads: DataFrame, postings: DataFrame,
+                     documents: DataFrame, stats: DataFrame, n_docs: int, key: str = "query",
+                     depth: int = HEAD_RECORDS, limit: int = SNIPPETS_PER_HIT) -> DataFrame:
+    """``(key, title, step, doc_id, pos)``: the walk on trimmed lists, checked, with a fallback.
+
+    The walk first runs on the first ``depth`` records of every (term, title)
+    from ``heads``.  Its result is exact for a hit when no list of that hit
+    was trimmed, or when its last kept ordinal comes before the first record
+    that trimming dropped.  Only the remaining hits are walked again over all
+    their records.
+    """
+    group = [key, "title"]
+    rows = cut_lineage(walk_rows(hits, terms, heads, stats, n_docs, key))
+    stops = rows.filter(F.col("rn") == depth + 1).groupBy(*group).agg(F.min("k").alias("stop"))
+    first = choose_positions(rows.filter(F.col("rn") <= depth), key, limit)
+    summary = first.groupBy(*group).agg(
+        F.max("step").alias("n_kept"), F.max_by("k", "step").alias("last")
+    )
+    checked = hits.select(*group).join(summary, group, "left").join(stops, group, "left")
+    exact = F.col("stop").isNull() | (
+        (F.col("n_kept") == limit) & (F.col("last") < F.col("stop"))
+    )
+    redo = cut_lineage(checked.filter(~exact).select(*group))
+    kept = first.join(redo, group, "left_anti")
+    full = record_candidates(postings, documents)
+    again = choose_positions(walk_rows(redo, terms, full, stats, n_docs, key), key, limit)
+    both = kept.unionByName(again)
+    return both.select(*group, "step", F.col("k.doc_id").alias("doc_id"),
+                       F.col("k.pos").alias("pos"))
 
 
 def number_snippets(chosen: DataFrame, key: str = "query") -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import functions as F
 
-from linksearch.operators import graph, index, search
+from linksearch.operators import graph, index, search, snippets
 from linksearch.operators.ordering import global_position
 from linksearch.operators.pagerank import PageRankRun, pagerank
 from linksearch.session import cut_lineage
@@ -87,6 +87,12 @@ class DumpCorpus:
         return cut_lineage(search.common_term_heads(self.title_postings, self.term_stats,
                                                     self.n_docs))
 
+    @cached_property
+    def snippet_heads(self) -> DataFrame:
+        """First records per (term, title) in snippet walk order."""
+        return cut_lineage(snippets.snippet_heads(self.postings, self.documents,
+                                                  self.term_stats, self.n_docs))
+
     @cached_property
     def titles(self) -> DataFrame:
         return graph.page_titles(self.pages)
@@ -119,6 +125,7 @@ class DumpCorpus:
             term_stats=self.term_stats.select("term", "df", "cf"),
             ranks=self.search_ranks,
             heads=self.heads,
+            snippet_heads=self.snippet_heads,
             n_docs=self.n_docs,
         )
 

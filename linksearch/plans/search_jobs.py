@@ -91,33 +91,39 @@ def query_match_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _snippet_choice(c: DumpCorpus, queries: DataFrame, hits: DataFrame) -> DataFrame:
+def _snippet_choice(c: DumpCorpus, queries: DataFrame, hits: DataFrame,
+                    depth: int = snippets.HEAD_RECORDS) -> DataFrame:
     """Kept ordinals per (query string, title) hit, numbered, with their record text."""
     strings = queries.filter(F.col("query").isNotNull()).select("query").distinct()
     terms = search.split_terms(strings, "query")
     per_string = hits.join(queries, "query_id").select("query", "title").distinct()
-    rows = snippets.walk_rows(per_string, terms, c.postings, c.documents, c.term_stats,
-                              c.n_docs, "query")
-    return snippets.number_snippets(snippets.choose_positions(rows, "query"), "query")
+    chosen = snippets.select_positions(per_string, terms, c.snippet_heads, c.postings,
+                                       c.documents, c.term_stats, c.n_docs, "query", depth)
+    return snippets.number_snippets(chosen, "query")
 
 
-def snippet_positions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Up to three token ordinals per hit, numbered by ascending ordinal."""
+def snippet_positions(spark: SparkSession, data_dir: str,
+                      depth: int = snippets.HEAD_RECORDS) -> DataFrame:
+    """Up to three token ordinals per hit, numbered by ascending ordinal.
+
+    ``depth`` records per (term, title) are walked before the exactness check.
+    """
     c = DumpCorpus(spark, data_dir)
     queries = query_log(spark, data_dir)
     hits = search.search(queries, c.title_postings, c.term_stats, c.search_ranks, c.n_docs,
                          heads=c.heads)
-    chosen = _snippet_choice(c, queries, hits)
+    chosen = _snippet_choice(c, queries, hits, depth)
     return queries.join(chosen, "query").select("query_id", "title", "snippet_no", "pos")
 
 
-def cut_snippets(spark: SparkSession, data_dir: str) -> DataFrame:
+def cut_snippets(spark: SparkSession, data_dir: str,
+                 depth: int = snippets.HEAD_RECORDS) -> DataFrame:
     """Snippet text per kept ordinal: 50 characters from one token before it."""
     c = DumpCorpus(spark, data_dir)
     queries = query_log(spark, data_dir)
     hits = search.search(queries, c.title_postings, c.term_stats, c.search_ranks, c.n_docs,
                          heads=c.heads)
-    cut = snippets.cut_snippets(_snippet_choice(c, queries, hits), c.documents)
+    cut = snippets.cut_snippets(_snippet_choice(c, queries, hits, depth), c.documents)
     return queries.join(cut, "query").select(
         "query_id", "title", "snippet_no", "char_offset", "snippet"
     )
@@ -187,6 +193,7 @@ class _StoredCorpus:
 
     def __init__(self, t):
         self.postings = t.postings
+        self.snippet_heads = t.snippet_heads
         self.documents = t.documents
         self.term_stats = t.term_stats
         self.n_docs = t.n_docs

@@ -16,7 +16,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.utils import AnalysisException
 
-TABLES = ("documents", "postings", "title_postings", "term_stats", "ranks", "heads")
+TABLES = ("documents", "postings", "title_postings", "term_stats", "ranks", "heads",
+          "snippet_heads")
 
 
 class IncompleteStore(RuntimeError):
@@ -31,6 +32,7 @@ class SearchTables:
     term_stats: DataFrame  # term, df, cf
     ranks: DataFrame  # title_id, title, pagerank
     heads: DataFrame  # term, title_id: first titles of zero-weight terms
+    snippet_heads: DataFrame  # term, title, doc_id, text_order, tf, positions, rn
     n_docs: int
 
 
@@ -54,6 +56,9 @@ def save_tables(tables: SearchTables, root: str) -> None:
      .write.mode("overwrite").parquet(f"{root}/term_stats"))
     tables.ranks.write.mode("overwrite").parquet(f"{root}/ranks")
     tables.heads.write.mode("overwrite").parquet(f"{root}/heads")
+    (tables.snippet_heads.repartitionByRange(p, "term", "title")
+     .sortWithinPartitions("term", "title", "rn").write.mode("overwrite")
+     .parquet(f"{root}/snippet_heads"))
     _write_stats(spark, root, tables.n_docs)
 
 

@@ -73,7 +73,8 @@ def test_top_k_search(spark, data_dir):
         assert [h[2] for h in mine] == pytest.approx([h[2] for h in hits], rel=1e-9, abs=1e-15)
 
 
-def test_snippets(spark, data_dir):
+@pytest.mark.parametrize("depth", [8, 1])
+def test_snippets(spark, data_dir, depth):
     recs = brute.records(_lines(data_dir))
     queries = _queries(data_dir)
     n = len(recs)
@@ -81,7 +82,7 @@ def test_snippets(spark, data_dir):
     for r in recs:
         df.update(set(brute.tokens(r["text"])))
     got = {}
-    for r in search_jobs.cut_snippets(spark, data_dir).collect():
+    for r in search_jobs.cut_snippets(spark, data_dir, depth=depth).collect():
         got.setdefault((r.query_id, r.title), []).append((r.snippet_no, r.char_offset, r.snippet))
     hits = search_jobs.top_k_search(spark, data_dir).collect()
     assert {(h.query_id, h.title) for h in hits} >= set(got)
