@@ -10,7 +10,9 @@ in N, so ranks may sum to less than 1.
 
 Execution plan per round:
 
-* Repeated links are collapsed once into ``(src, dst, mult)`` rows.
+* Titles are numbered once (in title order, so the numbering repeats across
+  runs) and repeated links are collapsed into ``(src, dst, mult)`` rows of
+  64-bit ids, so every round joins and shuffles integers.
 * The rank state ``(title, out_degree, rank)`` and the edges of ordinary sources
   are hash-partitioned the same way on the source title and kept in the shared
   checkpoint folder, so the per-round join of edges with ranks moves no edges.
@@ -37,6 +39,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
+from linksearch.operators.ordering import global_position
 from linksearch.session import cut_lineage, fixed_partitioning
 
 DAMPING = 0.85
@@ -68,7 +71,8 @@ class PageRankRun:
 
 @dataclass
 class _Graph:
-    state: DataFrame  # (title, out_degree, rank), partitioned by title
+    ids: DataFrame  # (title_id, title)
+    state: DataFrame  # (title, out_degree, rank) with title ids, partitioned by id
     cold: DataFrame  # (src, dst, mult), partitioned by src
     hot: DataFrame | None  # (src, dst, mult), spread evenly; None without hot sources
     hot_titles: DataFrame | None  # (title), at most 4 * partitions rows
@@ -83,6 +87,26 @@ def _teleport(damping: float) -> float:
     return round(1.0 - damping, 12)
 
 
+def vertex_ids(vertices: DataFrame) -> DataFrame:
+    """``(title_id, title)``: distinct titles numbered in title order (repeatable)."""
+    titles = vertices.select("title").distinct()
+    return cut_lineage(global_position(titles, [F.asc("title")], "title_id"))
+
+
+def weighted_id_edges(edges: DataFrame, ids: DataFrame) -> DataFrame:
+    """``(src, dst, mult)`` on title ids, repeated links collapsed into ``mult``.
+
+    Repeats are collapsed before the titles are swapped for ids, so each
+    distinct link crosses the two lookups once.
+    """
+    pairs = edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("mult"))
+    by_src = ids.select(F.col("title").alias("src"), F.col("title_id").alias("src_id"))
+    by_dst = ids.select(F.col("title").alias("dst"), F.col("title_id").alias("dst_id"))
+    mapped = pairs.join(by_src, "src").join(by_dst, "dst")
+    return cut_lineage(mapped.select(F.col("src_id").alias("src"), F.col("dst_id").alias("dst"),
+                                     "mult"))
+
+
 def prepare_graph(
     vertices: DataFrame,
     edges: DataFrame,
@@ -90,11 +114,22 @@ def prepare_graph(
     ranks: DataFrame | None = None,
     min_hot_fanout: int = 10_000,
 ) -> _Graph:
-    """Collapse, split and co-partition the edges; build the starting rank state."""
+    """Number the titles, collapse, split and co-partition the edges, build the start state.
+
+    ``ranks``, when given, is ``(title_id, pagerank)`` from an earlier round.
+    """
     spark = vertices.sparkSession
+    ids = vertex_ids(vertices)
+    weighted = weighted_id_edges(edges, ids)
+    with fixed_partitioning(spark):
+        return _layout(ids, weighted, n, ranks, min_hot_fanout)
+
+
+def _layout(ids: DataFrame, weighted: DataFrame, n: int, ranks: DataFrame | None,
+            min_hot_fanout: int) -> _Graph:
+    spark = ids.sparkSession
     p = _partitions(spark)
-    weighted = edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("mult"))
-    weighted = cut_lineage(weighted)
+    vertices = ids.select(F.col("title_id").alias("title"))
     fanout = weighted.groupBy("src").agg(
         F.count(F.lit(1)).alias("fanout"), F.sum("mult").alias("out_degree")
     )
@@ -121,10 +156,11 @@ def prepare_graph(
     if ranks is None:
         state = base.withColumn("rank", F.lit(1.0 / n))
     else:
-        state = base.join(ranks.select("title", F.col("pagerank").alias("rank")), "title", "left")
+        saved = ranks.select(F.col("title_id").alias("title"), F.col("pagerank").alias("rank"))
+        state = base.join(saved, "title", "left")
         state = state.withColumn("rank", F.coalesce("rank", F.lit(1.0 / n)))
     state = cut_lineage(state.repartition(p, "title"))
-    return _Graph(state, cold, hot, hot_titles, p)
+    return _Graph(ids, state, cold, hot, hot_titles, p)
 
 
 def _dangling_mass(state: DataFrame) -> float:
@@ -198,9 +234,18 @@ def pagerank(
     if n == 0:
         empty = spark.createDataFrame([], "title string, pagerank double")
         return PageRankRun(empty, [], True)
+    g = prepare_graph(vertices, edges, n, None, min_hot_fanout)
     with fixed_partitioning(spark):
-        g = prepare_graph(vertices, edges, n, None, min_hot_fanout)
-        return _iterate(spark, g, g.state, n, damping, tol, max_iter, 0, state_path, stop_after)
+        run = _iterate(spark, g, g.state, n, damping, tol, max_iter, 0, state_path, stop_after)
+    return _named(run, g)
+
+
+def _named(run: PageRankRun, g: _Graph) -> PageRankRun:
+    """Swap title ids back for titles in a run's ranks."""
+    ranks = run.ranks.join(g.ids, run.ranks.title == g.ids.title_id).select(
+        g.ids.title, run.ranks.pagerank
+    )
+    return PageRankRun(ranks, run.trace, run.converged)
 
 
 def _iterate(spark, g, state, n, damping, tol, max_iter, first_iteration, state_path,
@@ -263,10 +308,12 @@ def resume_pagerank(
     n = int(last["n"])
     saved = spark.read.parquet(
         f"{state_path}/rounds/{int(last['iteration']):08d}/ranks"
-    ).select("title", F.col("rank").alias("pagerank"))
+    ).select(F.col("title").alias("title_id"), F.col("rank").alias("pagerank"))
+    g = prepare_graph(vertices, edges, n, saved, min_hot_fanout)
     if last["l1"] <= tol:
-        return PageRankRun(saved, [], True)
+        done = PageRankRun(saved.select(F.col("title_id").alias("title"), "pagerank"), [], True)
+        return _named(done, g)
     with fixed_partitioning(spark):
-        g = prepare_graph(vertices, edges, n, saved, min_hot_fanout)
-        return _iterate(spark, g, g.state, n, damping, tol, max_iter,
-                        int(last["iteration"]) + 1, state_path, None)
+        run = _iterate(spark, g, g.state, n, damping, tol, max_iter,
+                       int(last["iteration"]) + 1, state_path, None)
+    return _named(run, g)
