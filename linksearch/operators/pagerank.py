@@ -113,13 +113,16 @@ def prepare_graph(
     n: int,
     ranks: DataFrame | None = None,
     min_hot_fanout: int = 10_000,
+    ids: DataFrame | None = None,
 ) -> _Graph:
     """Number the titles, collapse, split and co-partition the edges, build the start state.
 
     ``ranks``, when given, is ``(title_id, pagerank)`` from an earlier round.
+    ``ids`` is a ready ``(title_id, title)`` numbering of the vertices in title
+    order (see :func:`vertex_ids`), computed when not given.
     """
     spark = vertices.sparkSession
-    ids = vertex_ids(vertices)
+    ids = vertex_ids(vertices) if ids is None else ids
     weighted = weighted_id_edges(edges, ids)
     with fixed_partitioning(spark):
         return _layout(ids, weighted, n, ranks, min_hot_fanout)
@@ -219,6 +222,7 @@ def pagerank(
     min_hot_fanout: int = 10_000,
     state_path: str | None = None,
     stop_after: int | None = None,
+    ids: DataFrame | None = None,
 ) -> PageRankRun:
     """Iterate from the uniform start until the L1 change is at most ``tol``.
 
@@ -234,7 +238,7 @@ def pagerank(
     if n == 0:
         empty = spark.createDataFrame([], "title string, pagerank double")
         return PageRankRun(empty, [], True)
-    g = prepare_graph(vertices, edges, n, None, min_hot_fanout)
+    g = prepare_graph(vertices, edges, n, None, min_hot_fanout, ids)
     with fixed_partitioning(spark):
         run = _iterate(spark, g, g.state, n, damping, tol, max_iter, 0, state_path, stop_after)
     return _named(run, g)
@@ -300,6 +304,7 @@ def resume_pagerank(
     tol: float = TOLERANCE,
     max_iter: int = 100,
     min_hot_fanout: int = 10_000,
+    ids: DataFrame | None = None,
 ) -> PageRankRun:
     """Continue a run from the last round saved under ``state_path``."""
     spark = vertices.sparkSession
@@ -309,7 +314,7 @@ def resume_pagerank(
     saved = spark.read.parquet(
         f"{state_path}/rounds/{int(last['iteration']):08d}/ranks"
     ).select(F.col("title").alias("title_id"), F.col("rank").alias("pagerank"))
-    g = prepare_graph(vertices, edges, n, saved, min_hot_fanout)
+    g = prepare_graph(vertices, edges, n, saved, min_hot_fanout, ids)
     if last["l1"] <= tol:
         done = PageRankRun(saved.select(F.col("title_id").alias("title"), "pagerank"), [], True)
         return _named(done, g)

@@ -107,6 +107,7 @@ class DumpCorpus:
 
     def pagerank(self, **kwargs) -> PageRankRun:
         kwargs.setdefault("min_hot_fanout", self.min_hot_fanout)
+        kwargs.setdefault("ids", self.title_ids)
         return pagerank(self.titles, self.edges, self.n_docs, **kwargs)
 
     @cached_property

@@ -111,7 +111,8 @@ def pagerank_resume(spark: SparkSession, data_dir: str, state: str | None = None
     first = c.pagerank(state_path=state, stop_after=stop_after)
     if first.converged:
         return first.ranks
-    return resume_pagerank(c.titles, c.edges, state, min_hot_fanout=c.min_hot_fanout).ranks
+    return resume_pagerank(c.titles, c.edges, state, min_hot_fanout=c.min_hot_fanout,
+                           ids=c.title_ids).ranks
 
 
 def pagerank_converged(spark: SparkSession, data_dir: str, tol: float = 1e-10) -> DataFrame:
