@@ -1,4 +1,4 @@
-"""The seven-page golden corpus and its expected values."""
+"""The seven-page golden corpus and its expected values (pages made up for the tests)."""
 
 GOLDEN_DUMP = [
     "<page><title>Alpha</title><revision><text>spark builds the index and spark ranks pages: "

@@ -1,4 +1,7 @@
-"""Degenerate dump inputs: malformed lines, empty elements, graphs without dangling pages."""
+"""Degenerate dump inputs: malformed lines, empty elements, graphs without dangling pages.
+
+All dump lines here are made up for the tests; the broken ones are broken on purpose.
+"""
 
 from __future__ import annotations
 

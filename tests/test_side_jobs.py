@@ -1,4 +1,7 @@
-"""Per-file word index, log routing, index-text parsing and checks, sketches."""
+"""Per-file word index, log routing, index-text parsing and checks, sketches.
+
+Lines built in these tests are made up; the malformed ones are malformed on purpose.
+"""
 
 from __future__ import annotations
 
