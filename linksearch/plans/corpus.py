@@ -36,7 +36,9 @@ class DumpCorpus:
     @cached_property
     def pages(self) -> DataFrame:
         """``(doc_id, title, text, all_text)`` of accepted records (a checkpoint)."""
-        return cut_lineage(parse_pages(self.lines, drop_malformed=True))
+        pages = cut_lineage(parse_pages(self.lines, drop_malformed=True))
+        self.lines.unpersist()
+        return pages
 
     @cached_property
     def documents(self) -> DataFrame:
