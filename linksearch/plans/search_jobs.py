@@ -91,6 +91,20 @@ def query_match_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def zero_hit_queries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``(query_id, query)`` of logged queries that no page matches at all.
+
+    A query misses when none of its space-separated terms is held by any
+    record; NULL and empty queries miss too.  Search teams read this list to
+    find vocabulary gaps.
+    """
+    c = DumpCorpus(spark, data_dir)
+    queries = query_log(spark, data_dir)
+    terms = search.split_terms(queries, "query_id")
+    hit = terms.join(c.term_stats.select("term"), "term", "left_semi").select("query_id")
+    return queries.join(hit, "query_id", "left_anti").select("query_id", "query")
+
+
 def _snippet_choice(c: DumpCorpus, queries: DataFrame, hits: DataFrame,
                     depth: int = snippets.HEAD_RECORDS) -> DataFrame:
     """Kept ordinals per (query string, title) hit, numbered, with their record text."""

@@ -73,6 +73,8 @@ def test_query_tables(spark, data_dir):
     counts = {r.query_id: (r.n_terms, r.n_matched, r.n_candidates)
               for r in search_jobs.query_match_counts(spark, data_dir).collect()}
     assert counts == want_counts
+    zero = {r.query_id for r in search_jobs.zero_hit_queries(spark, data_dir).collect()}
+    assert zero == {qid for qid, c in want_counts.items() if c[2] == 0}
 
 
 def test_score_pages(spark, data_dir):
