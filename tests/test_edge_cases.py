@@ -57,3 +57,22 @@ def test_shared_title_counts_twice_in_n(spark, tables):
     assert len(ranks) == 1
     assert ranks[0].pagerank == pytest.approx(0.130828154, abs=1e-9)
     assert [tuple(r) for r in dump_jobs.duplicate_titles(spark, d).collect()] == [("T", 2, 2)]
+
+
+def test_store_refuses_incomplete_root(spark, tables, tmp_path):
+    from golden import GOLDEN_DUMP
+
+    from linksearch.plans import search_jobs
+    from linksearch.sources.store import IncompleteStore, _write_stats, load_tables
+
+    d = tables(wiki_dump=GOLDEN_DUMP)
+    root = str(tmp_path / "store")
+    with pytest.raises(IncompleteStore):
+        load_tables(spark, root)
+    counts = search_jobs.build_search_tables(spark, d, root=root).first()
+    assert (counts.n_docs, counts.n_titles, counts.n_terms, counts.n_postings, counts.n_edges) == (
+        7, 7, 36, 49, 8)
+    assert load_tables(spark, root).n_docs == 7
+    _write_stats(spark, root, None)
+    with pytest.raises(IncompleteStore):
+        load_tables(spark, root)
