@@ -125,6 +125,18 @@ def score_candidates(terms: DataFrame, tpostings: DataFrame, stats: DataFrame,
     )
 
 
+def candidate_counts(terms: DataFrame, tpostings: DataFrame, key: str = "query_id") -> DataFrame:
+    """``(key, n_candidates)``: distinct titles holding at least one of the key's terms.
+
+    Needs neither weights nor ranks; terms are de-duplicated per key first.
+    """
+    wanted = terms.filter(indexable(F.col("term"))).select(key, "term").distinct()
+    tp = join_checked(tpostings.select("term", "title_id"), wanted.select("term").distinct(),
+                      "term", "left_semi")
+    pairs = wanted.join(tp, "term").select(key, "title_id").distinct()
+    return pairs.groupBy(key).agg(F.count(F.lit(1)).alias("n_candidates"))
+
+
 def top_k(scored: DataFrame, key: str = "query", k: int = TOP_K,
           title: str = "title") -> DataFrame:
     """The ``k`` best titles per key by score, ties by ``title``; ``rank`` from 1.

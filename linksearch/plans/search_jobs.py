@@ -79,9 +79,7 @@ def query_match_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).cast("int").alias("n_terms"),
         F.count(F.when(F.col("known"), 1)).cast("int").alias("n_matched"),
     )
-    cands = search.score_candidates(terms, c.title_postings, c.term_stats, c.search_ranks,
-                                    c.n_docs, "query_id")
-    n_cand = cands.groupBy("query_id").agg(F.count(F.lit(1)).alias("n_candidates"))
+    n_cand = search.candidate_counts(terms, c.title_postings, "query_id")
     base = queries.select("query_id").join(per_query, "query_id", "left")
     return base.join(n_cand, "query_id", "left").select(
         "query_id",
