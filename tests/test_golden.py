@@ -109,3 +109,19 @@ def test_repeated_terms_in_snippets(spark, golden):
     beta = sorted(r.pos for r in got if r.title == "Beta")
     assert alpha == [0, 0, 5]
     assert beta == [6]
+
+
+@pytest.mark.parametrize("partitions", ["3", "8"])
+def test_results_do_not_depend_on_partitioning(spark, golden, partitions):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    try:
+        final = {r.title: r.pagerank for r in graph_jobs.build_pagerank(spark, golden).collect()}
+        hits = sorted((r.query_id, r.rank, r.title)
+                      for r in search_jobs.top_k_search(spark, golden).collect())
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert final == pytest.approx(FINAL_RANKS, abs=1e-9)
+    want = sorted((i, rank, t) for i, q in enumerate(QUERIES)
+                  for rank, (t, _) in enumerate(SEARCHES[q], 1))
+    assert hits == want
