@@ -115,3 +115,14 @@ def test_index_build(spark, data_dir):
 
 def test_idf_is_integer_division():
     assert math.log10(7 // 3) == math.log10(2)
+
+
+def test_pagerank_hot_sources(spark, data_dir):
+    from linksearch.plans.corpus import DumpCorpus
+
+    recs = brute.records(_lines(data_dir))
+    ranks, trace = brute.pagerank(recs)
+    run = DumpCorpus(spark, data_dir, min_hot_fanout=1).pagerank()
+    got = {r.title: r.pagerank for r in run.ranks.collect()}
+    assert got == pytest.approx(ranks, abs=1e-12)
+    assert len(run.trace) == len(trace)
