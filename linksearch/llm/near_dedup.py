@@ -26,7 +26,6 @@ from linksearch.sources.tables import read_table
 SHINGLE = 5
 KEPT = 3  # smallest shingles per hash function
 FUNCTIONS = 12  # texts with similarity 0.8 miss each other about twice in 10,000 pairs
-PIVOTS = 4  # texts that a group with several classes is compared with in each later round
 SEEDS = np.random.default_rng(20).integers(1, 1 << 63, (FUNCTIONS, 1), np.uint64)
 ODD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -165,45 +164,50 @@ def smallest_reachable(edges: DataFrame) -> DataFrame:
             step.join(hung.select("node"), "node", "left_anti")), "roots")
 
 
-def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
+def near_duplicates(docs: DataFrame, threshold: float = 0.8, rounds: int = 3) -> DataFrame:
     """doc_id, class_id and kept for every row of ``docs`` (doc_id, text).
 
     ``class_id`` is the smallest doc_id of the class, whose document stays.
     Case and white space do not count; texts without words, null ones too, are
-    one class.  Equal texts are joined first and compared once.  In each group
-    of texts with a common key, all are compared with one of them, so the work
-    grows with the group and not with its square.  Groups that still hold texts
-    of several classes choose a few others to compare with, until a round finds
-    no new link.
+    one class.  Equal texts are joined first and compared once.
+
+    Texts that share a key form a group.  All texts of a group are compared with
+    its most central one, which has the most neighbours in all its groups, as an
+    original has among its edited copies.  So the work grows with the group and
+    not with its square.  In each further round, groups that still hold several
+    classes compare all texts with one from outside the central class.
     """
     texts = stored(sketch(docs), "sketches")
     copies = stored(texts.groupBy("digest").agg(F.min("doc_id").alias("first")), "copies")
     distinct = texts.join(copies, texts["doc_id"].eqNullSafe(copies["first"]), "left_semi")
-    entries = distinct.where("doc_id IS NOT NULL").select("doc_id", F.explode("keys").alias("key"))
-    shared = stored(entries.groupBy("key").agg(F.min("doc_id").alias("_lo"), F.max("doc_id").alias("_hi"))
-                    .where("_lo < _hi").select("key"), "shared-keys")
+    entries = stored(distinct.where("doc_id IS NOT NULL").select("doc_id", F.explode("keys").alias("key")), "entries")
+    shared = stored(entries.groupBy("key").agg(F.min("doc_id").alias("_lo"), F.max("doc_id").alias("_hi"),
+                                               F.count(F.lit(1)).alias("size"))
+                    .where("_lo < _hi").select("key", "size"), "shared-keys")
     groups = stored(entries.join(shared, "key"), "groups")
-    members = groups.select("doc_id").distinct()
-    codes = stored(texts.join(members, "doc_id", "left_semi").select("doc_id", "codes"), "codes")
-    classes = stored(members.withColumn("class_id", F.col("doc_id")), "classes")
-    turn = 0
-    while True:
-        turn += 1
-        draws = [F.xxhash64("doc_id", F.lit(turn), F.lit(i)) for i in range(1 if turn == 1 else PIVOTS)]
-        held = groups.join(classes, "doc_id")
-        pivots = F.array(*[F.struct(F.min_by("doc_id", d).alias("b"), F.min_by("class_id", d).alias("class_b"))
-                           for d in draws])
-        chosen = stored(held.groupBy("key").agg(
-            pivots.alias("_p"), F.min("class_id").alias("_lo"), F.max("class_id").alias("_hi"))
-            .where("_lo < _hi").select("key", F.inline("_p")), "chosen")
-        pairs = held.join(chosen, "key").where("class_id != class_b").select(
+    # The class of each text that has neighbours, and how many it has.
+    classes = stored(groups.groupBy("doc_id").agg(F.sum("size").alias("near"))
+                     .withColumn("class_id", F.col("doc_id")), "classes")
+    codes = stored(texts.join(classes, "doc_id", "left_semi").select("doc_id", "codes"), "codes")
+    for turn in range(1, rounds + 1):
+        held = groups.drop("size").join(classes, "doc_id").withColumn(
+            "_central", F.shiftleft("near", 20) + F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)))
+        pivot = [F.max_by("doc_id", "_central").alias("b"), F.max_by("class_id", "_central").alias("class_b")]
+        mixed = held.groupBy("key").agg(*pivot, F.min("class_id").alias("_lo"), F.max("class_id").alias("_hi")) \
+            .where("_lo < _hi").select("key", "b", "class_b")
+        if turn > 1:
+            draw = F.col("_central") if turn == 2 else F.xxhash64("doc_id", F.lit(turn))
+            central = stored(mixed.select("key", F.col("class_b").alias("_top")), "central")
+            mixed = held.withColumn("_central", draw).join(central, "key").where("class_id != _top") \
+                .groupBy("key").agg(*pivot)
+        pairs = held.join(stored(mixed, "pivots"), "key").where("class_id != class_b").select(
             F.col("doc_id").alias("a"), "b", F.col("class_id").alias("class_a"), "class_b").distinct()
         links = stored(confirm(pairs, codes, threshold), "links")
         if links.isEmpty():
             break
         roots = smallest_reachable(links)
         classes = stored(classes.join(roots, classes["class_id"] == roots["node"], "left").select(
-            "doc_id", F.coalesce("root", "class_id").alias("class_id")), "classes")
+            "doc_id", "near", F.coalesce("root", "class_id").alias("class_id")), "classes")
     named = stored(copies.join(classes, copies["first"] == classes["doc_id"], "left").select(
         "digest", F.coalesce("class_id", "first").alias("class_id")), "class-names")
     return texts.select("doc_id", "digest").join(named, "digest").select(
