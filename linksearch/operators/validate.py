@@ -78,15 +78,16 @@ def merge_index_rows(index_rows: DataFrame) -> DataFrame:
 
     Declared df and tf are ignored: positions are the distinct ordinals listed for
     a (term, id) anywhere, tf their number, postings ascending by id, df the
-    number of ids.
+    number of ids.  A term whose lines list no posting has df 0 and no postings.
     """
-    flat = index_rows.select("term", F.explode("postings").alias("p")).select(
+    flat = index_rows.select("term", F.explode_outer("postings").alias("p")).select(
         "term", F.col("p.doc_id").alias("doc_id"), F.explode_outer("p.positions").alias("pos")
     )
     pairs = flat.groupBy("term", "doc_id").agg(
         F.array_sort(F.collect_set("pos")).alias("positions")
     ).withColumn("tf", F.size("positions").cast("bigint"))
     return pairs.groupBy("term").agg(
-        F.count(F.lit(1)).alias("df"),
-        F.sort_array(F.collect_list(F.struct("doc_id", "tf", "positions"))).alias("postings"),
+        F.count("doc_id").alias("df"),
+        F.sort_array(F.collect_list(F.when(
+            F.col("doc_id").isNotNull(), F.struct("doc_id", "tf", "positions")))).alias("postings"),
     )

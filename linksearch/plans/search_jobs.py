@@ -50,7 +50,7 @@ def top_k_search(spark: SparkSession, data_dir: str, k: int = search.TOP_K) -> D
     """The flagship: the k best titles per query id, ranked from 1."""
     c = DumpCorpus(spark, data_dir)
     return search.search(query_log(spark, data_dir), c.title_postings, c.term_stats,
-                         c.search_ranks, c.n_docs, k, c.heads)
+                         c.search_ranks, c.n_docs, k, c.heads if k <= search.TOP_K else None)
 
 
 def search_single_query(spark: SparkSession, data_dir: str, q: str = "wu est",
@@ -172,7 +172,8 @@ def search_stored(spark: SparkSession, root: str, queries: DataFrame,
                   k: int = search.TOP_K) -> DataFrame:
     """Answer ``(query_id, query)`` rows from a stored search root."""
     t = load_tables(spark, root)
-    return search.search(queries, t.title_postings, t.term_stats, t.ranks, t.n_docs, k, t.heads)
+    heads = t.heads if k <= search.TOP_K else None  # the stored ones suffice for TOP_K hits
+    return search.search(queries, t.title_postings, t.term_stats, t.ranks, t.n_docs, k, heads)
 
 
 def answer_queries(spark: SparkSession, data_dir: str, root: str | None = None,

@@ -5,9 +5,11 @@ All dump lines here are made up for the tests; the broken ones are broken on pur
 
 from __future__ import annotations
 
+from datetime import datetime
+
 import pytest
 
-from linksearch.plans import dump_jobs, graph_jobs
+from linksearch.plans import dump_jobs, graph_jobs, index_jobs, search_jobs
 
 
 def test_malformed_line_fails_unless_dropped(spark, tables):
@@ -76,3 +78,19 @@ def test_store_refuses_incomplete_root(spark, tables, tmp_path):
     _write_stats(spark, root, None)
     with pytest.raises(IncompleteStore):
         load_tables(spark, root)
+
+
+def test_more_hits_than_the_default_when_asked(spark, tables):
+    """A word in most pages weighs nothing, so its pages tie at 0; all asked for must come."""
+    lines = [f"<page><title>T{i:02}</title><id>{i}</id><revision><text>common</text></revision></page>"
+             for i in range(40)]
+    folder = tables(wiki_dump=lines, query_log=[(1, 1, datetime(2016, 3, 1), "common")])
+    root = f"{folder}/store"
+    assert search_jobs.top_k_search(spark, folder, k=25).count() == 25
+    assert search_jobs.search_stored_tables(spark, folder, root, k=25).count() == 25
+
+
+def test_a_term_without_postings_stays_in_the_merged_index(spark, tables):
+    folder = tables(index_text=["foo,0,", "bar,1,5:1:0"])
+    got = {r["term"]: (r["df"], len(r["postings"])) for r in index_jobs.merge_index_shards(spark, folder).collect()}
+    assert got == {"foo": (0, 0), "bar": (1, 1)}
