@@ -11,6 +11,7 @@ import hashlib
 import os
 import re
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 from pathlib import Path
 
 import pyarrow as pa
@@ -25,9 +26,10 @@ CACHE_SCHEMA = "digest string, tokenizer string, n_tokens bigint"
 #: A space before a visible character always begins a token of a byte-level tokenizer.
 BREAK = re.compile(r" (?=\S)")
 ODD_SPACE = re.compile(r" (?:\s|$)")
-REMEMBERED = 200_000
+REMEMBERED = 100_000
 
 
+@lru_cache(maxsize=1)  # one tokenizer for all tasks of a worker process
 def token_counter(tokenizer_json: str) -> Callable[[str], int]:
     """A function that counts the tokens of a text as the tokenizer library does.
 
@@ -36,6 +38,7 @@ def token_counter(tokenizer_json: str) -> Callable[[str], int]:
     With any other tokenizer, or special tokens that hold white space, whole
     texts are encoded.
     """
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # each thread would hold memory; Spark runs the tasks
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(tokenizer_json)
@@ -83,7 +86,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, cache_path: str) -> DataF
         return spark.read.schema(CACHE_SCHEMA).parquet(cache_path).where(F.col("tokenizer") == version)
 
     misses = digests.groupBy("digest").agg(F.min("doc_id").alias("_holder")).join(
-        cached(), "digest", "left_anti")
+        cached(), "digest", "left_anti").hint("shuffle_hash")  # hashes ids, so that texts are not sorted
     shared = spark.sparkContext.broadcast(content)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
