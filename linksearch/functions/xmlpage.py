@@ -2,12 +2,14 @@
 
 A line is accepted when, after one leading XML declaration and surrounding
 white space are removed, it is exactly one well-formed XML element followed by
-nothing but comments and white space.  The root's name is not checked.
+nothing but comments and white space.  The root's name is not checked.  Comments
+before the element and processing instructions beside it are not accepted.
 
 Spark's ``xpath_*`` functions parse with a DOM parser and fail the task on
 malformed input, while ``from_xml`` in PERMISSIVE mode reports malformed input
 in a corrupt-record column but ignores whatever follows the first element.  The
-check therefore wraps the line in a synthetic root, lets ``from_xml`` reject
+check therefore wraps the line in a root named after the line's digest, which the
+line cannot close, lets ``from_xml`` reject
 anything that is not well formed, and only then asks ``xpath_boolean`` whether
 the wrapper holds exactly one element and no loose text.  ``when`` evaluates the
 XPath branch only for lines that passed the first test, so no task fails.
@@ -20,8 +22,10 @@ from pyspark.sql import functions as F
 
 XML_DECLARATION = r"^<\?xml[^>]*\?>"
 EDGE_SPACE = r"^\s+|\s+$"
-_WRAP_OPEN = "<_line>"
-_WRAP_CLOSE = "</_line>"
+ONE_ELEMENT = (
+    "count(/*/*)=1 and not(/*/text()[normalize-space()]) "
+    "and not(/*/processing-instruction()) and not(/*/comment()[following-sibling::*])"
+)
 
 
 def element_text(line: Column) -> Column:
@@ -32,17 +36,15 @@ def element_text(line: Column) -> Column:
 
 def is_single_element(element: Column) -> Column:
     """True when ``element`` (see :func:`element_text`) is one well-formed XML element."""
-    wrapped = F.concat(F.lit(_WRAP_OPEN), element, F.lit(_WRAP_CLOSE))
+    name = F.concat(F.lit("_"), F.md5(element.cast("binary")))
+    wrapped = F.concat(F.lit("<"), name, F.lit(">"), element, F.lit("</"), name, F.lit(">"))
     probe = F.from_xml(
         wrapped,
         "_corrupt_record string",
         {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"},
     )
-    well_formed = (~element.contains("</_line")) & probe["_corrupt_record"].isNull()
-    one_root = F.xpath_boolean(
-        wrapped, F.lit("count(/*/*)=1 and not(/*/text()[normalize-space()])")
-    )
-    return F.when(well_formed, one_root).otherwise(F.lit(False))
+    well_formed = element.isNotNull() & probe["_corrupt_record"].isNull()
+    return F.when(well_formed, F.xpath_boolean(wrapped, F.lit(ONE_ELEMENT))).otherwise(F.lit(False))
 
 
 def page_title(element: Column) -> Column:
@@ -55,6 +57,12 @@ def revision_text(element: Column) -> Column:
     return F.array_join(F.xpath(element, F.lit("/*/revision/text//text()")), "")
 
 
+def redirect_target(element: Column) -> Column:
+    """Attribute ``title`` of the first ``redirect`` child; NULL when missing or empty."""
+    target = F.xpath_string(element, F.lit("string(/*/redirect[1]/@title)"))
+    return F.when(target != "", target)
+
+
 def all_character_data(element: Column) -> Column:
     """All character data of the element in document order (XML comments excluded)."""
     return F.xpath_string(element, F.lit("/*"))

@@ -44,6 +44,12 @@ def term_stats(postings: DataFrame) -> DataFrame:
     )
 
 
+def document_frequencies(docs: DataFrame) -> DataFrame:
+    """``(term, df)`` over rows of ``docs`` (text) that are one document each."""
+    words = docs.select(F.explode(F.array_distinct(letter_tokens("text"))).alias("term"))
+    return words.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
+
+
 def inverted_index(postings: DataFrame) -> DataFrame:
     """``(term, df, postings)`` with postings ascending by ``doc_id``, for export."""
     return postings.groupBy("term").agg(

@@ -6,24 +6,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from linksearch.session import cut_lineage
+from linksearch.session import stored
 
 
 def global_position(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
     """Add ``name`` = 1-based position of each row in ``order``.
 
     The rows are range-partitioned and sorted (a distributed sort in which a key
-    shared by many rows is split across partitions by the later sort columns),
-    numbered within each partition, and shifted by the sizes of the partitions
-    before them.  Only one row per partition reaches the offset computation.
+    shared by many rows is split across partitions by the later sort columns).
+    The id taken there holds the partition and the place within it, so the rows
+    move once; only one row per partition reaches the offset computation.
     """
-    ordered = cut_lineage(df.orderBy(*order).withColumn("_part", F.spark_partition_id()))
-    within = Window.partitionBy("_part").orderBy(*order)
-    local = ordered.withColumn("_local", F.row_number().over(within))
-    sizes = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = sizes.select(
-        "_part", (F.sum("_n").over(Window.orderBy("_part")) - F.col("_n")).alias("_offset")
-    )
-    return local.join(F.broadcast(offsets), "_part").withColumn(
-        name, (F.col("_offset") + F.col("_local")).cast("bigint")
-    ).drop("_part", "_local", "_offset")
+    placed = stored(df.orderBy(*order).withColumn("_at", F.monotonically_increasing_id()), "ordered")
+    part = F.shiftright("_at", 33)
+    sizes = placed.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"), F.min("_at").alias("_first"))
+    before = F.sum("_n").over(Window.orderBy("_part")) - F.col("_n")
+    offsets = sizes.select("_part", (before - F.col("_first") + 1).alias("_offset"))
+    return placed.join(F.broadcast(offsets), part == F.col("_part")).withColumn(
+        name, (F.col("_at") + F.col("_offset")).cast("bigint")
+    ).drop("_at", "_part", "_offset")

@@ -189,11 +189,16 @@ def pagerank_round(g: _Graph, state: DataFrame, n: int, dangling: float,
         )
         contrib = contrib.unionByName(hot)
     sums = contrib.groupBy("dst").agg(F.sum("c").alias("s"))
-    base = _teleport(damping) / n + damping * dangling / n
+    if "restart" in state.columns:  # each vertex's share of the restarts
+        base = F.lit(damping * dangling / n) + F.lit(_teleport(damping)) * F.col("restart")
+        kept = ["restart"]
+    else:
+        base, kept = F.lit(_teleport(damping) / n + damping * dangling / n), []
     new = state.join(sums, state.title == sums.dst, "left").select(
         "title",
         "out_degree",
-        (F.lit(base) + F.lit(damping) * F.coalesce("s", F.lit(0.0))).alias("rank"),
+        *kept,
+        (base + F.lit(damping) * F.coalesce("s", F.lit(0.0))).alias("rank"),
         F.col("rank").alias("prev_rank"),
     )
     return new
@@ -223,6 +228,7 @@ def pagerank(
     state_path: str | None = None,
     stop_after: int | None = None,
     ids: DataFrame | None = None,
+    seeds: DataFrame | None = None,
 ) -> PageRankRun:
     """Iterate from the uniform start until the L1 change is at most ``tol``.
 
@@ -230,7 +236,8 @@ def pagerank(
     among the vertices.  ``n`` defaults to the vertex count.  With ``state_path``
     every round's ranks and round number are written there, and
     ``stop_after`` ends the run early after that many rounds (for a later
-    :func:`resume_pagerank`).  Raises :class:`NotConverged` at ``max_iter``.
+    :func:`resume_pagerank`).  With ``seeds`` (title), the walk restarts evenly at
+    those titles only, and the result is empty if none is a vertex.  Raises :class:`NotConverged` at ``max_iter``.
     """
     if n is None:
         n = vertices.select("title").distinct().count()
@@ -239,6 +246,14 @@ def pagerank(
         empty = spark.createDataFrame([], "title string, pagerank double")
         return PageRankRun(empty, [], True)
     g = prepare_graph(vertices, edges, n, None, min_hot_fanout, ids)
+    if seeds is not None:
+        chosen = cut_lineage(g.ids.join(seeds, "title", "left_semi").select(F.col("title_id").alias("title")))
+        n_seeds = chosen.count()
+        if n_seeds == 0:
+            return PageRankRun(spark.createDataFrame([], "title string, pagerank double"), [], True)
+        with fixed_partitioning(spark):
+            marked = g.state.join(chosen.withColumn("restart", F.lit(1.0 / n_seeds)), "title", "left")
+            g.state = cut_lineage(marked.fillna(0.0, ["restart"]))
     with fixed_partitioning(spark):
         run = _iterate(spark, g, g.state, n, damping, tol, max_iter, 0, state_path, stop_after)
     return _named(run, g)
@@ -271,7 +286,7 @@ def _iterate(spark, g, state, n, damping, tol, max_iter, first_iteration, state_
             written.append(round_dir)
             if len(written) > 2:
                 _remove_own_folder(spark, written.pop(0))
-        state = new.select("title", "out_degree", "rank")
+        state = new.drop("prev_rank")
         dangling = next_dangling
         iteration += 1
         done = l1 <= tol

@@ -22,7 +22,7 @@ from pyspark.sql.window import Window
 
 from linksearch.functions.text import WORD
 from linksearch.operators.ordering import global_position
-from linksearch.session import cut_lineage
+from linksearch.session import stored
 
 TOP_K = 10
 # Rows below which a derived side is broadcast after its size has been counted.
@@ -205,11 +205,11 @@ def best_titles(terms: DataFrame, tpostings: DataFrame, stats: DataFrame, ranks:
 def number_strings(queries: DataFrame) -> DataFrame:
     """``(query, qkey)``: each distinct non-null query string once, with a 64-bit key.
 
-    The strings are checkpointed before numbering, so the keys stay fixed for
+    The strings are stored before numbering, so the keys stay fixed for
     every later use of the table.
     """
-    strings = cut_lineage(queries.filter(F.col("query").isNotNull()).select("query").distinct())
-    return cut_lineage(strings.withColumn("qkey", F.monotonically_increasing_id()))
+    strings = stored(queries.filter(F.col("query").isNotNull()).select("query").distinct())
+    return stored(strings.withColumn("qkey", F.monotonically_increasing_id()))
 
 
 def search(queries: DataFrame, tpostings: DataFrame, stats: DataFrame, ranks: DataFrame,
@@ -225,9 +225,7 @@ def search(queries: DataFrame, tpostings: DataFrame, stats: DataFrame, ranks: Da
     strings = number_strings(queries)
     terms = split_terms(strings, "qkey")
     best = best_titles(terms, tpostings, stats, ranks, heads, n_docs, "qkey", k)
-    named = best.join(ranks.select("title_id", "title"), "title_id")
-    keyed = queries.join(strings, "query")
-    return keyed.join(named, "qkey").select("query_id", "rank", "title", "score")
+    return named_hits(queries, strings, best, ranks)
 
 
 def search_one(query: str, tpostings: DataFrame, stats: DataFrame, ranks: DataFrame,
@@ -248,3 +246,89 @@ def search_one(query: str, tpostings: DataFrame, stats: DataFrame, ranks: DataFr
     best = best_titles(terms, tp, st, ranks, heads, n_docs, "query", k)
     named = best.join(ranks.select("title_id", "title"), "title_id")
     return named.select("rank", "title", "score")
+
+
+def named_hits(queries: DataFrame, strings: DataFrame, best: DataFrame, ranks: DataFrame) -> DataFrame:
+    """Hits of numbered query strings as ``(query_id, rank, title, score)``."""
+    named = best.join(ranks.select("title_id", "title"), "title_id")
+    return queries.join(strings, "query").join(named, "qkey").select("query_id", "rank", "title", "score")
+
+
+def search_all_terms(queries: DataFrame, tpostings: DataFrame, stats: DataFrame, ranks: DataFrame,
+                     n_docs: int, k: int = TOP_K) -> DataFrame:
+    """``(query_id, rank, title, score)``: the k best titles that hold every term of the query.
+
+    Empty terms ask nothing.  The titles of a query's rarest term are the only
+    candidates, so a frequent term costs one lookup per candidate and its
+    posting list is never expanded.
+    """
+    strings = number_strings(queries)
+    terms = split_terms(strings, "qkey").where("term != ''")
+    asked = terms.groupBy("qkey", "term").agg(F.count(F.lit(1)).alias("m"))
+    known = asked.join(stats.select("term", "df"), "term", "left")
+    whole = known.groupBy("qkey").agg(
+        F.count(F.lit(1)).alias("n_terms"), F.count("df").alias("n_known"),
+        F.min_by("term", F.struct("df", "term")).alias("rarest"),
+    ).where("n_terms = n_known")
+    candidates = whole.withColumnRenamed("rarest", "term").join(
+        tpostings.select("term", "title_id"), "term").select("qkey", "n_terms", "title_id")
+    weights = known.select("qkey", "term", (F.col("m") * idf(n_docs, F.col("df"))).alias("w"))
+    held = candidates.join(weights, "qkey").join(tpostings, ["term", "title_id"])
+    scored = held.groupBy("qkey", "title_id", "n_terms").agg(
+        F.sum(F.col("w") * F.col("tf")).alias("tfidf"), F.count(F.lit(1)).alias("n_held"),
+    ).where("n_held = n_terms").join(ranks.select("title_id", "pagerank"), "title_id").select(
+        "qkey", "title_id", (F.col("tfidf") * F.col("pagerank")).alias("score"))
+    return named_hits(queries, strings, top_k(scored, "qkey", k, "title_id"), ranks)
+
+
+def search_phrases(queries: DataFrame, postings: DataFrame, record_titles: DataFrame, stats: DataFrame,
+                   ranks: DataFrame, n_docs: int, k: int = TOP_K) -> DataFrame:
+    """``(query, rank, title, n_matches, score)``: the k best titles that hold the query as a phrase.
+
+    A phrase occurs where its words have consecutive ordinals, and is weighed as
+    one term.  ``record_titles`` is ``(doc_id, title_id)``.  Only the records of
+    a phrase's rarest word are looked at.
+    """
+    strings = number_strings(queries)
+    pieces = strings.select("qkey", F.posexplode(F.filter(F.split("query", " ", -1), lambda t: t != "")).alias("at", "term"))
+    known = pieces.join(stats.select("term", "df"), "term", "left")
+    whole = known.groupBy("qkey").agg(
+        F.count(F.lit(1)).alias("n_words"), F.count("df").alias("n_known"),
+        F.min_by("term", F.struct("df", "term")).alias("rarest"),
+    ).where("n_words = n_known")
+    candidates = whole.withColumnRenamed("rarest", "term").join(
+        postings.select("term", "doc_id"), "term").select("qkey", "n_words", "doc_id")
+    words = candidates.join(known.select("qkey", "at", "term"), "qkey").join(
+        postings.select("term", "doc_id", "positions"), ["term", "doc_id"])
+    starts = F.transform("positions", lambda p: p - F.col("at"))
+    # One list per word of the phrase: a start counts if every word agrees on it.
+    lists = words.groupBy("qkey", "doc_id", "n_words").agg(F.collect_list(starts).alias("s")).where(
+        F.size("s") == F.col("n_words"))
+    tf = F.size(F.aggregate("s", F.col("s")[0], F.array_intersect)).cast("bigint")
+    found = stored(lists.select("qkey", "doc_id", tf.alias("tf")).where("tf > 0"), "phrases")
+    weights = found.groupBy("qkey").agg(F.count(F.lit(1)).alias("df")).select(
+        "qkey", idf(n_docs, F.col("df")).alias("w"))
+    matches = found.join(record_titles, "doc_id").groupBy("qkey", "title_id").agg(F.sum("tf").alias("n_matches"))
+    scored = matches.join(weights, "qkey").join(ranks.select("title_id", "pagerank"), "title_id").select(
+        "qkey", "title_id", "n_matches",
+        (F.col("n_matches") * F.col("w") * F.col("pagerank")).alias("score"))
+    best = top_k(scored, "qkey", k, "title_id").join(matches, ["qkey", "title_id"])
+    return strings.join(best.join(ranks.select("title_id", "title"), "title_id"), "qkey").select(
+        "query", "rank", "title", "n_matches", "score")
+
+
+def click_quality(hits: DataFrame, clicks: DataFrame, queries: DataFrame, k: int = TOP_K) -> DataFrame:
+    """How many of the titles users chose are among a query's hits, and how high.
+
+    ``clicks`` is ``(query_id, title)``; repeats, null titles and unknown
+    queries do not count.  A chosen title that is no hit counts as not found.
+    """
+    chosen = clicks.where("title IS NOT NULL").select("query_id", "title").distinct().join(
+        queries.select("query_id"), "query_id", "left_semi")
+    found = chosen.join(hits.select("query_id", "title", "rank"), ["query_id", "title"], "left")
+    return found.groupBy("query_id").agg(
+        F.count(F.lit(1)).cast("int").alias("n_chosen"),
+        F.count("rank").cast("int").alias("n_found"),
+        (F.count("rank") / F.lit(k)).alias("precision_at_10"),
+        F.coalesce(1 / F.min("rank"), F.lit(0.0)).alias("reciprocal_rank"),
+    )

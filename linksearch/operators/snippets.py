@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from linksearch.operators.search import idf, indexable, zero_weight
-from linksearch.session import cut_lineage
+from linksearch.session import stored
 
 SNIPPETS_PER_HIT = 3
 SNIPPET_WIDTH = 50
@@ -94,17 +94,17 @@ def walk_rows(hits: DataFrame, terms: DataFrame, candidates: DataFrame, stats: D
 def choose_positions(rows: DataFrame, key: str = "query",
                      limit: int = SNIPPETS_PER_HIT) -> DataFrame:
     """``(key, title, step, k)`` for the kept ordinals, step 1..limit."""
-    rows = cut_lineage(rows)
+    rows = stored(rows)
     group = [key, "title"]
     kept = rows.groupBy(*group).agg(F.min("k").alias("k")).withColumn("step", F.lit(1))
-    kept = cut_lineage(kept)
+    kept = stored(kept)
     chosen = [kept]
     prev = kept
     for step in range(2, limit + 1):
         following = rows.join(prev.select(*group, F.col("k").alias("prev")), group).filter(
             (F.col("k") > F.col("prev")) & (F.col("k.pos") != F.col("prev.pos"))
         )
-        prev = cut_lineage(
+        prev = stored(
             following.groupBy(*group).agg(F.min("k").alias("k")).withColumn("step", F.lit(step))
         )
         chosen.append(prev)
@@ -126,7 +126,7 @@ def select_positions(hits: DataFrame, terms: DataFrame, heads: DataFrame, postin
     their records.
     """
     group = [key, "title"]
-    rows = cut_lineage(walk_rows(hits, terms, heads, stats, n_docs, key))
+    rows = stored(walk_rows(hits, terms, heads, stats, n_docs, key))
     stops = rows.filter(F.col("rn") == depth + 1).groupBy(*group).agg(F.min("k").alias("stop"))
     first = choose_positions(rows.filter(F.col("rn") <= depth), key, limit)
     summary = first.groupBy(*group).agg(
@@ -136,7 +136,7 @@ def select_positions(hits: DataFrame, terms: DataFrame, heads: DataFrame, postin
     exact = F.col("stop").isNull() | (
         (F.col("n_kept") == limit) & (F.col("last") < F.col("stop"))
     )
-    redo = cut_lineage(checked.filter(~exact).select(*group))
+    redo = stored(checked.filter(~exact).select(*group))
     kept = first.join(redo, group, "left_anti")
     full = record_candidates(postings, documents)
     again = choose_positions(walk_rows(redo, terms, full, stats, n_docs, key), key, limit)

@@ -1,7 +1,6 @@
 """The parsed dump and everything derived from it, built once per job and shared.
 
-Accepted dump records are parsed once and kept as a reliable checkpoint; the
-index, the link graph and PageRank all branch from that one parse.
+Accepted dump records are parsed once and stored by column; the index, the link graph and PageRank all branch from that one parse.
 """
 
 from __future__ import annotations
@@ -15,28 +14,31 @@ from pyspark.sql import functions as F
 from linksearch.operators import graph, index, search, snippets
 from linksearch.operators.ordering import global_position
 from linksearch.operators.pagerank import PageRankRun, pagerank
-from linksearch.session import cut_lineage
+from linksearch.session import stored
 from linksearch.sources.dump import read_dump, parse_pages
 from linksearch.sources.store import SearchTables
-from linksearch.sources.tables import read_table, table_path
+from linksearch.sources.tables import read_table
 
 
 class DumpCorpus:
     """Accepted records of a page dump with their index, graph and ranks."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, min_hot_fanout: int = 10_000):
+    def __init__(self, spark: SparkSession, data_dir: str, min_hot_fanout: int = 10_000,
+                 terms: list[str] | None = None):
+        """With ``terms``, only their postings are built."""
+        self.terms = terms
         self.spark = spark
         self.data_dir = data_dir
         self.min_hot_fanout = min_hot_fanout
 
     @cached_property
     def lines(self) -> DataFrame:
-        return read_dump(self.spark, table_path(self.data_dir, "wiki_dump"))
+        return read_dump(self.spark, self.data_dir)
 
     @cached_property
     def pages(self) -> DataFrame:
-        """``(doc_id, title, text, all_text)`` of accepted records (a checkpoint)."""
-        pages = cut_lineage(parse_pages(self.lines, drop_malformed=True))
+        """``(doc_id, title, text, all_text)`` of accepted records, stored."""
+        pages = stored(parse_pages(self.lines, drop_malformed=True), "pages")
         self.lines.unpersist()
         return pages
 
@@ -47,7 +49,7 @@ class DumpCorpus:
         Snippet selection breaks ties between records of one title by text;
         comparing this number instead keeps texts out of its shuffles.
         """
-        return cut_lineage(
+        return stored(
             global_position(
                 self.pages.select("doc_id", "title", "text"),
                 [F.asc("title"), F.asc("text"), F.asc("doc_id")],
@@ -61,38 +63,52 @@ class DumpCorpus:
 
     @cached_property
     def postings(self) -> DataFrame:
-        return cut_lineage(index.postings_from_docs(self.pages.select("doc_id", "text")))
+        tokens = index.tokenize(self.pages.select("doc_id", "text"))
+        if self.terms is not None:
+            tokens = tokens.where(F.col("term").isin(self.terms))
+        return stored(index.build_postings(tokens), "postings")
+
+    @cached_property
+    def vocabulary(self) -> DataFrame:
+        """``(term, df)`` without building postings: each record names its distinct words."""
+        return stored(index.document_frequencies(self.pages), "vocabulary")
 
     @cached_property
     def term_stats(self) -> DataFrame:
-        return cut_lineage(index.term_stats(self.postings))
+        return stored(index.term_stats(self.postings))
 
     @cached_property
     def title_ids(self) -> DataFrame:
         """``(title_id, title)`` numbered in title order."""
-        return cut_lineage(search.title_ids(self.pages))
+        return stored(search.title_ids(self.pages))
+
+    @cached_property
+    def record_titles(self) -> DataFrame:
+        """``(doc_id, title_id)``."""
+        return stored(self.pages.select("doc_id", "title").join(self.title_ids, "title").select(
+            "doc_id", "title_id"))
 
     @cached_property
     def title_postings(self) -> DataFrame:
         """``(term, title_id, tf)``."""
-        return cut_lineage(search.title_postings(self.postings, self.pages, self.title_ids))
+        return stored(search.title_postings(self.postings, self.pages, self.title_ids))
 
     @cached_property
     def search_ranks(self) -> DataFrame:
         """``(title_id, title, pagerank)``: the ranks keyed for search."""
-        return cut_lineage(self.ranks.join(self.title_ids, "title").select(
+        return stored(self.ranks.join(self.title_ids, "title").select(
             "title_id", "title", "pagerank"))
 
     @cached_property
     def heads(self) -> DataFrame:
         """First titles of the zero-weight terms (see ``search.common_term_heads``)."""
-        return cut_lineage(search.common_term_heads(self.title_postings, self.term_stats,
+        return stored(search.common_term_heads(self.title_postings, self.term_stats,
                                                     self.n_docs))
 
     @cached_property
     def snippet_heads(self) -> DataFrame:
         """First records per (term, title) in snippet walk order."""
-        return cut_lineage(snippets.snippet_heads(self.postings, self.documents,
+        return stored(snippets.snippet_heads(self.postings, self.documents,
                                                   self.term_stats, self.n_docs))
 
     @cached_property
@@ -105,7 +121,7 @@ class DumpCorpus:
 
     @cached_property
     def edges(self) -> DataFrame:
-        return cut_lineage(graph.resolve_links(self.links, self.titles))
+        return stored(graph.resolve_links(self.links, self.titles))
 
     def pagerank(self, **kwargs) -> PageRankRun:
         kwargs.setdefault("min_hot_fanout", self.min_hot_fanout)

@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linksearch.plans.corpus import DumpCorpus
-from linksearch.session import cut_lineage, work_path
+from linksearch.session import stored, work_path
 from linksearch.sources.doc_text import write_doc_text
 from linksearch.sources.dump import classify_lines, count_lines, parse_pages, read_dump
-from linksearch.sources.tables import table_path
+from linksearch.sources.store import add_version, latest_version, read_version
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_dump(spark, table_path(data_dir, "wiki_dump"))
+    return read_dump(spark, data_dir)
 
 
 def parse_dump_pages(spark: SparkSession, data_dir: str, drop_malformed: bool = True) -> DataFrame:
@@ -26,7 +26,7 @@ def parse_dump_pages(spark: SparkSession, data_dir: str, drop_malformed: bool =
 def quarantine_dump_lines(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Write accepted and malformed lines to separate folders; return the malformed ones."""
     out = out or work_path(spark, "dump-lines")
-    c = cut_lineage(classify_lines(_lines(spark, data_dir)).select("line", "accepted"))
+    c = stored(classify_lines(_lines(spark, data_dir)).select("line", "accepted"))
     c.filter("accepted").select("line").write.mode("overwrite").parquet(f"{out}/accepted")
     c.filter(~F.col("accepted")).select("line").write.mode("overwrite").parquet(f"{out}/quarantined")
     return spark.read.parquet(f"{out}/quarantined")
@@ -55,23 +55,25 @@ def export_doc_text(spark: SparkSession, data_dir: str, out: str | None = None)
 def build_document_store(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Store documents, hand-off lines and N; report the malformed count; return the documents.
 
-    Each output is replaced on rerun, and N is written last.
+    Each output is replaced on rerun.  The old N is emptied first and the new one
+    written last, so a stopped run leaves no N beside tables it does not fit.
     """
     out = out or work_path(spark, "document-store")
-    lines = cut_lineage(classify_lines(_lines(spark, data_dir)))
+    stats = "n_docs long, n_malformed long"
+    spark.createDataFrame([], stats).write.mode("overwrite").parquet(f"{out}/stats")
+    lines = stored(classify_lines(_lines(spark, data_dir)))
     counts = lines.agg(
         F.count(F.when(F.col("accepted"), 1)).alias("n_docs"),
         F.count(F.when(~F.col("accepted"), 1)).alias("n_malformed"),
     ).first()
-    docs = parse_pages(lines.filter("accepted").select("line_id", "line"), drop_malformed=True,
-                       with_all_text=False)
+    docs = parse_pages(lines, drop_malformed=True, with_all_text=False)
     docs.write.mode("overwrite").parquet(f"{out}/documents")
-    stored = spark.read.parquet(f"{out}/documents")
-    write_doc_text(stored, f"{out}/doc_text")
+    documents = spark.read.parquet(f"{out}/documents")
+    write_doc_text(documents, f"{out}/doc_text")
     spark.createDataFrame(
-        [(int(counts["n_docs"]), int(counts["n_malformed"]))], "n_docs long, n_malformed long"
+        [(int(counts["n_docs"]), int(counts["n_malformed"]))], stats
     ).coalesce(1).write.mode("overwrite").parquet(f"{out}/stats")
-    return stored.select("doc_id", "title", "text")
+    return documents.select("doc_id", "title", "text")
 
 
 def latest_records(pages: DataFrame) -> DataFrame:
@@ -99,12 +101,21 @@ def merge_latest(store: DataFrame, updates: DataFrame) -> DataFrame:
 
 
 def latest_page_per_title(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
-    """Merge the dump into the title-keyed store and return the merged store."""
+    """Merge the dump into the title-keyed store and return the merged store.
+
+    Titles that the dump lacks stay, and the newer record of a title wins.
+    ``n_records`` counts the records of all merged dumps, so a dump that is
+    merged twice counts twice.  Every run adds a version of the store; earlier
+    ones stay for readers that have them open.
+    """
     store = store or work_path(spark, "latest-store")
     pages = parse_pages(_lines(spark, data_dir), drop_malformed=True, with_all_text=False,
                         with_time=True)
-    latest_records(pages).write.mode("overwrite").parquet(store)
-    return spark.read.parquet(store)
+    latest = latest_records(pages)
+    version = latest_version(spark, store)
+    if version is not None:
+        latest = merge_latest(read_version(spark, store, version), latest)
+    return add_version(latest, store)
 
 
 def duplicate_titles(spark: SparkSession, data_dir: str) -> DataFrame:

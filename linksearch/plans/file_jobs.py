@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from linksearch.operators import files
 from linksearch.operators.search import distinct_queries
 from linksearch.operators.sketches import frequent_queries
-from linksearch.session import work_path
+from linksearch.session import stored, work_path
 from linksearch.sources.tables import read_table
 
 
@@ -25,7 +25,7 @@ def term_file_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def file_word_index(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """``(shard, term, counts)``; also written as two term-sorted text shards."""
     out = out or work_path(spark, "file-index")
-    idx = files.file_index(term_file_counts(spark, data_dir))
+    idx = stored(files.file_index(term_file_counts(spark, data_dir)))
     files.write_file_index(idx, out)
     return idx
 

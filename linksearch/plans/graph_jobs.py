@@ -9,7 +9,9 @@ from linksearch.operators import graph
 from linksearch.operators.pagerank import resume_pagerank
 from linksearch.plans.corpus import DumpCorpus
 from linksearch.operators.ordering import global_position
-from linksearch.session import work_path
+from linksearch.operators.redirects import follow_redirects
+from linksearch.session import stored, work_path
+from linksearch.sources.dump import parse_pages, read_dump
 
 
 def extract_links(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,8 +67,13 @@ def dangling_mass(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_pagerank(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Compute PageRank, store ranks and N (N last) and the run report; return the ranks."""
+    """Compute PageRank, store ranks, the run report and N; return the ranks.
+
+    The old N is emptied first and the new one written last, so a stopped run
+    leaves no N beside ranks it does not fit.
+    """
     out = out or work_path(spark, "pagerank")
+    spark.createDataFrame([], "n_docs long").write.mode("overwrite").parquet(f"{out}/stats")
     c = DumpCorpus(spark, data_dir)
     run = c.pagerank_run
     run.ranks.write.mode("overwrite").parquet(f"{out}/ranks")
@@ -115,6 +122,26 @@ def pagerank_resume(spark: SparkSession, data_dir: str, state: str | None = None
                            ids=c.title_ids).ranks
 
 
+def pagerank_personalized(spark: SparkSession, data_dir: str,
+                          seeds: tuple[str, ...] = ("Sandbox",)) -> DataFrame:
+    """PageRank that restarts at ``seeds``, to rank pages by their closeness to a topic."""
+    c = DumpCorpus(spark, data_dir)
+    chosen = spark.createDataFrame([(s,) for s in seeds], "title string")
+    return c.pagerank(seeds=chosen).ranks
+
+
+def resolve_redirects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every redirect page finally leads; finds broken and circular redirects.
+
+    A title redirects if its newest record does.
+    """
+    pages = stored(parse_pages(read_dump(spark, data_dir), drop_malformed=True, with_all_text=False,
+                               with_time=True, with_redirect=True))
+    newest = pages.groupBy("title").agg(F.max(F.struct("latest_ts", "text", "target")).alias("w"))
+    redirects = newest.select("title", F.col("w.target").alias("target")).where("target IS NOT NULL")
+    return follow_redirects(redirects, pages)
+
+
 def pagerank_converged(spark: SparkSession, data_dir: str, tol: float = 1e-10) -> DataFrame:
     """PageRank run close to its fixed point (stop at L1 <= ``tol``)."""
     c = DumpCorpus(spark, data_dir)

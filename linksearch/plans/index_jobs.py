@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linksearch.operators import index, sketches, validate
-from linksearch.session import cut_lineage, work_path
+from linksearch.operators.search import split_terms
+from linksearch.session import stored, work_path
 from linksearch.sources.doc_text import parse_doc_text as parse_lines
 from linksearch.sources.doc_text import valid_documents
 from linksearch.sources.index_text import accepted_index_rows, parse_index_lines, write_index_text
+from linksearch.sources.store import in_buckets, term_buckets, write_by_term
 from linksearch.sources.tables import read_table
 
 # Terms looked up by ``lookup_postings`` when no list is given: two common words,
@@ -30,7 +32,7 @@ def validate_doc_text(spark: SparkSession, data_dir: str, out: str | None = None
     """``(problem, line, n)``; failing and clean lines are written to separate folders."""
     out = out or work_path(spark, "doc-text-checks")
     lines = read_table(spark, data_dir, "doc_text")
-    problems = cut_lineage(validate.doc_text_problems(lines))
+    problems = stored(validate.doc_text_problems(lines))
     bad = problems.select("line").distinct()
     lines.join(bad, "line", "left_semi").write.mode("overwrite").parquet(f"{out}/quarantined")
     lines.join(bad, "line", "left_anti").write.mode("overwrite").parquet(f"{out}/clean")
@@ -55,7 +57,7 @@ def term_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_inverted_index(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Nested index rows; also written as index text lines (folder replaced on rerun)."""
     out = out or work_path(spark, "index-text")
-    built = cut_lineage(index.inverted_index(index.postings_from_docs(_docs(spark, data_dir))))
+    built = stored(index.inverted_index(index.postings_from_docs(_docs(spark, data_dir))))
     write_index_text(built, out)
     return built
 
@@ -79,24 +81,43 @@ def top_terms_by_df(spark: SparkSession, data_dir: str, k: int = 100) -> DataFra
     return index.top_terms_by_df(stats, k)
 
 
+def _postings_store(spark: SparkSession, data_dir: str, store: str | None) -> DataFrame:
+    """The postings stored at ``store`` by :func:`store_postings`; built anew when it is None."""
+    if store is None:
+        store = work_path(spark, "postings")
+        store_postings(spark, data_dir, store)
+    return spark.read.parquet(f"{store}/postings")
+
+
+def store_postings(spark: SparkSession, data_dir: str, store: str) -> None:
+    """Index the hand-off lines and store the postings for later lookups."""
+    write_by_term(index.postings_from_docs(_docs(spark, data_dir)), f"{store}/postings", "doc_id")
+
+
 def lookup_postings(spark: SparkSession, data_dir: str,
                     terms: tuple[str, ...] | list[str] = DEFAULT_LOOKUP_TERMS,
                     store: str | None = None) -> DataFrame:
-    """Postings and df of the listed terms, read from a stored term-sorted index."""
-    store = store or work_path(spark, "postings")
-    postings = index.postings_from_docs(_docs(spark, data_dir))
-    p = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    postings.repartitionByRange(p, "term").sortWithinPartitions("term", "doc_id") \
-        .write.mode("overwrite").parquet(f"{store}/postings")
-    stored = spark.read.parquet(f"{store}/postings")
-    stats = index.term_stats(stored.filter(F.col("term").isin(sorted(set(terms)))))
-    return index.lookup_postings(stored, stats, list(terms))
+    """Postings and df of the listed terms, from a stored index."""
+    asked = spark.createDataFrame([(t,) for t in terms], "term string")
+    postings = in_buckets(_postings_store(spark, data_dir, store), term_buckets(asked))
+    stats = index.term_stats(postings.filter(F.col("term").isin(sorted(set(terms)))))
+    return index.lookup_postings(postings, stats, list(terms))
+
+
+def lookup_logged_terms(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Postings and df of every term of the query log, from a stored index."""
+    asked = stored(split_terms(read_table(spark, data_dir, "query_log").select("query_id", "query"))
+                   .where("term != ''").select("term").distinct())
+    postings = in_buckets(_postings_store(spark, data_dir, store), term_buckets(asked))
+    found = postings.join(asked, "term", "left_semi")
+    dfs = found.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
+    return found.join(dfs, "term").select("term", "doc_id", "tf", "positions", "df")
 
 
 def parse_index_text(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Typed rows of accepted index lines; the rejected-line count is written as a report."""
     out = out or work_path(spark, "index-parse")
-    parsed = cut_lineage(parse_index_lines(read_table(spark, data_dir, "index_text")))
+    parsed = stored(parse_index_lines(read_table(spark, data_dir, "index_text")))
     parsed.agg(F.count(F.when(~F.col("accepted"), 1)).alias("n_rejected")).coalesce(1) \
         .write.mode("overwrite").parquet(f"{out}/report")
     return parsed.filter("accepted").select("term", "df", "postings")
@@ -106,7 +127,7 @@ def validate_index_text(spark: SparkSession, data_dir: str, out: str | None = No
     """``(problem, line, n)``; failing lines are quarantined in their own folder."""
     out = out or work_path(spark, "index-checks")
     lines = read_table(spark, data_dir, "index_text")
-    problems = cut_lineage(validate.index_text_problems(lines))
+    problems = stored(validate.index_text_problems(lines))
     lines.join(problems.select("line").distinct(), "line", "left_semi") \
         .write.mode("overwrite").parquet(f"{out}/quarantined")
     return problems
@@ -123,7 +144,7 @@ def merge_index_shards(spark: SparkSession, data_dir: str, out: str | None = Non
 def import_index_text(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Load index lines into a term-keyed store (one row per term), quarantining rejects."""
     store = store or work_path(spark, "index-store")
-    parsed = cut_lineage(parse_index_lines(read_table(spark, data_dir, "index_text")))
+    parsed = stored(parse_index_lines(read_table(spark, data_dir, "index_text")))
     parsed.filter(~F.col("accepted")).select("line").write.mode("overwrite").parquet(
         f"{store}/rejected"
     )

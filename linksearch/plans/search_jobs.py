@@ -9,10 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linksearch.operators import search, snippets
+from linksearch.operators import search, snippets, spelling
 from linksearch.plans.corpus import DumpCorpus, query_log
-from linksearch.session import work_path
-from linksearch.sources.store import load_tables, save_tables
+from linksearch.session import stored, work_path
+from linksearch.sources.store import SearchTables, load_tables, save_tables
+from linksearch.sources.tables import read_table
 
 
 def _terms(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +57,7 @@ def top_k_search(spark: SparkSession, data_dir: str, k: int = search.TOP_K) -> D
 def search_single_query(spark: SparkSession, data_dir: str, q: str = "wu est",
                         k: int = search.TOP_K) -> DataFrame:
     """Top k titles for one query string ``q``."""
-    c = DumpCorpus(spark, data_dir)
+    c = DumpCorpus(spark, data_dir, terms=q.split(" "))
     return search.search_one(q, c.title_postings, c.term_stats, c.search_ranks, c.n_docs, k)
 
 
@@ -64,7 +65,7 @@ def query_term_misses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Query term occurrences that no record holds (empty and non-letter terms included)."""
     c = DumpCorpus(spark, data_dir)
     terms = _terms(spark, data_dir)
-    known = c.term_stats.select("term")
+    known = c.vocabulary.select("term")
     return terms.join(known, "term", "left_anti").select("query_id", "term_idx", "term")
 
 
@@ -99,11 +100,11 @@ def zero_hit_queries(spark: SparkSession, data_dir: str) -> DataFrame:
     c = DumpCorpus(spark, data_dir)
     queries = query_log(spark, data_dir)
     terms = search.split_terms(queries, "query_id")
-    hit = terms.join(c.term_stats.select("term"), "term", "left_semi").select("query_id")
+    hit = terms.join(c.vocabulary, "term", "left_semi").select("query_id")
     return queries.join(hit, "query_id", "left_anti").select("query_id", "query")
 
 
-def _snippet_choice(c: DumpCorpus, queries: DataFrame, hits: DataFrame,
+def _snippet_choice(c: DumpCorpus | SearchTables, queries: DataFrame, hits: DataFrame,
                     depth: int = snippets.HEAD_RECORDS) -> DataFrame:
     """Kept ordinals per (query string, title) hit, numbered, with their record text."""
     strings = queries.filter(F.col("query").isNotNull()).select("query").distinct()
@@ -146,13 +147,13 @@ def build_search_tables(spark: SparkSession, data_dir: str, root: str | None = N
     c = DumpCorpus(spark, data_dir)
     root = root or work_path(spark, "search-store")
     save_tables(c.search_tables(), root)
-    stored = load_tables(spark, root)
-    counts = stored.term_stats.agg(
+    t = load_tables(spark, root)
+    counts = t.term_stats.agg(
         F.count(F.lit(1)).alias("n_terms"), F.sum("df").cast("bigint").alias("n_postings")
     )
-    titles = stored.ranks.agg(F.count(F.lit(1)).alias("n_titles"))
+    titles = t.ranks.agg(F.count(F.lit(1)).alias("n_titles"))
     edges = c.edges.agg(F.count(F.lit(1)).alias("n_edges"))
-    n = spark.createDataFrame([(stored.n_docs,)], "n_docs long")
+    n = spark.createDataFrame([(t.n_docs,)], "n_docs long")
     return n.crossJoin(titles).crossJoin(counts).crossJoin(edges).select(
         "n_docs", "n_titles", "n_terms",
         F.coalesce("n_postings", F.lit(0)).cast("bigint").alias("n_postings"), "n_edges",
@@ -171,42 +172,89 @@ def search_stored_tables(spark: SparkSession, data_dir: str, root: str | None =
 def search_stored(spark: SparkSession, root: str, queries: DataFrame,
                   k: int = search.TOP_K) -> DataFrame:
     """Answer ``(query_id, query)`` rows from a stored search root."""
-    t = load_tables(spark, root)
+    t = load_tables(spark, root).for_terms(search.split_terms(queries))
     heads = t.heads if k <= search.TOP_K else None  # the stored ones suffice for TOP_K hits
     return search.search(queries, t.title_postings, t.term_stats, t.ranks, t.n_docs, k, heads)
 
 
+def answer_stored(spark: SparkSession, root: str, queries: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Hits and their snippets for ``(query_id, query)`` rows, from a stored search root.
+
+    Returns ``(query_id, rank, title, score)`` and ``(query_id, title,
+    snippet_no, char_offset, snippet)``.  The store is only read.
+    """
+    t = load_tables(spark, root).for_terms(search.split_terms(queries))
+    hits = stored(search.search(queries, t.title_postings, t.term_stats, t.ranks, t.n_docs,
+                                heads=t.heads), "hits")
+    cut = snippets.cut_snippets(_snippet_choice(t, queries, hits), t.documents)
+    return hits, queries.join(cut, "query").select(
+        "query_id", "title", "snippet_no", "char_offset", "snippet")
+
+
 def answer_queries(spark: SparkSession, data_dir: str, root: str | None = None,
                    out: str | None = None) -> DataFrame:
-    """Answer the query log from a stored search root, with up to three snippets per hit.
+    """Build the store, answer the query log from it with up to three snippets per hit.
 
-    Hits and snippets are written under ``out`` partitioned by nothing but
-    sorted by query; the hits are returned.
+    Hits and snippets are written under ``out``, both sorted by query; the hits
+    are returned.
     """
     root = root or work_path(spark, "search-store")
     out = out or work_path(spark, "answers")
+    save_tables(DumpCorpus(spark, data_dir).search_tables(), root)
+    hits, cut = answer_stored(spark, root, query_log(spark, data_dir))
+    hits.orderBy("query_id", "rank").write.mode("overwrite").parquet(f"{out}/hits")
+    cut.orderBy("query_id", "title", "snippet_no").write.mode("overwrite").parquet(f"{out}/snippets")
+    return spark.read.parquet(f"{out}/hits").select("query_id", "rank", "title", "score")
+
+
+def answer_from_store(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """The query log's hits, each with its list of snippets, from the store at ``root``.
+
+    The store of an earlier run is reopened as it is; one is built from the dump
+    only when no ``root`` is given.
+    """
+    if root is None:
+        root = work_path(spark, "search-store")
+        save_tables(DumpCorpus(spark, data_dir).search_tables(), root)
+    hits, cut = answer_stored(spark, root, query_log(spark, data_dir))
+    per_hit = cut.groupBy("query_id", "title").agg(
+        F.array_sort(F.collect_list(F.struct("snippet_no", "char_offset", "snippet"))).alias("s"))
+    return hits.join(per_hit, ["query_id", "title"], "left").select(
+        "query_id", "rank", "title", "score",
+        F.transform("s", lambda x: F.struct(x["char_offset"].alias("char_offset"), x["snippet"].alias("snippet")))
+        .alias("snippets"))
+
+
+def search_terms_and(spark: SparkSession, data_dir: str, k: int = search.TOP_K) -> DataFrame:
+    """The k best titles per query id among those that hold every term of the query."""
     c = DumpCorpus(spark, data_dir)
-    save_tables(c.search_tables(), root)
-    t = load_tables(spark, root)
-    queries = query_log(spark, data_dir)
-    hits = search.search(queries, t.title_postings, t.term_stats, t.ranks, t.n_docs,
-                         heads=t.heads)
-    hits.write.mode("overwrite").parquet(f"{out}/hits")
-    hits = spark.read.parquet(f"{out}/hits")
-    stored = _StoredCorpus(t)
-    cut = snippets.cut_snippets(_snippet_choice(stored, queries, hits), t.documents)
-    queries.join(cut, "query").select(
-        "query_id", "title", "snippet_no", "char_offset", "snippet"
-    ).write.mode("overwrite").parquet(f"{out}/snippets")
-    return hits.select("query_id", "rank", "title", "score")
+    return search.search_all_terms(query_log(spark, data_dir), c.title_postings, c.term_stats,
+                                   c.search_ranks, c.n_docs, k)
+
 
+def phrase_search(spark: SparkSession, data_dir: str, k: int = search.TOP_K) -> DataFrame:
+    """The k best titles per query string that hold its words side by side, in order."""
+    c = DumpCorpus(spark, data_dir)
+    return search.search_phrases(query_log(spark, data_dir), c.postings, c.record_titles, c.term_stats,
+                                 c.search_ranks, c.n_docs, k)
 
-class _StoredCorpus:
-    """The parts of a stored search root that snippet selection reads."""
 
-    def __init__(self, t):
-        self.postings = t.postings
-        self.snippet_heads = t.snippet_heads
-        self.documents = t.documents
-        self.term_stats = t.term_stats
-        self.n_docs = t.n_docs
+def search_click_quality(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Precision and reciprocal rank of the pages users chose, per query with a choice.
+
+    The means over all these queries are written to ``out``.
+    """
+    out = out or work_path(spark, "click-quality")
+    quality = stored(search.click_quality(
+        top_k_search(spark, data_dir), read_table(spark, data_dir, "query_clicks"), query_log(spark, data_dir)))
+    quality.agg(F.mean("precision_at_10").alias("precision_at_10"),
+                F.mean("reciprocal_rank").alias("reciprocal_rank")).write.mode("overwrite").parquet(out)
+    return quality
+
+
+def suggest_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The closest indexed word for every logged query term that no page holds."""
+    c = DumpCorpus(spark, data_dir)
+    asked = _terms(spark, data_dir).where("term != ''").select("term").distinct()
+    missed = asked.join(c.vocabulary, "term", "left_anti")
+    return spelling.suggest(missed, c.vocabulary)

@@ -37,8 +37,23 @@ def work_path(spark: SparkSession, name: str) -> str:
     return f"{root}/linksearch-work/{name}-{uuid.uuid4().hex}"
 
 
+def stored(df: DataFrame, name: str = "table") -> DataFrame:
+    """Write ``df`` to a new folder in the shared checkpoint folder and read it back.
+
+    This cuts the lineage, survives lost executors, and lets later steps read
+    only the columns they need.
+    """
+    path = work_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` as a reliable checkpoint in the shared folder."""
+    """Materialise ``df`` as a reliable checkpoint, which remembers its partitioning.
+
+    Iterations that join on that partitioning use it; elsewhere :func:`stored`
+    is the better choice, as it keeps columns apart.
+    """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
 

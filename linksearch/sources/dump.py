@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linksearch.functions import xmlpage
-from linksearch.sources.tables import LINE_SCHEMA
-from linksearch.session import spread
+from linksearch.session import spread, stored
+from linksearch.sources.tables import is_folder, read_table
 
 ROWS_PER_FILE_BITS = 40
 
@@ -43,9 +43,15 @@ def _same_form(path: str) -> str:
     return path
 
 
-def read_dump(spark: SparkSession, path: str) -> DataFrame:
-    """Dump lines as ``(line_id, line)``, spread over the cores."""
-    raw = spark.read.schema(LINE_SCHEMA).parquet(path)
+def read_dump(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dump lines of ``data_dir`` as ``(line_id, line)``, spread over the cores.
+
+    A dump of plain text files is stored as a table first, whose rows have
+    positions that later steps can rely on.
+    """
+    raw = read_table(spark, data_dir, "wiki_dump")
+    if is_folder(spark, f"{data_dir.rstrip('/')}/wiki_dump"):
+        raw = stored(raw, "dump-lines")
     return spread(with_line_ids(spark, raw).select("line_id", "line"))
 
 
@@ -67,19 +73,22 @@ def parse_pages(
     drop_malformed: bool = False,
     with_all_text: bool = True,
     with_time: bool = False,
+    with_redirect: bool = False,
 ) -> DataFrame:
-    """Parse dump lines into ``(doc_id, title, text[, all_text][, latest_ts])``.
+    """Parse dump lines into ``(doc_id, title, text[, all_text][, latest_ts][, target])``.
 
     ``doc_id`` is the line's stable ``line_id``.  ``title`` is the text of the
     root's first ``title`` child and ``text`` the character data of all
     ``revision/text`` children joined with no separator ('' when absent);
     entities are decoded and nothing is trimmed.  ``all_text`` is all character
     data of the element, edit comments included.  A malformed line fails the job
-    unless ``drop_malformed`` is set, in which case it is skipped.
+    unless ``drop_malformed`` is set, in which case it is skipped.  Lines that
+    :func:`classify_lines` has checked are not checked again.
     """
+    element = F.col("element")
     if drop_malformed:
-        classified = classify_lines(lines).filter(F.col("accepted"))
-        element = F.col("element")
+        checked = lines if "accepted" in lines.columns else classify_lines(lines)
+        classified = checked.filter(F.col("accepted"))
     else:
         element = xmlpage.element_text(F.col("line"))
         checked = F.when(
@@ -87,7 +96,6 @@ def parse_pages(
         ).otherwise(F.raise_error(F.concat(F.lit("malformed dump line: "),
                                            F.substring("line", 1, 200))))
         classified = lines.withColumn("element", checked)
-        element = F.col("element")
     doc_id = F.col("line_id") if "line_id" in lines.columns else F.lit(None).cast("bigint")
     cols = [
         doc_id.alias("doc_id"),
@@ -98,6 +106,8 @@ def parse_pages(
         cols.append(xmlpage.all_character_data(element).alias("all_text"))
     if with_time:
         cols.append(xmlpage.latest_revision_time(element).alias("latest_ts"))
+    if with_redirect:
+        cols.append(xmlpage.redirect_target(element).alias("target"))
     return classified.select(*cols)
 
 

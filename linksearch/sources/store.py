@@ -1,8 +1,9 @@
 """The search store: documents, postings, title postings, term stats, ranks, heads and N.
 
-Tables are Parquet folders under one root.  Postings are range-partitioned and
-sorted by term, so a lookup of a few terms reads only the row groups whose
-min/max statistics can hold them.  The ``stats`` table (corpus size N) is the
+Tables are Parquet folders under one root.  Tables keyed by term have one folder
+per hash bucket of the term and are sorted by term inside, so a lookup reads
+only the buckets of its terms, and there only the row groups that can hold
+them.  The ``stats`` table (corpus size N) is the
 commit marker: it is first overwritten with an incomplete marker, then every
 table is replaced, and N is written last.  ``load_tables`` refuses a root whose
 ``stats`` is missing or incomplete, so a store left half-written by a stopped
@@ -11,11 +12,15 @@ run is never read.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+#: Fixed for all stores, since readers find a term's folder by it.
+TERM_BUCKETS = 64
+BY_TERM = ("postings", "title_postings", "term_stats", "snippet_heads")
 TABLES = ("documents", "postings", "title_postings", "term_stats", "ranks", "heads",
           "snippet_heads")
 
@@ -35,6 +40,63 @@ class SearchTables:
     snippet_heads: DataFrame  # term, title, doc_id, text_order, tf, positions, rn
     n_docs: int
 
+    def for_terms(self, terms: DataFrame) -> SearchTables:
+        """The same tables, reading only the buckets of the terms in column ``term``."""
+        buckets = term_buckets(terms)
+        return replace(self, **{name: in_buckets(getattr(self, name), buckets) for name in BY_TERM})
+
+
+def _bucket() -> Column:
+    return F.pmod(F.xxhash64("term"), F.lit(TERM_BUCKETS)).cast("int")
+
+
+def write_by_term(df: DataFrame, path: str, *order: str) -> None:
+    """Replace the table at ``path``, in term buckets and sorted by term and ``order``.
+
+    Range partitioning spreads the rows of a frequent term over several files.
+    """
+    p = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keys = ["bucket", "term", *order]
+    df.withColumn("bucket", _bucket()).repartitionByRange(p, *keys).sortWithinPartitions(*keys) \
+        .write.mode("overwrite").partitionBy("bucket").parquet(path)
+
+
+def term_buckets(terms: DataFrame) -> list[int]:
+    """The buckets of the terms in column ``term``, at most ``TERM_BUCKETS`` numbers."""
+    return [row[0] for row in terms.select(_bucket()).distinct().collect()]
+
+
+def in_buckets(table: DataFrame, buckets: list[int]) -> DataFrame:
+    """The rows of a stored table in ``buckets``; other folders are not read."""
+    return table.where(F.col("bucket").isin(buckets)).drop("bucket")
+
+
+def latest_version(spark: SparkSession, root: str) -> int | None:
+    """Number of the newest complete version of the table under ``root``."""
+    try:
+        return spark.read.parquet(f"{root}/*/done").agg(F.max("version")).first()[0]
+    except AnalysisException:  # nothing stored yet
+        return None
+
+
+def read_version(spark: SparkSession, root: str, version: int) -> DataFrame:
+    return spark.read.parquet(f"{root}/{version:08d}/rows")
+
+
+def add_version(df: DataFrame, root: str) -> DataFrame:
+    """Store ``df`` as the next version of the table under ``root`` and read it back.
+
+    The version counts once its ``done`` marker is written, so readers never see
+    half a table, and ``df`` may be derived from the version before it.
+    """
+    spark = df.sparkSession
+    last = latest_version(spark, root)
+    version = 0 if last is None else last + 1
+    df.write.mode("overwrite").parquet(f"{root}/{version:08d}/rows")
+    spark.createDataFrame([(version,)], "version int").coalesce(1).write.mode("overwrite").parquet(
+        f"{root}/{version:08d}/done")
+    return read_version(spark, root, version)
+
 
 def _write_stats(spark: SparkSession, root: str, n_docs: int | None) -> None:
     complete = n_docs is not None
@@ -45,20 +107,14 @@ def _write_stats(spark: SparkSession, root: str, n_docs: int | None) -> None:
 def save_tables(tables: SearchTables, root: str) -> None:
     """Replace every table under ``root``; N is written last as the commit marker."""
     spark = tables.documents.sparkSession
-    p = int(spark.conf.get("spark.sql.shuffle.partitions"))
     _write_stats(spark, root, None)
     tables.documents.write.mode("overwrite").parquet(f"{root}/documents")
-    (tables.postings.repartitionByRange(p, "term").sortWithinPartitions("term", "doc_id")
-     .write.mode("overwrite").parquet(f"{root}/postings"))
-    (tables.title_postings.repartitionByRange(p, "term").sortWithinPartitions("term", "title_id")
-     .write.mode("overwrite").parquet(f"{root}/title_postings"))
-    (tables.term_stats.repartitionByRange(p, "term").sortWithinPartitions("term")
-     .write.mode("overwrite").parquet(f"{root}/term_stats"))
+    write_by_term(tables.postings, f"{root}/postings", "doc_id")
+    write_by_term(tables.title_postings, f"{root}/title_postings", "title_id")
+    write_by_term(tables.term_stats, f"{root}/term_stats")
+    write_by_term(tables.snippet_heads, f"{root}/snippet_heads", "title", "rn")
     tables.ranks.write.mode("overwrite").parquet(f"{root}/ranks")
     tables.heads.write.mode("overwrite").parquet(f"{root}/heads")
-    (tables.snippet_heads.repartitionByRange(p, "term", "title")
-     .sortWithinPartitions("term", "title", "rn").write.mode("overwrite")
-     .parquet(f"{root}/snippet_heads"))
     _write_stats(spark, root, tables.n_docs)
 
 

@@ -1,8 +1,9 @@
-"""Access to a folder of input tables, one Parquet directory or file per table."""
+"""Access to a folder of input tables: ``<table>.parquet``, or a folder ``<table>`` of text files."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
 LINE_SCHEMA = StructType([StructField("line", StringType())])
@@ -36,8 +37,31 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path``, on any file system that Spark reads, is an existing folder."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
+
+
+def read_text_folder(spark: SparkSession, path: str) -> DataFrame:
+    """``(file, line)``: every line of the text files in ``path``, with the name of its file.
+
+    Spark gives file names with percent escapes, in which a plus sign stands for itself.
+    """
+    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+    return spark.read.text(path).select(name.alias("file"), F.col("value").alias("line"))
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read table ``name`` from ``data_dir`` with its declared schema."""
+    """Read table ``name`` from ``data_dir`` with its declared schema.
+
+    Tables of lines may also be folders of plain text files named ``<name>``.
+    """
+    text = f"{data_dir.rstrip('/')}/{name}"
+    if (SCHEMAS.get(name) is LINE_SCHEMA or name == "text_files") and is_folder(spark, text):
+        lines = read_text_folder(spark, text)
+        return lines if name == "text_files" else lines.select("line")
     reader = spark.read
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])

@@ -28,10 +28,22 @@ def parse_line(line):
     p = xml.parsers.expat.ParserCreate()
     stack, title, text, allt, ts = [], [], [], [], []
     seen_title = [False]
+    root_seen, stray, redirects = [], [], []
 
     def start(name, attrs):
+        if len(stack) == 1 and name == "redirect":
+            redirects.append(attrs.get("title", ""))
+        root_seen.append(name)
         stack.append(name)
 
+    def comment(_):
+        if not root_seen:
+            stray.append("comment")
+
+    def instruction(*_):
+        if not stack:
+            stray.append("instruction")
+
     def end(name):
         if len(stack) == 2 and stack[1] == "title":
             seen_title[0] = True
@@ -49,10 +61,13 @@ def parse_line(line):
             ts.append(d)
 
     p.StartElementHandler, p.EndElementHandler, p.CharacterDataHandler = start, end, chars
+    p.CommentHandler, p.ProcessingInstructionHandler = comment, instruction
     try:
         p.Parse(s, True)
     except xml.parsers.expat.ExpatError:
         return None
+    if stray:
+        return None
     stamps = []
     for t in ts:
         try:
@@ -64,6 +79,7 @@ def parse_line(line):
         "text": "".join(text),
         "all_text": "".join(allt),
         "ts": max(stamps) if stamps else None,
+        "redirect": (redirects[0] if redirects else "") or None,
     }
 
 
@@ -93,7 +109,7 @@ def edges(recs):
     return [(s, d) for s, d in links(recs) if d in titles]
 
 
-def pagerank(recs, tol=0.001, rounds=None):
+def pagerank(recs, tol=0.001, rounds=None, seeds=None):
     n = len(recs)
     titles = sorted({r["title"] for r in recs})
     es = edges(recs)
@@ -106,7 +122,8 @@ def pagerank(recs, tol=0.001, rounds=None):
         s = defaultdict(float)
         for a, b in es:
             s[b] += r[a] / out[a]
-        new = {t: 0.15 / n + 0.85 * d / n + 0.85 * s[t] for t in titles}
+        restart = {t: 1 / n if seeds is None else (t in seeds) / len(seeds) for t in titles}
+        new = {t: 0.15 * restart[t] + 0.85 * d / n + 0.85 * s[t] for t in titles}
         l1 = sum(abs(new[t] - r[t]) for t in titles)
         trace.append((it, 0.85 * d / n, l1))
         r = new
@@ -151,6 +168,45 @@ def search(recs, queries, k=10):
     return result
 
 
+def search_all(recs, queries, k=10):
+    """Like :func:`search`, among the titles that hold every non-empty term."""
+    held = defaultdict(set)
+    for r in recs:
+        held[r["title"]].update(tokens(r["text"]))
+    out = {}
+    for qid, hits in search(recs, queries, k=10**9).items():
+        asked = {t for t in (queries[qid] or "").split(" ") if t}
+        both = [h for h in hits if asked and asked <= held[h[1]]]
+        out[qid] = [(i + 1, t, s) for i, (_, t, s) in enumerate(both[:k])]
+    return out
+
+
+def phrases(recs, query, ranks, k=10):
+    """[(rank, title, n_matches, score)] of one query string taken as a phrase."""
+    words = [t for t in query.split(" ") if t]
+    found = Counter()
+    df = 0
+    for r in recs:
+        toks = tokens(r["text"])
+        n = sum(toks[i:i + len(words)] == words for i in range(len(toks))) if words else 0
+        df += n > 0
+        if n:
+            found[r["title"]] += n
+    w = math.log10(len(recs) // df) if df else 0
+    best = sorted((-(ranks[t] * n * w), t, n) for t, n in found.items())[:k]
+    return [(i + 1, t, n, -s) for i, (s, t, n) in enumerate(best)]
+
+
+def edits(a, b):
+    """Levenshtein distance."""
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+    return row[-1]
+
+
 def snippet_walk(recs, query, title, n, df, limit=3):
     """Kept ordinals [(pos, text)] for one hit, following the walk order."""
     pairs = []
