@@ -40,7 +40,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
 from linksearch.operators.ordering import global_position
-from linksearch.session import cut_lineage, fixed_partitioning
+from linksearch.session import cut_lineage, fixed_partitioning, remove_own_folder
 
 DAMPING = 0.85
 TOLERANCE = 0.001
@@ -285,7 +285,7 @@ def _iterate(spark, g, state, n, damping, tol, max_iter, first_iteration, state_
             _save_progress(spark, round_dir, iteration, n, next_dangling, l1)
             written.append(round_dir)
             if len(written) > 2:
-                _remove_own_folder(spark, written.pop(0))
+                remove_own_folder(spark, written.pop(0))
         state = new.drop("prev_rank")
         dangling = next_dangling
         iteration += 1
@@ -303,14 +303,6 @@ def _save_progress(spark, round_dir, iteration, n, dangling, l1) -> None:
     ).coalesce(1).write.mode("overwrite").parquet(f"{round_dir}/done")
 
 
-def _remove_own_folder(spark, path: str) -> None:
-    """Delete a round folder this run wrote earlier (only such folders are passed here)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    fs.delete(hpath, True)
-
-
 def resume_pagerank(
     vertices: DataFrame,
     edges: DataFrame,

@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+#: Work folders named since the innermost open call of :func:`settled`.
+_interim: ContextVar[list[str] | None] = ContextVar("interim", default=None)
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -34,7 +37,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_path(spark: SparkSession, name: str) -> str:
     """A fresh, unused folder under the shared checkpoint folder for one run's outputs."""
     root = checkpoint_root(spark).rstrip("/")
-    return f"{root}/linksearch-work/{name}-{uuid.uuid4().hex}"
+    path = f"{root}/linksearch-work/{name}-{uuid.uuid4().hex}"
+    if (interim := _interim.get()) is not None:
+        interim.append(path)
+    return path
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that this run wrote earlier; pass no other."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
 
 
 def stored(df: DataFrame, name: str = "table") -> DataFrame:
@@ -48,6 +60,24 @@ def stored(df: DataFrame, name: str = "table") -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def settled(spark: SparkSession, build: Callable[[], DataFrame], name: str = "table") -> DataFrame:
+    """Store what ``build`` returns, then remove the work folders that it made on the way.
+
+    A long job so holds its interim tables only until its result is written.
+    """
+    path = work_path(spark, name)
+    interim: list[str] = []
+    outer = _interim.set(interim)
+    try:
+        result = build()
+        result.write.parquet(path)
+    finally:
+        _interim.reset(outer)
+        for folder in interim:
+            remove_own_folder(spark, folder)
+    return spark.read.schema(result.schema).parquet(path)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` as a reliable checkpoint, which remembers its partitioning.
 
