@@ -7,14 +7,16 @@ stage.  All but the last return the columns of documents.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
-from linksearch.llm.common import stored
 from linksearch.llm.exact_dedup import drop_exact_copies
 from linksearch.llm.mixing import mix_documents
 from linksearch.llm.near_dedup import drop_near_copies
 from linksearch.llm.packing import pack
 from linksearch.llm.quality_rules import drop_low_quality
+from linksearch.session import settled
 from linksearch.sources.tables import read_table
 
 
@@ -56,5 +58,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents table."""
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name.replace("_", "-"))
+        docs = settled(spark, partial(stage, spark, docs, sf_dir), name.replace("_", "-"))
     return docs

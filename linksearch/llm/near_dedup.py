@@ -13,6 +13,7 @@ from __future__ import annotations
 import hashlib
 import zlib
 from collections.abc import Iterator
+from itertools import count
 from math import ceil
 
 import numpy as np
@@ -21,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linksearch.llm.common import keep_rows, stored
+from linksearch.session import settled
 from linksearch.sources.tables import read_table
 
 SHINGLE = 5
@@ -95,12 +97,14 @@ def in_order(a: np.ndarray, b: np.ndarray, band: int) -> int:
     return head + tail + len(a) - row.bit_count()
 
 
-def similar(a: np.ndarray, b: np.ndarray, threshold: float) -> bool:
-    """Whether two texts, as word codes, share ``threshold`` of all their shingles in the same order."""
-    a, b = shingles(a), shingles(b)
+def similar(a: np.ndarray, b: np.ndarray, kinds_a: np.ndarray, kinds_b: np.ndarray, threshold: float) -> bool:
+    """Whether two rows of shingles share ``threshold`` of all their shingles in the same order.
+
+    ``kinds_a`` and ``kinds_b`` are their different shingles, sorted.
+    """
     least = ceil(threshold * (len(a) + len(b)) / (1 + threshold) - 1e-9)
-    if min(len(a), len(b)) < least or len(np.intersect1d(a, b)) < least - (
-            len(a) - len(np.unique(a))):
+    repeats = len(a) - len(kinds_a)
+    if min(len(a), len(b)) < least or len(np.intersect1d(kinds_a, kinds_b, assume_unique=True)) < least - repeats:
         return False
     return in_order(a, b, len(a) + len(b) - 2 * least) >= least
 
@@ -128,9 +132,17 @@ def confirm(pairs: DataFrame, codes: DataFrame, threshold: float) -> DataFrame:
     """The pairs (a, b, class_a, class_b) whose texts are similar."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            a, b = ([np.frombuffer(x.as_py(), np.uint16) for x in batch[c]] for c in ("_x", "_y"))
-            yield batch.select(["class_a", "class_b"]).filter(
-                pa.array([similar(x, y, threshold) for x, y in zip(a, b)], pa.bool_()))
+            read: dict[bytes, tuple[np.ndarray, np.ndarray]] = {}  # a text stands in many pairs
+            alike = []
+            for x, y in zip(batch["_x"], batch["_y"]):
+                x, y = x.as_py(), y.as_py()
+                for text in (x, y):
+                    if text not in read:
+                        parts = shingles(np.frombuffer(text, np.uint16))
+                        read[text] = parts, np.unique(parts)
+                (a, kinds_a), (b, kinds_b) = read[x], read[y]
+                alike.append(similar(a, b, kinds_a, kinds_b, threshold))
+            yield batch.select(["class_a", "class_b"]).filter(pa.array(alike, pa.bool_()))
 
     first, second = codes.toDF("a", "_x"), codes.toDF("b", "_y")
     return pairs.join(first, "a").join(second, "b").select("class_a", "class_b", "_x", "_y").mapInArrow(
@@ -164,19 +176,24 @@ def smallest_reachable(edges: DataFrame) -> DataFrame:
             step.join(hung.select("node"), "node", "left_anti")), "roots")
 
 
-def near_duplicates(docs: DataFrame, threshold: float = 0.8, rounds: int = 3) -> DataFrame:
+def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """doc_id, class_id and kept for every row of ``docs`` (doc_id, text).
 
     ``class_id`` is the smallest doc_id of the class, whose document stays.
     Case and white space do not count; texts without words, null ones too, are
     one class.  Equal texts are joined first and compared once.
 
-    Texts that share a key form a group.  All texts of a group are compared with
-    its most central one, which has the most neighbours in all its groups, as an
-    original has among its edited copies.  So the work grows with the group and
-    not with its square.  In each further round, groups that still hold several
-    classes compare all texts with one from outside the central class.
+    Texts that share a key form a group.  First, all texts of a group are compared
+    with its most central one, which has the most neighbours in all its groups, as
+    an original has among its edited copies.  Groups that still hold several
+    classes then compare their texts with about 4, 16, 64 ... of them, drawn by
+    hash, each pair once.  Small groups are soon compared in full, and large ones
+    until a round finds no link, so work does not grow with their square.
     """
+    return settled(docs.sparkSession, lambda: _classes(docs, threshold), "near-duplicates")
+
+
+def _classes(docs: DataFrame, threshold: float) -> DataFrame:
     texts = stored(sketch(docs), "sketches")
     copies = stored(texts.groupBy("digest").agg(F.min("doc_id").alias("first")), "copies")
     distinct = texts.join(copies, texts["doc_id"].eqNullSafe(copies["first"]), "left_semi")
@@ -189,22 +206,29 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, rounds: int = 3) ->
     classes = stored(groups.groupBy("doc_id").agg(F.sum("size").alias("near"))
                      .withColumn("class_id", F.col("doc_id")), "classes")
     codes = stored(texts.join(classes, "doc_id", "left_semi").select("doc_id", "codes"), "codes")
-    for turn in range(1, rounds + 1):
-        held = groups.drop("size").join(classes, "doc_id").withColumn(
-            "_central", F.shiftleft("near", 20) + F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)))
-        pivot = [F.max_by("doc_id", "_central").alias("b"), F.max_by("class_id", "_central").alias("class_b")]
-        mixed = held.groupBy("key").agg(*pivot, F.min("class_id").alias("_lo"), F.max("class_id").alias("_hi")) \
-            .where("_lo < _hi").select("key", "b", "class_b")
-        if turn > 1:
-            draw = F.col("_central") if turn == 2 else F.xxhash64("doc_id", F.lit(turn))
-            central = stored(mixed.select("key", F.col("class_b").alias("_top")), "central")
-            mixed = held.withColumn("_central", draw).join(central, "key").where("class_id != _top") \
-                .groupBy("key").agg(*pivot)
-        pairs = held.join(stored(mixed, "pivots"), "key").where("class_id != class_b").select(
+    for turn in count():
+        held = groups.join(classes, "doc_id")
+        central = F.shiftleft("near", 20) + F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20))
+        mixed = held.groupBy("key").agg(
+            F.max_by("doc_id", central).alias("b"), F.max_by("class_id", central).alias("class_b"),
+            F.min("class_id").alias("_lo"), F.max("class_id").alias("_hi")).where("_lo < _hi").drop("_lo", "_hi")
+        if turn == 0:
+            pivots, fresh = stored(mixed, "pivots"), F.lit(True)
+        else:
+            groups = stored(groups.join(mixed.select("key"), "key", "left_semi"), "mixed-groups")
+            # A text's place from 0 to the size of its group; those in this round's range are drawn.
+            held = groups.join(classes, "doc_id").withColumn("_draw", F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)))
+            place = F.col("_draw") * F.col("size") / F.lit(1 << 30)
+            pivots = stored(held.where((place >= (4 ** (turn - 1) if turn > 1 else 0)) & (place < 4 ** turn)).select(
+                "key", F.col("doc_id").alias("b"), F.col("class_id").alias("class_b"), F.col("_draw").alias("_from")), "pivots")
+            fresh = F.struct("_draw", "doc_id") > F.struct("_from", "b")
+        pairs = held.join(pivots, "key").where(fresh & (F.col("class_id") != F.col("class_b"))).select(
             F.col("doc_id").alias("a"), "b", F.col("class_id").alias("class_a"), "class_b").distinct()
         links = stored(confirm(pairs, codes, threshold), "links")
         if links.isEmpty():
-            break
+            if turn:
+                break
+            continue
         roots = smallest_reachable(links)
         classes = stored(classes.join(roots, classes["class_id"] == roots["node"], "left").select(
             "doc_id", "near", F.coalesce("root", "class_id").alias("class_id")), "classes")
