@@ -29,6 +29,7 @@ SHINGLE = 5
 KEPT = 3  # smallest shingles per hash function
 FUNCTIONS = 12  # texts with similarity 0.8 miss each other about twice in 10,000 pairs
 SEEDS = np.random.default_rng(20).integers(1, 1 << 63, (FUNCTIONS, 1), np.uint64)
+BLOCK = 256  # texts of a group that one task compares
 ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -128,8 +129,8 @@ def sketch(docs: DataFrame) -> DataFrame:
         run, "doc_id bigint, digest binary, keys array<bigint>, codes binary")
 
 
-def confirm(pairs: DataFrame, codes: DataFrame, threshold: float) -> DataFrame:
-    """The pairs (a, b, class_a, class_b) whose texts are similar."""
+def confirm(pairs: DataFrame, threshold: float) -> DataFrame:
+    """class_a and class_b of the ``pairs`` (class_a, class_b, _x, _y) whose word codes ``_x`` and ``_y`` are similar."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             read: dict[bytes, tuple[np.ndarray, np.ndarray]] = {}  # a text stands in many pairs
@@ -144,9 +145,40 @@ def confirm(pairs: DataFrame, codes: DataFrame, threshold: float) -> DataFrame:
                 alike.append(similar(a, b, kinds_a, kinds_b, threshold))
             yield batch.select(["class_a", "class_b"]).filter(pa.array(alike, pa.bool_()))
 
-    first, second = codes.toDF("a", "_x"), codes.toDF("b", "_y")
-    return pairs.join(first, "a").join(second, "b").select("class_a", "class_b", "_x", "_y").mapInArrow(
-        run, "class_a bigint, class_b bigint")
+    return pairs.select("class_a", "class_b", "_x", "_y").mapInArrow(run, "class_a bigint, class_b bigint")
+
+
+def central_pairs(held: DataFrame, codes: DataFrame) -> DataFrame:
+    """Each text of a group with the group's most central one."""
+    central = F.struct("near", F.xxhash64("doc_id"))
+    pivots = stored(held.groupBy("key").agg(F.max_by("doc_id", central).alias("b"),
+                                            F.max_by("class_id", central).alias("class_b")), "pivots")
+    pairs = held.join(pivots, "key").where("class_id != class_b").select(
+        F.col("doc_id").alias("a"), "b", F.col("class_id").alias("class_a"), "class_b").distinct()
+    return pairs.join(codes.toDF("a", "_x"), "a").join(codes.toDF("b", "_y"), "b")
+
+
+def drawn_pairs(held: DataFrame, codes: DataFrame, first: int, last: int) -> DataFrame:
+    """Each text of a group with the texts drawn as numbers ``first`` to ``last`` of the group, by hash.
+
+    A text only meets those drawn before it, so further draws repeat no pair,
+    and two texts meet in the smallest group they share.  Blocks of a large
+    group go to different tasks, each with the drawn texts.
+    """
+    groups_of = held.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("size", "key"))).alias("_in"))
+    draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30))
+    rows = held.join(groups_of, "doc_id").join(codes, "doc_id").select(
+        "key", "size", "_in", draw.alias("_draw"), "doc_id", "class_id", "codes",
+        F.floor(draw * F.col("size") / F.lit(1 << 30)).alias("_number"))
+    texts = rows.select("key", "size", F.floor(F.col("_number") / BLOCK).alias("_block"), "_in", "_draw", "doc_id",
+                        F.col("class_id").alias("class_a"), F.col("codes").alias("_x"))
+    drawn = rows.where(F.col("_number").between(first, last)).select(
+        F.col("key").alias("_key"), F.explode(F.sequence(F.floor(F.col("_number") / BLOCK), F.floor(F.col("size") / BLOCK)))
+        .alias("_to"), F.col("_in").alias("_also"), F.col("_draw").alias("_from"), F.col("doc_id").alias("b"),
+        F.col("class_id").alias("class_b"), F.col("codes").alias("_y"))
+    smallest = F.array_intersect("_in", "_also")[0]["key"] == F.col("key")
+    return texts.join(drawn, (F.col("key") == F.col("_key")) & (F.col("_block") == F.col("_to"))).where(
+        (F.col("class_a") != F.col("class_b")) & (F.struct("_draw", "doc_id") > F.struct("_from", "b")) & smallest)
 
 
 def smallest_reachable(edges: DataFrame) -> DataFrame:
@@ -208,23 +240,13 @@ def _classes(docs: DataFrame, threshold: float) -> DataFrame:
     codes = stored(texts.join(classes, "doc_id", "left_semi").select("doc_id", "codes"), "codes")
     for turn in count():
         held = groups.join(classes, "doc_id")
-        central = F.shiftleft("near", 20) + F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20))
-        mixed = held.groupBy("key").agg(
-            F.max_by("doc_id", central).alias("b"), F.max_by("class_id", central).alias("class_b"),
-            F.min("class_id").alias("_lo"), F.max("class_id").alias("_hi")).where("_lo < _hi").drop("_lo", "_hi")
         if turn == 0:
-            pivots, fresh = stored(mixed, "pivots"), F.lit(True)
+            pairs = central_pairs(held, codes)
         else:
-            groups = stored(groups.join(mixed.select("key"), "key", "left_semi"), "mixed-groups")
-            # A text's place from 0 to the size of its group; those in this round's range are drawn.
-            held = groups.join(classes, "doc_id").withColumn("_draw", F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)))
-            place = F.col("_draw") * F.col("size") / F.lit(1 << 30)
-            pivots = stored(held.where((place >= (4 ** (turn - 1) if turn > 1 else 0)) & (place < 4 ** turn)).select(
-                "key", F.col("doc_id").alias("b"), F.col("class_id").alias("class_b"), F.col("_draw").alias("_from")), "pivots")
-            fresh = F.struct("_draw", "doc_id") > F.struct("_from", "b")
-        pairs = held.join(pivots, "key").where(fresh & (F.col("class_id") != F.col("class_b"))).select(
-            F.col("doc_id").alias("a"), "b", F.col("class_id").alias("class_a"), "class_b").distinct()
-        links = stored(confirm(pairs, codes, threshold), "links")
+            mixed = held.groupBy("key").agg(F.min("class_id").alias("_lo"), F.max("class_id").alias("_hi"))
+            held = stored(held.join(mixed.where("_lo < _hi").select("key"), "key", "left_semi"), "mixed-groups")
+            pairs = drawn_pairs(held, codes, 4 ** (turn - 1) if turn > 1 else 0, 4 ** turn - 1)
+        links = stored(confirm(pairs, threshold).distinct(), "links")
         if links.isEmpty():
             if turn:
                 break
