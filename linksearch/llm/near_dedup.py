@@ -167,7 +167,8 @@ def drawn_pairs(held: DataFrame, codes: DataFrame, first: int, last: int) -> Dat
     """
     groups_of = held.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("size", "key"))).alias("_in"))
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30))
-    rows = held.join(groups_of, "doc_id").join(codes, "doc_id").select(
+    # Groups of no more than ``first`` texts have been compared in full.
+    rows = held.where(F.col("size") > first).join(groups_of, "doc_id").join(codes, "doc_id").select(
         "key", "size", "_in", draw.alias("_draw"), "doc_id", "class_id", "codes",
         F.floor(draw * F.col("size") / F.lit(1 << 30)).alias("_number"))
     texts = rows.select("key", "size", F.floor(F.col("_number") / BLOCK).alias("_block"), "_in", "_draw", "doc_id",
