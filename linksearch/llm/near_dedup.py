@@ -13,7 +13,6 @@ from __future__ import annotations
 import hashlib
 import zlib
 from collections.abc import Iterator
-from itertools import count
 from math import ceil
 
 import numpy as np
@@ -29,7 +28,10 @@ SHINGLE = 5
 KEPT = 3  # smallest shingles per hash function
 FUNCTIONS = 12  # texts with similarity 0.8 miss each other about twice in 10,000 pairs
 SEEDS = np.random.default_rng(20).integers(1, 1 << 63, (FUNCTIONS, 1), np.uint64)
-BLOCK = 256  # texts of a group that one task compares
+#: Longer keys split large groups; texts with similarity 0.8 miss each other there twice in 100,000 pairs.
+LONG_KEPT = 6
+LONG_SEEDS = np.random.default_rng(21).integers(1, 1 << 63, (36, 1), np.uint64)
+BLOCK = 256  # texts of a group that one task compares; groups of more are split first
 ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -50,8 +52,8 @@ def shingles(words: np.ndarray) -> np.ndarray:
     return mix(out)
 
 
-def order_keys(parts: np.ndarray) -> np.ndarray:
-    """One key per hash function from the shingles of a text."""
+def order_keys(parts: np.ndarray, seeds: np.ndarray = SEEDS, most: int = KEPT) -> np.ndarray:
+    """One key per hash function from the ``most`` smallest shingles of a text."""
     order = parts.argsort(kind="stable")
     s = parts[order]
     first = np.concatenate(([True], s[1:] != s[:-1]))
@@ -60,10 +62,10 @@ def order_keys(parts: np.ndarray) -> np.ndarray:
         earlier = np.zeros(len(s), np.uint64)
         earlier[order] = at - np.maximum.accumulate(np.where(first, at, 0))
         parts = mix(parts + earlier * ODD)
-    kept = min(KEPT, len(parts))
-    ranks = mix(parts ^ SEEDS)
+    kept = min(most, len(parts))
+    ranks = mix(parts ^ seeds)
     where = np.sort(np.argpartition(ranks, kept - 1, axis=1)[:, :kept], axis=1)
-    key = SEEDS[:, 0].copy()
+    key = seeds[:, 0].copy()
     for i in range(kept):
         key = mix(key * ODD + parts[where[:, i]])
     return key.view(np.int64)
@@ -158,12 +160,39 @@ def central_pairs(held: DataFrame, codes: DataFrame) -> DataFrame:
     return pairs.join(codes.toDF("a", "_x"), "a").join(codes.toDF("b", "_y"), "b")
 
 
-def drawn_pairs(held: DataFrame, codes: DataFrame, first: int, last: int) -> DataFrame:
+def split_large(groups: DataFrame, codes: DataFrame) -> DataFrame:
+    """``groups`` (key, doc_id, size) with those of more than ``BLOCK`` texts replaced by groups of longer keys.
+
+    Texts that have only a passage in common seldom share a longer key, and
+    similar texts share at least one of so many.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = [order_keys(shingles(np.frombuffer(c.as_py(), np.uint16)), LONG_SEEDS, LONG_KEPT) for c in batch["codes"]]
+            yield pa.record_batch({"doc_id": batch["doc_id"], "keys": pa.array(keys, pa.list_(pa.int64()))})
+
+    crowded = groups.where(F.col("size") > BLOCK).select("doc_id").distinct()
+    longer = stored(codes.join(crowded, "doc_id", "left_semi").select("doc_id", "codes").mapInArrow(
+        run, "doc_id bigint, keys array<bigint>").select("doc_id", F.explode("keys").alias("key")), "long-keys")
+    sizes = longer.groupBy("key").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
+    return stored(groups.where(F.col("size") <= BLOCK).select("key", "doc_id", "size").unionByName(
+        longer.join(sizes, "key")), "split-groups")
+
+
+def mixed_groups(groups: DataFrame, classes: DataFrame) -> DataFrame:
+    """The rows of ``groups`` that hold several classes, with the class of each text."""
+    held = groups.join(classes, "doc_id")
+    mixed = held.groupBy("key").agg(F.min("class_id").alias("_lo"), F.max("class_id").alias("_hi"))
+    return stored(held.join(mixed.where("_lo < _hi").select("key"), "key", "left_semi"), "mixed-groups")
+
+
+def drawn_pairs(held: DataFrame, codes: DataFrame, first: int, last: int, threshold: float) -> DataFrame:
     """Each text of a group with the texts drawn as numbers ``first`` to ``last`` of the group, by hash.
 
     A text only meets those drawn before it, so further draws repeat no pair,
-    and two texts meet in the smallest group they share.  Blocks of a large
-    group go to different tasks, each with the drawn texts.
+    and two texts meet in the smallest group they share.  Texts whose lengths
+    alone rule out ``threshold`` do not meet.  Blocks of a large group go to
+    different tasks, each with the drawn texts.
     """
     groups_of = held.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("size", "key"))).alias("_in"))
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30))
@@ -178,8 +207,10 @@ def drawn_pairs(held: DataFrame, codes: DataFrame, first: int, last: int) -> Dat
         .alias("_to"), F.col("_in").alias("_also"), F.col("_draw").alias("_from"), F.col("doc_id").alias("b"),
         F.col("class_id").alias("class_b"), F.col("codes").alias("_y"))
     smallest = F.array_intersect("_in", "_also")[0]["key"] == F.col("key")
+    long_x, long_y = (F.greatest(F.octet_length(c) / 2 - (SHINGLE - 1), F.lit(1)) for c in ("_x", "_y"))
+    close = F.least(long_x, long_y) >= F.greatest(long_x, long_y) * threshold - 1e-6
     return texts.join(drawn, (F.col("key") == F.col("_key")) & (F.col("_block") == F.col("_to"))).where(
-        (F.col("class_a") != F.col("class_b")) & (F.struct("_draw", "doc_id") > F.struct("_from", "b")) & smallest)
+        (F.col("class_a") != F.col("class_b")) & close & (F.struct("_draw", "doc_id") > F.struct("_from", "b")) & smallest)
 
 
 def smallest_reachable(edges: DataFrame) -> DataFrame:
@@ -218,10 +249,10 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
 
     Texts that share a key form a group.  First, all texts of a group are compared
     with its most central one, which has the most neighbours in all its groups, as
-    an original has among its edited copies.  Groups that still hold several
-    classes then compare their texts with about 4, 16, 64 ... of them, drawn by
-    hash, each pair once.  Small groups are soon compared in full, and large ones
-    until a round finds no link, so work does not grow with their square.
+    an original has among its edited copies.  Large groups that still hold several
+    classes are split by longer keys.  The texts of all mixed groups then meet 16,
+    256, 4096 ... of their group, drawn by hash, each pair once, until every pair
+    of different classes that share a group has been compared.
     """
     return settled(docs.sparkSession, lambda: _classes(docs, threshold), "near-duplicates")
 
@@ -239,22 +270,25 @@ def _classes(docs: DataFrame, threshold: float) -> DataFrame:
     classes = stored(groups.groupBy("doc_id").agg(F.sum("size").alias("near"))
                      .withColumn("class_id", F.col("doc_id")), "classes")
     codes = stored(texts.join(classes, "doc_id", "left_semi").select("doc_id", "codes"), "codes")
-    for turn in count():
-        held = groups.join(classes, "doc_id")
-        if turn == 0:
-            pairs = central_pairs(held, codes)
-        else:
-            mixed = held.groupBy("key").agg(F.min("class_id").alias("_lo"), F.max("class_id").alias("_hi"))
-            held = stored(held.join(mixed.where("_lo < _hi").select("key"), "key", "left_semi"), "mixed-groups")
-            pairs = drawn_pairs(held, codes, 4 ** (turn - 1) if turn > 1 else 0, 4 ** turn - 1)
+
+    def linked(pairs: DataFrame) -> DataFrame:
         links = stored(confirm(pairs, threshold).distinct(), "links")
         if links.isEmpty():
-            if turn:
-                break
-            continue
+            return classes
         roots = smallest_reachable(links)
-        classes = stored(classes.join(roots, classes["class_id"] == roots["node"], "left").select(
+        return stored(classes.join(roots, classes["class_id"] == roots["node"], "left").select(
             "doc_id", "near", F.coalesce("root", "class_id").alias("class_id")), "classes")
+
+    classes = linked(central_pairs(groups.join(classes, "doc_id"), codes))
+    held = mixed_groups(groups, classes)
+    if not held.where(F.col("size") > BLOCK).isEmpty():
+        groups = split_large(held, codes)
+        held = mixed_groups(groups, classes)
+    first, last = 0, 15
+    while not held.where(F.col("size") > first).isEmpty():
+        classes = linked(drawn_pairs(held, codes, first, last, threshold))
+        held = mixed_groups(groups, classes)
+        first, last = last + 1, 16 * last + 15
     named = stored(copies.join(classes, copies["first"] == classes["doc_id"], "left").select(
         "digest", F.coalesce("class_id", "first").alias("class_id")), "class-names")
     return texts.select("doc_id", "digest").join(named, "digest").select(
