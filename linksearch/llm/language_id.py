@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from linksearch.sources.tables import read_table
 
@@ -117,19 +118,25 @@ def fit_model(langs: list[str], counts: np.ndarray) -> LanguageModel:
 
 
 def learn_languages(labelled: DataFrame, sample: int = 2000) -> LanguageModel:
-    """Fit on ``labelled`` (text, lang), on about ``sample`` texts in equal parts per language.
+    """Fit on ``labelled`` (text, lang), on about ``sample`` different texts in equal parts per language.
 
-    Rows without a language or a letter are left out.  Each language gives at
-    least 20 texts if it has them.  Texts are chosen by their hash, so repeated
-    rows are chosen together and a rerun chooses the same.
+    Rows without a language or a letter are left out, and copies count once.
+    Each language gives at least 20 texts if it has them.  Texts are chosen by
+    their hash, so a rerun chooses the same.
     """
-    known = labelled.select("text", "lang").where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    sizes = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
+    known = labelled.select("text", "lang", F.xxhash64("text").alias("_hash")).where(
+        F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    different = known.select("lang", "_hash").distinct()
+    sizes = {r["lang"]: r["count"] for r in different.groupBy("lang").count().collect()}
     each = max(20, sample // max(len(sizes), 1))
-    draw = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / F.lit(float(1 << 30))
+    # A few times as many as needed are drawn first, so that no task ranks all texts of a language.
+    draw = F.pmod("_hash", F.lit(1 << 30)) / F.lit(float(1 << 30))
     share = F.lit(0.0)
     for lang, size in sizes.items():
-        share = F.when(F.col("lang") == lang, F.lit(1.0 if size <= 2 * each else each / size)).otherwise(share)
+        share = F.when(F.col("lang") == lang, F.lit(4 * each / size)).otherwise(share)
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(draw, "_hash"))
+    chosen = different.where(draw < share).withColumn("_place", place).where(F.col("_place") <= each).drop("_place")
+    texts = known.join(F.broadcast(chosen), ["lang", "_hash"]).groupBy("lang", "_hash").agg(F.min("text").alias("text"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -138,7 +145,7 @@ def learn_languages(labelled: DataFrame, sample: int = 2000) -> LanguageModel:
             yield pa.record_batch({"lang": batch["lang"].cast(pa.string()), "counts": pa.array(
                 [r.astype(np.float32).tobytes() for r in rows], pa.binary())})
 
-    rows = known.where(draw < share).mapInArrow(count, "lang string, counts binary").collect() if sizes else []
+    rows = texts.select("lang", "text").mapInArrow(count, "lang string, counts binary").collect() if sizes else []
     rows.sort(key=lambda r: (r["lang"], bytes(r["counts"])))
     counts = np.array([np.frombuffer(r["counts"], np.float32) for r in rows], np.float64)
     return fit_model([r["lang"] for r in rows], counts.reshape(-1, SLOTS))
