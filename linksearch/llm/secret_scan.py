@@ -3,7 +3,8 @@
 The patterns find assignments of long values, access keys and hexadecimal runs.
 Shorter or odder values that stand in a credential context are judged by how
 many guesses they would take: the cheapest way to cut them into common words,
-dates, repeats, keyboard walks and brute-force characters.
+dates, repeats, keyboard walks and brute-force characters.  The documents' own
+words, ranked by how often they occur, tell prose from random letters.
 """
 
 from __future__ import annotations
@@ -40,6 +41,9 @@ COMMON_WORDS = (
 )
 KEY_ROWS = ("1234567890", "qwertyuiop", "asdfghjkl", "zxcvbnm", "qazwsxedcrfvtgbyhnujmikolp", "abcdefghijklmnopqrstuvwxyz")
 WALKS = tuple(row for r in KEY_ROWS for row in (r, r[::-1]))
+#: Ranked words that every task holds; a rarer word costs more than five digits to guess anyway.
+RANKED_WORDS = 100_000
+LONGEST_WORD = 32
 DATE = re.compile(r"(?:19|20)\d\d(?:[-/.]?(?:0[1-9]|1[0-2])(?:[-/.]?(?:0[1-9]|[12]\d|3[01]))?)?"
                   r"|(?:0[1-9]|[12]\d|3[01])[-/.]?(?:0[1-9]|1[0-2])[-/.]?(?:19|20)\d\d")
 #: Letters written as digits or signs.
@@ -54,14 +58,13 @@ def guess_cost(value: str, words: dict[str, int]) -> float:
     """
     lower = value.lower()
     plain = lower.translate(PLAIN)
-    longest = max(map(len, words), default=0)
     letters = log10(26 * (1 + (value != lower)) + 10 * any(c.isdigit() for c in value)
                     + 32 * any(not c.isalnum() for c in value))
     best = [0.0] + [float("inf")] * len(value)
     for i in range(len(value)):
         here = best[i]
         best[i + 1] = min(best[i + 1], here + letters)  # brute force
-        for j in range(i + 3, min(len(value), i + longest) + 1):
+        for j in range(i + 3, min(len(value), i + LONGEST_WORD) + 1):
             for form, more in ((lower[i:j], 0.0), (plain[i:j], 0.5)):
                 if form in words:
                     capital = 0.3 if value[i:j] != lower[i:j] else 0.0
@@ -86,8 +89,7 @@ def guess_cost(value: str, words: dict[str, int]) -> float:
 def find_secrets(text: str, words: dict[str, int], hard: float) -> tuple[list[tuple[int, int, int]], list[tuple[int, int]]]:
     """Pattern spans as (start, kind, end), and spans of credential values that cost ``hard`` or more.
 
-    Kinds are 0 assign, 1 access and 2 hex.  A value that mixes no kinds of
-    characters reads as prose and is left out, and so is one inside a pattern span.
+    Kinds are 0 assign, 1 access and 2 hex.  A value inside a pattern span is left out.
     """
     found = [(m.start(), 1, m.end()) for m in ACCESS.finditer(text)] + [
         (m.start(), 2, m.end()) for m in HEX.finditer(text)]
@@ -99,22 +101,36 @@ def find_secrets(text: str, words: dict[str, int], hard: float) -> tuple[list[tu
             start, end = m.span(m.lastindex)
             value = text[start:end].rstrip(",.;:)]}")
             end = start + len(value)
-            kinds = sum((any(c.isdigit() for c in value), any(c.islower() for c in value),
-                         any(c.isupper() for c in value[1:]), any(not c.isalnum() for c in value)))
-            if kinds > 1 and not any(s <= start and end <= e for s, _, e in found) and guess_cost(value, words) >= hard:
+            if not any(s <= start and end <= e for s, _, e in found) and guess_cost(value, words) >= hard:
                 values.append((start, end))
     return sorted(found), values
 
 
+def frequent_words(docs: DataFrame) -> list[str]:
+    """The words of all texts of ``docs``, lower-cased, the most frequent first.
+
+    Credential values do not count, so that a secret never vouches for itself.
+    """
+    prose = F.lower(F.regexp_replace(F.col("text").cast("string"), F.lit("(?i)" + CONTEXT.pattern), F.lit(" ")))
+    words = docs.select(F.explode(F.regexp_extract_all(prose, F.lit(r"\p{L}{3,}"), F.lit(0))).alias("word"))
+    counts = words.where(F.length("word") <= LONGEST_WORD).groupBy("word").count()
+    return [r["word"] for r in counts.orderBy(F.desc("count"), "word").limit(RANKED_WORDS).collect()]
+
+
 def scan_secrets(docs: DataFrame, common_words: tuple[str, ...] = COMMON_WORDS, hard: float = 8.0) -> DataFrame:
     """Secrets in every whole text of ``docs`` (doc_id, text); null counts as empty.
 
     Returns doc_id and ``found``, an array of (kind, start, end) in code points,
     end exclusive, ordered by start and then assign, access, hex, guess.  Rows
     without a secret have an empty array.  ``hard`` is the decimal log of the
-    guesses from which a credential value counts as a secret.
+    guesses from which a credential value counts as a secret.  A word is as easy
+    to guess as its better rank among ``common_words`` and the words of ``docs``.
     """
-    words = {w: i + 1 for i, w in reversed(list(enumerate(common_words)))}
+    words: dict[str, int] = {}
+    for ranked in (common_words, frequent_words(docs)):
+        for rank, word in enumerate(ranked, 1):
+            words[word] = min(rank, words.get(word, rank))
+    shared = docs.sparkSession.sparkContext.broadcast(words)
     names = ("assign", "access", "hex", "guess")
     span = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
 
@@ -122,7 +138,7 @@ def scan_secrets(docs: DataFrame, common_words: tuple[str, ...] = COMMON_WORDS,
         for batch in batches:
             rows = []
             for text in batch["text"]:
-                found, values = find_secrets(text.as_py() or "", words, hard)
+                found, values = find_secrets(text.as_py() or "", shared.value, hard)
                 rows.append([{"kind": names[k], "start": s, "end": e}
                              for s, k, e in sorted(found + [(s, 3, e) for s, e in values])])
             yield pa.record_batch({"doc_id": batch["doc_id"], "found": pa.array(rows, span)})
