@@ -1,9 +1,11 @@
-"""Quality rules: word statistics and per-language bands of n-gram perplexity.
+"""Quality rules: word statistics and per-language bands for spelling and word order.
 
 A modified Kneser-Ney model of character n-grams is counted by Spark over all
 documents of each language and kept as sorted key arrays.  Documents whose
 perplexity lies far below the usual for their language (repetition, tables of
-one symbol) or far above (garbled text) are rejected.
+one symbol) or far above (garbled text) are rejected.  Correctly spelled words
+in no sensible order are found by a model of word trigrams, which grows with
+the documents and stays distributed.
 """
 
 from __future__ import annotations
@@ -15,7 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linksearch.llm.common import keep_rows, stored
+from linksearch.llm.common import keep_rows
+from linksearch.llm.word_order import add_disorder
 from linksearch.sources.tables import read_table
 
 ORDER = 4
@@ -192,7 +195,7 @@ def word_statistics(text: str) -> tuple[int, int, int, int, int]:
 
 
 def score_quality(docs: DataFrame, models: dict[str, KneserNey]) -> DataFrame:
-    """Word statistics and mean log perplexity per character for each row of ``docs`` (doc_id, lang, text).
+    """``docs`` (doc_id, lang, text) with word statistics and mean log perplexity per character.
 
     A null text has no words.  Perplexity is null where the text is too short
     for an n-gram or its language has no model.
@@ -206,14 +209,14 @@ def score_quality(docs: DataFrame, models: dict[str, KneserNey]) -> DataFrame:
                 text = text.as_py() or ""
                 rows.append((*word_statistics(text), log_perplexity(text, lang, shared.value)))
             columns = list(zip(*rows)) or [()] * 6
-            yield pa.record_batch({"doc_id": batch["doc_id"], "lang": batch["lang"], **{
+            yield pa.record_batch({"doc_id": batch["doc_id"], "lang": batch["lang"], "text": batch["text"], **{
                 name: pa.array(c, pa.int64()) for name, c in zip(
                     ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"), columns)},
                 "log_perplexity": pa.array(columns[5], pa.float64())})
 
     return docs.select(F.col("doc_id").cast("bigint"), F.coalesce(F.col("lang"), F.lit("")).alias("lang"),
                        F.col("text").cast("string")).mapInArrow(score, (
-        "doc_id bigint, lang string, n_words bigint, word_chars bigint, n_symbols bigint, "
+        "doc_id bigint, lang string, text string, n_words bigint, word_chars bigint, n_symbols bigint, "
         "n_dup_lines bigint, n_repeat_words bigint, log_perplexity double"))
 
 
@@ -222,25 +225,28 @@ def judge_quality(docs: DataFrame, spread: float = 6.0) -> DataFrame:
 
     A language's band reaches ``spread`` quartile distances below and above the
     quartiles of its documents' log perplexity, but no less than 0.2 below and
-    0.1 above, and further for short texts, whose mean varies more.
+    0.1 above, and further for short texts, whose mean varies more.  Word order is
+    judged likewise, but only upwards, from 0.2 above the upper quartile.
     ``base_failed`` marks fewer than 20 words or over 30% of the words in repeated
     windows.  Rows without a language are judged together.  Rows that share a
     doc_id are judged each on its own.
     """
-    scored = stored(score_quality(docs, fit_models(count_ngrams(docs))), "quality")
-    quartiles = F.percentile_approx("log_perplexity", [0.25, 0.5, 0.75], 10000)
-    bands = scored.where("n_words >= 20").groupBy("lang").agg(quartiles.alias("_q"))
-    reach = [F.greatest((F.col("_q")[i] - F.col("_q")[i - 1]) * spread, F.lit(least)) for i, least in ((1, 0.2), (2, 0.1))]
-    bands = bands.select(F.col("lang").alias("_lang"), "_q", *[r.alias(n) for r, n in zip(reach, ("_down", "_up"))])
+    scored = add_disorder(score_quality(docs, fit_models(count_ngrams(docs))))
+    bands = scored.where("n_words >= 20").groupBy("lang").agg(*[
+        F.percentile_approx(c, [0.25, 0.5, 0.75], 10000).alias(q) for c, q in (("log_perplexity", "_q"), ("disorder", "_d"))])
+    reach = [F.greatest((F.col(q)[i] - F.col(q)[i - 1]) * spread, F.lit(least)).alias(name) for name, q, i, least in (
+        ("_down", "_q", 1, 0.2), ("_up", "_q", 2, 0.1), ("_loose", "_d", 2, 0.2))]
+    bands = bands.select(F.col("lang").alias("_lang"), "_q", "_d", *reach)
     wider = F.sqrt(1 + 100 / F.greatest("n_words", F.lit(1)))
     low, high = F.col("_q")[0] - F.col("_down") * wider, F.col("_q")[2] + F.col("_up") * wider
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
-    usual = F.coalesce(F.col("log_perplexity").between(low, high), F.lit(True))
+    most = F.col("_d")[2] + F.col("_loose") * wider
+    usual = F.coalesce(F.col("log_perplexity").between(low, high), F.lit(True)) & F.coalesce(F.col("disorder") <= most, F.lit(True))
     # One band per language: small enough for every executor.
     return scored.join(F.broadcast(bands), F.col("lang") == F.col("_lang"), "left").select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         failed.alias("base_failed"), (~failed & usual).alias("kept"), "log_perplexity",
-        low.alias("low"), high.alias("high"))
+        low.alias("low"), high.alias("high"), "disorder", most.alias("most_disorder"))
 
 
 def drop_low_quality(docs: DataFrame) -> DataFrame:
