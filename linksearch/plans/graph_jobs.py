@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linksearch.operators import graph
+from linksearch.operators import graph, related
 from linksearch.operators.pagerank import resume_pagerank
 from linksearch.plans.corpus import DumpCorpus
 from linksearch.operators.ordering import global_position
@@ -130,6 +130,14 @@ def pagerank_personalized(spark: SparkSession, data_dir: str,
     return c.pagerank(seeds=chosen).ranks
 
 
+def related_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every page, the ten pages that are most often linked by the same records ("see also")."""
+    c = DumpCorpus(spark, data_dir)
+    best = related.related_titles(stored(related.citations(c.pages, c.title_ids), "cited"))
+    return best.join(c.title_ids, "title_id").join(c.title_ids.toDF("related_id", "related"), "related_id").select(
+        "title", "rank", "related", "n_common", "similarity")
+
+
 def resolve_redirects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where every redirect page finally leads; finds broken and circular redirects.
 
