@@ -25,8 +25,6 @@ from linksearch.operators.ordering import global_position
 from linksearch.session import stored
 
 TOP_K = 10
-# Rows below which a derived side is broadcast after its size has been counted.
-BROADCAST_ROWS = 2_000_000
 
 
 def distinct_queries(query_log: DataFrame) -> DataFrame:
@@ -54,24 +52,12 @@ def idf(n_docs: int, df: Column) -> Column:
     return F.log10(F.floor(F.lit(float(n_docs)) / df))
 
 
-def join_checked(big: DataFrame, small: DataFrame, on, how: str = "inner",
-                 max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Join, broadcasting ``small`` only when its counted size is within ``max_rows``.
-
-    Beyond the bound the join is left to a shuffle join (with adaptive skew
-    handling), so the broadcast never grows with the data.
-    """
-    if small.count() <= max_rows:
-        return big.join(F.broadcast(small), on, how)
-    return big.join(small, on, how)
-
-
 def match_terms(terms: DataFrame, postings: DataFrame, stats: DataFrame,
                 key: str = "query_id") -> DataFrame:
     """Postings of every query term occurrence: ``(key, term_idx, term, doc_id, tf, df, positions)``."""
     wanted = terms.filter(indexable(F.col("term")))
     wanted_terms = wanted.select("term").distinct()
-    hit_postings = join_checked(postings, wanted_terms, "term", "left_semi")
+    hit_postings = postings.join(wanted_terms, "term", "left_semi")
     with_df = hit_postings.join(stats.select("term", "df"), "term")
     return wanted.join(with_df, "term").select(
         key, "term_idx", "term", "doc_id", "tf", "df", "positions"
@@ -117,7 +103,7 @@ def score_candidates(terms: DataFrame, tpostings: DataFrame, stats: DataFrame,
     weighted = per_term.join(stats.select("term", "df"), "term").select(
         key, "term", (F.col("m") * idf(n_docs, F.col("df"))).alias("w")
     )
-    tp = join_checked(tpostings, weighted.select("term").distinct(), "term", "left_semi")
+    tp = tpostings.join(weighted.select("term").distinct(), "term", "left_semi")
     cand = weighted.join(tp, "term").select(key, "title_id", (F.col("w") * F.col("tf")).alias("x"))
     summed = cand.groupBy(key, "title_id").agg(F.sum("x").alias("tfidf"))
     return summed.join(ranks.select("title_id", "pagerank"), "title_id").select(
@@ -131,8 +117,7 @@ def candidate_counts(terms: DataFrame, tpostings: DataFrame, key: str = "query_i
     Needs neither weights nor ranks; terms are de-duplicated per key first.
     """
     wanted = terms.filter(indexable(F.col("term"))).select(key, "term").distinct()
-    tp = join_checked(tpostings.select("term", "title_id"), wanted.select("term").distinct(),
-                      "term", "left_semi")
+    tp = tpostings.select("term", "title_id").join(wanted.select("term").distinct(), "term", "left_semi")
     pairs = wanted.join(tp, "term").select(key, "title_id").distinct()
     return pairs.groupBy(key).agg(F.count(F.lit(1)).alias("n_candidates"))
 
@@ -169,27 +154,63 @@ def common_term_heads(tpostings: DataFrame, stats: DataFrame, n_docs: int,
     ``row_number`` limit is applied partially before the shuffle.
     """
     common = stats.filter(zero_weight(n_docs, F.col("df"))).select("term")
-    tp = join_checked(tpostings.select("term", "title_id"), common, "term", "left_semi")
+    tp = tpostings.select("term", "title_id").join(common, "term", "left_semi")
     w = Window.partitionBy("term").orderBy("title_id")
     return tp.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= 2 * k - 1).drop("_r")
 
 
-def best_titles(terms: DataFrame, tpostings: DataFrame, stats: DataFrame, ranks: DataFrame,
+def impacts(tpostings: DataFrame, ranks: DataFrame) -> DataFrame:
+    """``(term, title_id, tf, impact)``: what a posting adds to a score, but for the term's weight."""
+    return tpostings.join(ranks.select("title_id", "pagerank"), "title_id").select(
+        "term", "title_id", "tf", (F.col("tf") * F.col("pagerank")).alias("impact"))
+
+
+def _level(impact: Column) -> Column:
+    """Impacts by powers of two, so that strong postings are found by equality."""
+    return F.floor(F.log2(impact)).cast("int")
+
+
+def contenders(weights: DataFrame, postings: DataFrame, key: str, k: int) -> DataFrame:
+    """``(key, title_id)``: every title that can be among the k best of a key, ties included.
+
+    ``weights`` is ``(key, term, w)`` and ``postings`` are :func:`impacts`.  The
+    strongest k postings of each term give every key k titles and so a score to
+    reach.  A title of that score owes at least an equal share of it to one of
+    the key's terms, so of a frequent term only the postings that give such a
+    share are looked at.
+    """
+    strongest = Window.partitionBy("term").orderBy(F.desc("impact"), "title_id")
+    tops = stored(postings.select("term", "title_id", "impact").withColumn("_r", F.row_number().over(strongest))
+                  .where(F.col("_r") <= k).drop("_r"), "strongest-postings")
+    first = weights.join(tops, "term").groupBy(key, "title_id").agg(F.sum(F.col("w") * F.col("impact")).alias("score"))
+    bar = top_k(first, key, k, "title_id").where(F.col("rank") == k).select(key, F.col("score").alias("bar"))
+    n_terms = weights.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+    share = F.coalesce(F.col("bar") * (1 - 1e-9) / F.col("n") / F.col("w"), F.lit(0.0))
+    asked = weights.join(n_terms.join(bar, key, "left"), key).select(key, "term", share.alias("least"))
+    levelled = postings.select("term", "title_id", "impact", _level(F.col("impact")).alias("level"))
+    levels = levelled.select("term", "level").distinct()
+    open_levels = asked.join(levels, "term").where((F.col("least") == 0) | (F.col("level") >= _level(F.col("least"))))
+    return open_levels.join(levelled, ["term", "level"]).where(F.col("impact") >= F.col("least")).select(key, "title_id").distinct()
+
+
+def best_titles(terms: DataFrame, postings: DataFrame, stats: DataFrame, ranks: DataFrame,
                 heads: DataFrame, n_docs: int, key: str = "query", k: int = TOP_K) -> DataFrame:
-    """``(key, rank, title_id, score)``: the top k of each key without expanding common terms.
+    """``(key, rank, title_id, score)``: the top k of each key without expanding frequent terms.
 
-    Positive-weight terms are scored over their full posting lists; zero-weight
-    terms only contribute filler titles from ``heads`` (see
-    :func:`common_term_heads`).  The result equals ranking every candidate.
+    Only the :func:`contenders` are scored in full, over ``postings`` with
+    their :func:`impacts`; zero-weight terms only contribute filler titles from
+    ``heads`` (see :func:`common_term_heads`).  The result equals ranking every
+    candidate.
     """
     wanted = terms.filter(indexable(F.col("term")))
     per_term = wanted.groupBy(key, "term").agg(F.count(F.lit(1)).alias("m"))
     with_df = per_term.join(stats.select("term", "df"), "term")
-    positive = with_df.filter(~zero_weight(n_docs, F.col("df"))).select(
-        key, "term", (F.col("m") * idf(n_docs, F.col("df"))).alias("w")
-    )
-    tp = join_checked(tpostings, positive.select("term").distinct(), "term", "left_semi")
-    cand = positive.join(tp, "term").select(key, "title_id", (F.col("w") * F.col("tf")).alias("x"))
+    positive = stored(with_df.filter(~zero_weight(n_docs, F.col("df"))).select(
+        key, "term", (F.col("m") * idf(n_docs, F.col("df"))).alias("w")), "query-terms")
+    asked = postings.join(positive.select("term").distinct(), "term", "left_semi")
+    cand = contenders(positive, asked, key, k).join(positive, key).join(
+        asked.select("term", "title_id", "tf"), ["term", "title_id"]).select(
+        key, "title_id", (F.col("w") * F.col("tf")).alias("x"))
     summed = cand.groupBy(key, "title_id").agg(F.sum("x").alias("tfidf"))
     scored = summed.join(ranks.select("title_id", "pagerank"), "title_id").select(
         key, "title_id", (F.col("tfidf") * F.col("pagerank")).alias("score")
@@ -212,19 +233,19 @@ def number_strings(queries: DataFrame) -> DataFrame:
     return stored(strings.withColumn("qkey", F.monotonically_increasing_id()))
 
 
-def search(queries: DataFrame, tpostings: DataFrame, stats: DataFrame, ranks: DataFrame,
+def search(queries: DataFrame, postings: DataFrame, stats: DataFrame, ranks: DataFrame,
            n_docs: int, k: int = TOP_K, heads: DataFrame | None = None) -> DataFrame:
     """``(query_id, rank, title, score)``: the k best titles of every query id.
 
-    ``tpostings`` and ``ranks`` are keyed by ``title_id`` and ``ranks`` also
-    carries the ``title``.  ``heads`` is :func:`common_term_heads` of the same
-    tables; it is derived when not given.
+    ``postings`` are :func:`impacts`; ``ranks`` is ``(title_id, title, pagerank)``.
+    ``heads`` is :func:`common_term_heads` of the same tables; it is derived
+    when not given.
     """
     if heads is None:
-        heads = common_term_heads(tpostings, stats, n_docs, k)
+        heads = common_term_heads(postings, stats, n_docs, k)
     strings = number_strings(queries)
     terms = split_terms(strings, "qkey")
-    best = best_titles(terms, tpostings, stats, ranks, heads, n_docs, "qkey", k)
+    best = best_titles(terms, postings, stats, ranks, heads, n_docs, "qkey", k)
     return named_hits(queries, strings, best, ranks)
 
 

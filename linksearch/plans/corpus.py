@@ -93,6 +93,11 @@ class DumpCorpus:
         """``(term, title_id, tf)``."""
         return stored(search.title_postings(self.postings, self.pages, self.title_ids))
 
+    @cached_property
+    def impacts(self) -> DataFrame:
+        """``(term, title_id, tf, impact)``: the title postings as search reads them."""
+        return stored(search.impacts(self.title_postings, self.search_ranks))
+
     @cached_property
     def search_ranks(self) -> DataFrame:
         """``(title_id, title, pagerank)``: the ranks keyed for search."""
@@ -140,7 +145,7 @@ class DumpCorpus:
         return SearchTables(
             documents=self.documents,
             postings=self.postings,
-            title_postings=self.title_postings,
+            title_postings=self.impacts,
             term_stats=self.term_stats.select("term", "df", "cf"),
             ranks=self.search_ranks,
             heads=self.heads,

@@ -38,19 +38,23 @@ def tfidf_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every candidate title of every query id with its summed weights and score."""
+    """Every candidate title of every query id with its summed weights and score.
+
+    Each distinct query string is scored once.
+    """
     c = DumpCorpus(spark, data_dir)
-    scored = search.score_candidates(
-        _terms(spark, data_dir), c.title_postings, c.term_stats, c.search_ranks, c.n_docs,
-        "query_id",
-    )
-    return scored.join(c.title_ids, "title_id").select("query_id", "title", "tfidf", "score")
+    queries = query_log(spark, data_dir)
+    strings = search.number_strings(queries)
+    scored = search.score_candidates(search.split_terms(strings, "qkey"), c.title_postings, c.term_stats,
+                                     c.search_ranks, c.n_docs, "qkey")
+    named = scored.join(c.title_ids, "title_id")
+    return queries.join(strings, "query").join(named, "qkey").select("query_id", "title", "tfidf", "score")
 
 
 def top_k_search(spark: SparkSession, data_dir: str, k: int = search.TOP_K) -> DataFrame:
     """The flagship: the k best titles per query id, ranked from 1."""
     c = DumpCorpus(spark, data_dir)
-    return search.search(query_log(spark, data_dir), c.title_postings, c.term_stats,
+    return search.search(query_log(spark, data_dir), c.impacts, c.term_stats,
                          c.search_ranks, c.n_docs, k, c.heads if k <= search.TOP_K else None)
 
 
@@ -58,7 +62,7 @@ def search_single_query(spark: SparkSession, data_dir: str, q: str = "wu est",
                         k: int = search.TOP_K) -> DataFrame:
     """Top k titles for one query string ``q``."""
     c = DumpCorpus(spark, data_dir, terms=q.split(" "))
-    return search.search_one(q, c.title_postings, c.term_stats, c.search_ranks, c.n_docs, k)
+    return search.search_one(q, c.impacts, c.term_stats, c.search_ranks, c.n_docs, k)
 
 
 def query_term_misses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,19 +74,21 @@ def query_term_misses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def query_match_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per query id: terms, terms that match, and candidate titles before the top-k cut."""
+    """Per query id: terms, terms that match, and candidate titles before the top-k cut.
+
+    Each distinct query string is counted once.
+    """
     c = DumpCorpus(spark, data_dir)
     queries = query_log(spark, data_dir)
-    terms = search.split_terms(queries, "query_id")
+    strings = search.number_strings(queries)
+    terms = search.split_terms(strings, "qkey")
     known = c.term_stats.select("term", F.lit(True).alias("known"))
-    flagged = terms.join(known, "term", "left")
-    per_query = flagged.groupBy("query_id").agg(
+    per_string = terms.join(known, "term", "left").groupBy("qkey").agg(
         F.count(F.lit(1)).cast("int").alias("n_terms"),
-        F.count(F.when(F.col("known"), 1)).cast("int").alias("n_matched"),
-    )
-    n_cand = search.candidate_counts(terms, c.title_postings, "query_id")
-    base = queries.select("query_id").join(per_query, "query_id", "left")
-    return base.join(n_cand, "query_id", "left").select(
+        F.count("known").cast("int").alias("n_matched"),
+    ).join(search.candidate_counts(terms, c.title_postings, "qkey"), "qkey", "left")
+    counted = queries.join(strings.join(per_string, "qkey"), "query", "left")
+    return counted.select(
         "query_id",
         F.coalesce("n_terms", F.lit(0)).cast("int").alias("n_terms"),
         F.coalesce("n_matched", F.lit(0)).cast("int").alias("n_matched"),
@@ -123,7 +129,7 @@ def snippet_positions(spark: SparkSession, data_dir: str,
     """
     c = DumpCorpus(spark, data_dir)
     queries = query_log(spark, data_dir)
-    hits = search.search(queries, c.title_postings, c.term_stats, c.search_ranks, c.n_docs,
+    hits = search.search(queries, c.impacts, c.term_stats, c.search_ranks, c.n_docs,
                          heads=c.heads)
     chosen = _snippet_choice(c, queries, hits, depth)
     return queries.join(chosen, "query").select("query_id", "title", "snippet_no", "pos")
@@ -134,7 +140,7 @@ def cut_snippets(spark: SparkSession, data_dir: str,
     """Snippet text per kept ordinal: 50 characters from one token before it."""
     c = DumpCorpus(spark, data_dir)
     queries = query_log(spark, data_dir)
-    hits = search.search(queries, c.title_postings, c.term_stats, c.search_ranks, c.n_docs,
+    hits = search.search(queries, c.impacts, c.term_stats, c.search_ranks, c.n_docs,
                          heads=c.heads)
     cut = snippets.cut_snippets(_snippet_choice(c, queries, hits, depth), c.documents)
     return queries.join(cut, "query").select(

@@ -33,7 +33,7 @@ class IncompleteStore(RuntimeError):
 class SearchTables:
     documents: DataFrame  # doc_id, title, text, text_order
     postings: DataFrame  # term, doc_id, tf, positions
-    title_postings: DataFrame  # term, title_id, tf
+    title_postings: DataFrame  # term, title_id, tf, impact
     term_stats: DataFrame  # term, df, cf
     ranks: DataFrame  # title_id, title, pagerank
     heads: DataFrame  # term, title_id: first titles of zero-weight terms

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import shutil
 from collections import Counter
 
@@ -11,6 +12,7 @@ import pytest
 
 import brute
 from conftest import data_root, ordered, rows
+from linksearch.operators import search
 from linksearch.operators.redirects import follow_redirects
 from linksearch.operators.spelling import suggest
 from linksearch.plans import dump_jobs, file_jobs, graph_jobs, index_jobs, search_jobs
@@ -199,3 +201,25 @@ def test_only_one_element_and_trailing_comments_are_accepted(spark, tables):
     bad = ["<!-- x --><a/>", "<a/><?p x?>", "<a/><b/>", "<a/></_line><_line><b/>", "", "text", None]
     folder = tables(wiki_dump=good + bad)
     assert rows(dump_jobs.corpus_size(spark, folder)) == [(len(good), len(bad))]
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_best_titles_score_few_candidates(spark, seed):
+    """Made-up postings of frequent terms: the hits of a full ranking, from a fraction of its candidates."""
+    draw = random.Random(seed)
+    n, terms = 2000, "abcdefgh"
+    ranks = {t: draw.paretovariate(1.2) / n for t in range(n)}
+    held = {(term, t): draw.choice([1, 1, 1, 2, 9]) for i, term in enumerate(terms) for t in draw.sample(range(n), n // (2 + i))}
+    asked = {(q, term): draw.choice([0.5, 1.0, 3.0]) for q in range(40) for term in draw.sample(terms, draw.randint(1, 4))}
+    postings = search.impacts(spark.createDataFrame([(*key, tf) for key, tf in held.items()], "term string, title_id long, tf long"),
+                              spark.createDataFrame(list(ranks.items()), "title_id long, pagerank double"))
+    weights = spark.createDataFrame([(*key, w) for key, w in asked.items()], "q long, term string, w double")
+    got = {tuple(r) for r in search.contenders(weights, postings, "q", 5).collect()}
+    full = Counter()
+    for (q, term), w in asked.items():
+        for t in range(n):
+            full[q, t] += w * held.get((term, t), 0) * ranks[t]
+    for q in range(40):
+        best = sorted((-full[q, t], t) for t in range(n))[:5]
+        assert {(q, t) for _, t in best} <= got
+    assert len(got) < sum(s > 0 for s in full.values()) / 10
