@@ -9,7 +9,8 @@ from linksearch.operators import files
 from linksearch.operators.search import distinct_queries
 from linksearch.operators.sketches import frequent_queries
 from linksearch.session import stored, work_path
-from linksearch.sources.tables import read_table
+from linksearch.sources.tables import is_folder, read_table
+from linksearch.sources.text_folder import read_text_folder, write_text_folder
 
 
 def tokenize_file_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,6 +23,24 @@ def term_file_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return files.term_file_counts(tokenize_file_lines(spark, data_dir))
 
 
+def index_text_folder(spark: SparkSession, data_dir: str, folder: str | None = None,
+                      left_out: str | None = None) -> DataFrame:
+    """``(term, file, n)`` straight from a folder of text files, named by the files themselves.
+
+    The folder is ``text_files`` in ``data_dir``.  Where that is a table, it is
+    first written to ``folder`` as plain files, and names that no file can have
+    are reported in ``left_out``.
+    """
+    given = f"{data_dir.rstrip('/')}/text_files"
+    if is_folder(spark, given):
+        folder = given
+    else:
+        folder = folder or work_path(spark, "text-folder")
+        report = write_text_folder(read_table(spark, data_dir, "text_files"), folder)
+        report.write.mode("overwrite").parquet(left_out or work_path(spark, "left-out-files"))
+    return files.term_file_counts(files.tokenize_lines(read_text_folder(spark, folder)))
+
+
 def file_word_index(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """``(shard, term, counts)``; also written as two term-sorted text shards."""
     out = out or work_path(spark, "file-index")

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
+from linksearch.sources.text_folder import read_text_folder
+
 LINE_SCHEMA = StructType([StructField("line", StringType())])
 TEXT_FILES_SCHEMA = StructType(
     [
@@ -44,15 +45,6 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
 
 
-def read_text_folder(spark: SparkSession, path: str) -> DataFrame:
-    """``(file, line)``: every line of the text files in ``path``, with the name of its file.
-
-    Spark gives file names with percent escapes, in which a plus sign stands for itself.
-    """
-    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
-    return spark.read.text(path).select(name.alias("file"), F.col("value").alias("line"))
-
-
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read table ``name`` from ``data_dir`` with its declared schema.
 
