@@ -64,6 +64,24 @@ def after_first_tab(line: Column | str) -> Column:
     return F.when(pos > 0, F.substring(c, pos + 1, F.length(c))).otherwise(F.lit(""))
 
 
+def escape_breaks(s: Column | str) -> Column:
+    """The text with tabs, line breaks and backslashes as ``\\t``, ``\\n``, ``\\r`` and two backslashes."""
+    c = F.replace(_col(s), F.lit("\\"), F.lit("\\\\"))
+    for char, name in (("\t", "\\t"), ("\n", "\\n"), ("\r", "\\r")):
+        c = F.replace(c, F.lit(char), F.lit(name))
+    return c
+
+
+def unescape_breaks(s: Column | str) -> Column:
+    """The text that :func:`escape_breaks` was given."""
+    def plain(part: Column) -> Column:
+        for char, name in (("\t", "\\t"), ("\n", "\\n"), ("\r", "\\r")):
+            part = F.replace(part, F.lit(name), F.lit(char))
+        return part
+
+    return F.array_join(F.transform(F.split(_col(s), r"\\\\", -1), plain), "\\")
+
+
 def capitalize_first(s: Column | str) -> Column:
     """Upper-case the first character when its upper case is one character."""
     c = _col(s)

@@ -9,10 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linksearch.operators import search, snippets, spelling
+from linksearch.functions.text import after_first_tab, before_first_tab, escape_breaks, unescape_breaks
+from linksearch.operators import index, search, snippets, spelling
 from linksearch.plans.corpus import DumpCorpus, query_log
 from linksearch.session import stored, work_path
-from linksearch.sources.store import SearchTables, load_tables, save_tables
+from linksearch.sources.doc_text import valid_documents, write_doc_text
+from linksearch.sources.index_text import read_postings_text, write_postings_text
+from linksearch.sources.store import IncompleteStore, SearchTables, load_tables, save_tables
 from linksearch.sources.tables import read_table
 
 
@@ -231,6 +234,56 @@ def answer_from_store(spark: SparkSession, data_dir: str, root: str | None = Non
         .alias("snippets"))
 
 
+def build_text_files(spark: SparkSession, data_dir: str, root: str, dump_files: int | None = None) -> None:
+    """Turn the page dump into folders of plain text under ``root``; a rerun replaces them all.
+
+    ``wiki_dump`` holds the dump's lines (in ``dump_files`` files if given) and is
+    the only input of the rest: ``doc_text`` (id TAB text), ``index_text`` (made
+    from ``doc_text``), ``titles_text`` (id TAB title), ``ranks_text`` (title TAB
+    rank) and ``size_text`` (N), which is emptied first and written last.
+    Titles have their tabs and line breaks escaped.
+    """
+    def write(rows: DataFrame, name: str) -> None:
+        rows.write.mode("overwrite").text(f"{root}/{name}")
+
+    write(spark.createDataFrame([], "line string"), "size_text")
+    dump = read_table(spark, data_dir, "wiki_dump").select("line")
+    write(dump if dump_files is None else dump.repartition(dump_files), "wiki_dump")
+    c = DumpCorpus(spark, root)
+    write_doc_text(c.pages, f"{root}/doc_text")
+    documents = valid_documents(read_table(spark, root, "doc_text"))
+    write_postings_text(index.postings_from_docs(documents), f"{root}/index_text")
+    title = escape_breaks("title")
+    write(c.pages.select(F.concat_ws("\t", F.col("doc_id").cast("string"), title)), "titles_text")
+    write(c.ranks.select(F.concat_ws("\t", title, F.col("pagerank").cast("string"))), "ranks_text")
+    write(spark.createDataFrame([(str(c.n_docs),)], "line string"), "size_text")
+
+
+def search_text_files(spark: SparkSession, root: str, queries: DataFrame, k: int = search.TOP_K) -> DataFrame:
+    """Answer ``(query_id, query)`` rows from the files of :func:`build_text_files` alone."""
+    def read(name: str) -> DataFrame:
+        return spark.read.text(f"{root}/{name}").toDF("line")
+
+    size = read("size_text").first()
+    if size is None:
+        raise IncompleteStore(f"text files under {root} were not completed")
+    n_docs, first, rest = int(size[0]), before_first_tab("line"), after_first_tab("line")
+    documents = stored(read("titles_text").select(first.cast("bigint").alias("doc_id"), unescape_breaks(rest).alias("title")))
+    postings = stored(read_postings_text(read("index_text")), "postings")
+    ids = stored(search.title_ids(documents))
+    ranks = stored(read("ranks_text").select(unescape_breaks(first).alias("title"), rest.cast("double").alias("pagerank"))
+                   .join(ids, "title").select("title_id", "title", "pagerank"))
+    weighed = stored(search.impacts(search.title_postings(postings, documents, ids), ranks), "impacts")
+    return search.search(queries, weighed, stored(index.term_stats(postings)), ranks, n_docs, k)
+
+
+def search_from_text_files(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """The whole chain over plain text: dump to hand-off, index and rank files, then the query log's hits."""
+    root = root or work_path(spark, "text-files")
+    build_text_files(spark, data_dir, root)
+    return search_text_files(spark, root, query_log(spark, data_dir))
+
+
 def search_terms_and(spark: SparkSession, data_dir: str, k: int = search.TOP_K) -> DataFrame:
     """The k best titles per query id among those that hold every term of the query."""
     c = DumpCorpus(spark, data_dir)

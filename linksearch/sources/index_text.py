@@ -110,3 +110,22 @@ def format_index_lines(index: DataFrame) -> DataFrame:
 def write_index_text(index: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write index lines as text files, replacing the folder by default."""
     format_index_lines(index).write.mode(mode).text(path)
+
+
+def write_postings_text(postings: DataFrame, path: str, per_line: int = 100_000) -> None:
+    """Write ``(term, doc_id, tf, positions)`` as index lines, replacing the folder.
+
+    A frequent term gets several lines of about ``per_line`` postings, each with
+    its own df, so that no row holds all its postings.
+    """
+    df = postings.groupBy("term").agg(F.count(F.lit(1)).alias("_all"))
+    part = F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("_all") / per_line))
+    parts = postings.join(df, "term").groupBy("term", part.alias("_part")).agg(
+        F.count(F.lit(1)).alias("df"),
+        F.sort_array(F.collect_list(F.struct("doc_id", "tf", "positions"))).alias("postings"))
+    write_index_text(parts, path)
+
+
+def read_postings_text(lines: DataFrame) -> DataFrame:
+    """``(term, doc_id, tf, positions)`` of the accepted lines, whatever lines a term is spread over."""
+    return accepted_index_rows(lines).select("term", F.inline("postings"))
