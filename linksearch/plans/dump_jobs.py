@@ -9,7 +9,7 @@ from linksearch.plans.corpus import DumpCorpus
 from linksearch.session import stored, work_path
 from linksearch.sources.doc_text import write_doc_text
 from linksearch.sources.dump import classify_lines, count_lines, parse_pages, read_dump
-from linksearch.sources.store import add_version, latest_version, read_version
+from linksearch.sources.keyed import KeyedTable
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,32 +90,35 @@ def latest_records(pages: DataFrame) -> DataFrame:
              "n_records")
 
 
-def merge_latest(store: DataFrame, updates: DataFrame) -> DataFrame:
-    """Upsert ``updates`` into a title-keyed ``store`` of the same shape."""
-    both = store.unionByName(updates)
+LATEST = "title string, text string, latest_ts timestamp, n_records bigint"
+
+
+def merge_latest(records: DataFrame) -> DataFrame:
+    """One row per title from rows of :func:`latest_records`: the newest wins, counts add up."""
     winner = F.max(F.struct(F.col("latest_ts"), F.col("text")))
-    return both.groupBy("title").agg(winner.alias("w"), F.sum("n_records").alias("n_records")).select(
+    return records.groupBy("title").agg(winner.alias("w"), F.sum("n_records").alias("n_records")).select(
         "title", F.col("w.text").alias("text"), F.col("w.latest_ts").alias("latest_ts"),
         F.col("n_records").cast("bigint"),
     )
 
 
+def title_store(spark: SparkSession, root: str) -> KeyedTable:
+    """The title-keyed document store under ``root``."""
+    return KeyedTable(spark, root, LATEST, "title", merge_latest)
+
+
 def latest_page_per_title(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Merge the dump into the title-keyed store and return the merged store.
 
     Titles that the dump lacks stay, and the newer record of a title wins.
     ``n_records`` counts the records of all merged dumps, so a dump that is
-    merged twice counts twice.  Every run adds a version of the store; earlier
-    ones stay for readers that have them open.
+    merged twice counts twice.
     """
-    store = store or work_path(spark, "latest-store")
+    table = title_store(spark, store or work_path(spark, "latest-store"))
     pages = parse_pages(_lines(spark, data_dir), drop_malformed=True, with_all_text=False,
                         with_time=True)
-    latest = latest_records(pages)
-    version = latest_version(spark, store)
-    if version is not None:
-        latest = merge_latest(read_version(spark, store, version), latest)
-    return add_version(latest, store)
+    table.merge(latest_records(pages))
+    return table.read()
 
 
 def duplicate_titles(spark: SparkSession, data_dir: str) -> DataFrame:

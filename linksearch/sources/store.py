@@ -71,33 +71,6 @@ def in_buckets(table: DataFrame, buckets: list[int]) -> DataFrame:
     return table.where(F.col("bucket").isin(buckets)).drop("bucket")
 
 
-def latest_version(spark: SparkSession, root: str) -> int | None:
-    """Number of the newest complete version of the table under ``root``."""
-    try:
-        return spark.read.parquet(f"{root}/*/done").agg(F.max("version")).first()[0]
-    except AnalysisException:  # nothing stored yet
-        return None
-
-
-def read_version(spark: SparkSession, root: str, version: int) -> DataFrame:
-    return spark.read.parquet(f"{root}/{version:08d}/rows")
-
-
-def add_version(df: DataFrame, root: str) -> DataFrame:
-    """Store ``df`` as the next version of the table under ``root`` and read it back.
-
-    The version counts once its ``done`` marker is written, so readers never see
-    half a table, and ``df`` may be derived from the version before it.
-    """
-    spark = df.sparkSession
-    last = latest_version(spark, root)
-    version = 0 if last is None else last + 1
-    df.write.mode("overwrite").parquet(f"{root}/{version:08d}/rows")
-    spark.createDataFrame([(version,)], "version int").coalesce(1).write.mode("overwrite").parquet(
-        f"{root}/{version:08d}/done")
-    return read_version(spark, root, version)
-
-
 def _write_stats(spark: SparkSession, root: str, n_docs: int | None) -> None:
     complete = n_docs is not None
     spark.createDataFrame([(n_docs if complete else 0, complete)], "n_docs long, complete boolean") \
