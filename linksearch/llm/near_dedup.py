@@ -11,6 +11,7 @@ group of links.
 from __future__ import annotations
 
 import hashlib
+import re
 import zlib
 from collections.abc import Iterator
 from math import ceil
@@ -33,6 +34,8 @@ LONG_KEPT = 6
 LONG_SEEDS = np.random.default_rng(21).integers(1, 1 << 63, (36, 1), np.uint64)
 BLOCK = 256  # texts of a group that one task compares; groups of more are split first
 ODD = np.uint64(0x9E3779B97F4A7C15)
+#: Characters of scripts written without spaces: Thai, Lao, Burmese, Khmer, Japanese and Chinese.
+UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -112,16 +115,26 @@ def similar(a: np.ndarray, b: np.ndarray, kinds_a: np.ndarray, kinds_b: np.ndarr
     return in_order(a, b, len(a) + len(b) - 2 * least) >= least
 
 
+def split_words(text: str) -> list[bytes]:
+    """The lower-cased words of ``text``; each character of a script without spaces is a word."""
+    if not text.isascii():
+        text = UNSPACED.sub(r" \g<0> ", text)
+    return text.lower().encode("utf-8", "replace").split()
+
+
 def sketch(docs: DataFrame) -> DataFrame:
-    """doc_id, digest of the lower-cased words, order keys and 16-bit word codes of each text."""
+    """doc_id, digest of the words, order keys and 32-bit word codes of each text.
+
+    Texts of a single shingle have no keys, as only equal ones are similar.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             digests, keys, codes = [], [], []
             for text in batch["text"]:
-                words = (text.as_py() or "").lower().encode("utf-8", "replace").split()
+                words = split_words(text.as_py() or "")
                 digests.append(hashlib.blake2b(b" ".join(words), digest_size=16).digest())
-                word = np.fromiter(map(zlib.crc32, words), np.uint32, len(words)).astype(np.uint16)
-                keys.append(order_keys(shingles(word)) if words else None)
+                word = np.fromiter(map(zlib.crc32, words), np.uint32, len(words))
+                keys.append(order_keys(shingles(word)) if len(words) > SHINGLE else None)
                 codes.append(word.tobytes())
             yield pa.record_batch({"doc_id": batch["doc_id"], "digest": pa.array(digests, pa.binary()),
                                    "keys": pa.array(keys, pa.list_(pa.int64())),
@@ -141,7 +154,7 @@ def confirm(pairs: DataFrame, threshold: float) -> DataFrame:
                 x, y = x.as_py(), y.as_py()
                 for text in (x, y):
                     if text not in read:
-                        parts = shingles(np.frombuffer(text, np.uint16))
+                        parts = shingles(np.frombuffer(text, np.uint32))
                         read[text] = parts, np.unique(parts)
                 (a, kinds_a), (b, kinds_b) = read[x], read[y]
                 alike.append(similar(a, b, kinds_a, kinds_b, threshold))
@@ -168,7 +181,7 @@ def split_large(groups: DataFrame, codes: DataFrame) -> DataFrame:
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys = [order_keys(shingles(np.frombuffer(c.as_py(), np.uint16)), LONG_SEEDS, LONG_KEPT) for c in batch["codes"]]
+            keys = [order_keys(shingles(np.frombuffer(c.as_py(), np.uint32)), LONG_SEEDS, LONG_KEPT) for c in batch["codes"]]
             yield pa.record_batch({"doc_id": batch["doc_id"], "keys": pa.array(keys, pa.list_(pa.int64()))})
 
     crowded = groups.where(F.col("size") > BLOCK).select("doc_id").distinct()
@@ -207,7 +220,7 @@ def drawn_pairs(held: DataFrame, codes: DataFrame, first: int, last: int, thresh
         .alias("_to"), F.col("_in").alias("_also"), F.col("_draw").alias("_from"), F.col("doc_id").alias("b"),
         F.col("class_id").alias("class_b"), F.col("codes").alias("_y"))
     smallest = F.array_intersect("_in", "_also")[0]["key"] == F.col("key")
-    long_x, long_y = (F.greatest(F.octet_length(c) / 2 - (SHINGLE - 1), F.lit(1)) for c in ("_x", "_y"))
+    long_x, long_y = (F.greatest(F.octet_length(c) / 4 - (SHINGLE - 1), F.lit(1)) for c in ("_x", "_y"))
     close = F.least(long_x, long_y) >= F.greatest(long_x, long_y) * threshold - 1e-6
     return texts.join(drawn, (F.col("key") == F.col("_key")) & (F.col("_block") == F.col("_to"))).where(
         (F.col("class_a") != F.col("class_b")) & close & (F.struct("_draw", "doc_id") > F.struct("_from", "b")) & smallest)
