@@ -8,8 +8,8 @@ encoded, and their counts are appended to the cache.
 from __future__ import annotations
 
 import hashlib
+import json
 import os
-import re
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 from pathlib import Path
@@ -23,47 +23,62 @@ from linksearch.session import work_path
 from linksearch.sources.tables import read_table
 
 CACHE_SCHEMA = "digest string, tokenizer string, n_tokens bigint"
-#: A space before a visible character always begins a token of a byte-level tokenizer.
-BREAK = re.compile(r" (?=\S)")
-ODD_SPACE = re.compile(r" (?:\s|$)")
-REMEMBERED = 100_000
+#: How byte-level tokenizers cut a text before they join bytes.
+BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+
+
+def byte_ranks(tokenizer_json: str) -> dict[bytes, int] | None:
+    """Ids by the bytes they stand for, if the file is a plain byte-level tokenizer whose ids follow its merges.
+
+    Such files write printable bytes as themselves and the others as the
+    characters from 256 on.
+    """
+    file = json.loads(tokenizer_json)
+    model, cut = file["model"], file["pre_tokenizer"] or {}
+    if file["normalizer"] or cut.get("type") != "ByteLevel" or cut["add_prefix_space"] or not cut.get("use_regex", True):
+        return None
+    vocab = model["vocab"]
+    merged = [vocab.get("".join(m if isinstance(m, list) else m.split(" "))) for m in model["merges"]]
+    plain = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    names = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in plain)}
+    special = {t["content"] for t in file["added_tokens"]}
+    if model.get("ignore_merges") or None in merged or merged != sorted(merged) or set(names) - set(vocab):
+        return None
+    return {bytes(names[c] for c in token): i for token, i in vocab.items() if token not in special}
 
 
 @lru_cache(maxsize=1)  # one tokenizer for all tasks of a worker process
 def token_counter(tokenizer_json: str) -> Callable[[str], int]:
     """A function that counts the tokens of a text as the tokenizer library does.
 
-    Byte-level tokenizers never join what stands on both sides of such a break,
-    so each stretch between breaks is encoded once and its count remembered.
-    With any other tokenizer, or special tokens that hold white space, whole
-    texts are encoded.
+    For byte-level files, tiktoken finds the same tokens several times faster;
+    what it can't cut, such as millions of spaces, goes to the library.
     """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # each thread would hold memory; Spark runs the tasks
+    import tiktoken
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(tokenizer_json)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    parts = tokenizer.pre_tokenizer.pre_tokenize_str("a bc  d") if tokenizer.pre_tokenizer else []
-    by_stretch = tokenizer.normalizer is None and [p for p, _ in parts] == ["a", "Ġbc", "Ġ", "Ġd"] and not any(
-        re.search(r"\s", t.content) or t.lstrip or t.rstrip or t.single_word
-        for t in tokenizer.get_added_tokens_decoder().values())
-    known: dict[str, int] = {}
 
     def count(text: str) -> int:
-        if not by_stretch:
-            return len(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0])
-        stretches = BREAK.split(text) if ODD_SPACE.search(text) else text.split(" ")
-        stretches[1:] = [" " + s for s in stretches[1:]]
-        new = [s for s in set(stretches) if s not in known]
-        if len(known) + len(new) > REMEMBERED:
-            known.clear()
-            new = list(set(stretches))
-        for s, encoded in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            known[s] = len(encoded)
-        return sum(map(known.__getitem__, stretches))
-
-    return count
+        return len(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0])
+
+    ranks = byte_ranks(tokenizer_json)
+    added = tokenizer.get_added_tokens_decoder()
+    if ranks is None or any(t.lstrip or t.rstrip or t.single_word for t in added.values()):
+        return count
+    fast = tiktoken.Encoding("byte-level", pat_str=BYTE_LEVEL_PATTERN, mergeable_ranks=ranks,
+                             special_tokens={t.content: i for i, t in added.items()})
+
+    def count_fast(text: str) -> int:
+        try:
+            return len(fast.encode(text, allowed_special="all"))
+        except ValueError:
+            return count(text)
+
+    return count_fast
 
 
 def count_tokens(docs: DataFrame, tokenizer_file: str, cache_path: str) -> DataFrame:
