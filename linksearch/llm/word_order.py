@@ -28,7 +28,7 @@ from linksearch.llm.common import stored
 from linksearch.session import settled
 
 ORDER = 3
-BATCH_WORDS = 1 << 20
+BATCH_WORDS = 1 << 19
 BUCKET_BITS = 10  # at least; more for many batches
 RUN_BYTES = 1 << 23  # compressed n-grams from which on buckets are no longer summed together
 ODD = np.uint64(0x9E3779B97F4A7C15)
