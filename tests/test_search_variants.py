@@ -6,7 +6,6 @@ import random
 import shutil
 from collections import Counter
 
-import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
