@@ -13,8 +13,8 @@ sort is needed.
 
 A title held by very many records would still feed all of them to every hit
 on it, so the walk runs on the first few records per (term, title), kept in a
-precomputed table, and falls back to all records only for the hits where the
-trimmed lists provably might not suffice.
+precomputed table, and goes deeper in steps only for the hits where the trimmed
+lists provably might not suffice.
 """
 
 from __future__ import annotations
@@ -31,6 +31,8 @@ SNIPPETS_PER_HIT = 3
 SNIPPET_WIDTH = 50
 # Records per (term, title) walked before checking whether more are needed.
 HEAD_RECORDS = 8
+# How many times as many are walked where they were too few.
+DEEPER = 8
 # A record can hold at most this many useful ordinals for one term: only its
 # first ordinal can be skipped, and at most SNIPPETS_PER_HIT are kept.
 _ORDINALS_PER_PAIR = SNIPPETS_PER_HIT + 1
@@ -117,32 +119,37 @@ def choose_positions(rows: DataFrame, key: str = "query",
 def select_positions(hits: DataFrame, terms: DataFrame, heads: DataFrame, postings: DataFrame,
                      documents: DataFrame, stats: DataFrame, n_docs: int, key: str = "query",
                      depth: int = HEAD_RECORDS, limit: int = SNIPPETS_PER_HIT) -> DataFrame:
-    """``(key, title, step, doc_id, pos)``: the walk on trimmed lists, checked, with a fallback.
+    """``(key, title, step, doc_id, pos)``: the walk on trimmed lists, checked and deepened.
 
     The walk first runs on the first ``depth`` records of every (term, title)
     from ``heads``.  Its result is exact for a hit when no list of that hit
     was trimmed, or when its last kept ordinal comes before the first record
-    that trimming dropped.  Only the remaining hits are walked again over all
-    their records.
+    that trimming dropped.  Only the remaining hits are walked again, over
+    ``DEEPER`` times as many records each time, so a title of very many records
+    is read no further than its snippets need.
     """
     group = [key, "title"]
-    rows = stored(walk_rows(hits, terms, heads, stats, n_docs, key))
-    stops = rows.filter(F.col("rn") == depth + 1).groupBy(*group).agg(F.min("k").alias("stop"))
-    first = choose_positions(rows.filter(F.col("rn") <= depth), key, limit)
-    summary = first.groupBy(*group).agg(
-        F.max("step").alias("n_kept"), F.max_by("k", "step").alias("last")
-    )
-    checked = hits.select(*group).join(summary, group, "left").join(stops, group, "left")
-    exact = F.col("stop").isNull() | (
-        (F.col("n_kept") == limit) & (F.col("last") < F.col("stop"))
-    )
-    redo = stored(checked.filter(~exact).select(*group))
-    kept = first.join(redo, group, "left_anti")
-    full = record_candidates(postings, documents)
-    again = choose_positions(walk_rows(redo, terms, full, stats, n_docs, key), key, limit)
-    both = kept.unionByName(again)
-    return both.select(*group, "step", F.col("k.doc_id").alias("doc_id"),
-                       F.col("k.pos").alias("pos"))
+    done: DataFrame | None = None
+    while True:
+        rows = stored(walk_rows(hits, terms, heads, stats, n_docs, key))
+        stops = rows.filter(F.col("rn") == depth + 1).groupBy(*group).agg(F.min("k").alias("stop"))
+        found = choose_positions(rows.filter(F.col("rn") <= depth), key, limit)
+        summary = found.groupBy(*group).agg(
+            F.max("step").alias("n_kept"), F.max_by("k", "step").alias("last")
+        )
+        # Without a stop, every record was walked.
+        checked = stops.join(summary, group, "left")
+        exact = (F.col("n_kept") == limit) & (F.col("last") < F.col("stop"))
+        redo = stored(checked.filter(~F.coalesce(exact, F.lit(False))).select(*group))
+        kept = found.join(redo, group, "left_anti")
+        done = kept if done is None else done.unionByName(kept)
+        if redo.isEmpty():
+            return done.select(*group, "step", F.col("k.doc_id").alias("doc_id"), F.col("k.pos").alias("pos"))
+        hits, depth = redo, depth * DEEPER
+        terms = stored(terms.join(redo.select(key).distinct(), key, "left_semi"))
+        heads = stored(snippet_heads(
+            postings.join(terms.select("term").distinct(), "term", "left_semi"),
+            documents.join(redo.select("title").distinct(), "title", "left_semi"), stats, n_docs, depth))
 
 
 def number_snippets(chosen: DataFrame, key: str = "query") -> DataFrame:
