@@ -7,7 +7,6 @@ pair of languages, vote.  Both are fitted on a bounded sample of labelled rows.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import combinations
@@ -32,7 +31,6 @@ UNKNOWN = "und"
 HASH_BITS = 12
 SLOTS = 1 << HASH_BITS
 CHUNK = 1 << 20  # code points hashed at once, so that memory does not grow with a text
-LETTER = re.compile(r"[^\W\d_]")
 #: ASCII characters that are no letters become a space.
 FOLD = np.array([b if b > 127 or chr(b).isalpha() else 32 for b in range(256)], np.uint8)
 
@@ -56,7 +54,7 @@ class LanguageModel:
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """The language of the whole text and a confidence from 0 to 1."""
-        if not self.families or not text or not LETTER.search(text):
+        if not self.families or not text or not any(map(str.isalpha, text)):
             return UNKNOWN, 0.0
         counts = np.zeros(SLOTS)
         for slots in trigrams(text):

@@ -51,12 +51,15 @@ def page_links(pages: DataFrame) -> DataFrame:
     return pages.select("url", F.explode(F.regexp_extract_all("html", F.lit(HREF), 1)).alias("target"))
 
 
-def spread_trust(links: DataFrame, seeds: DataFrame, damping: float = 0.85, rounds: int = 12) -> DataFrame:
+def spread_trust(links: DataFrame, seeds: DataFrame, damping: float = 0.85, error: float = 0.005) -> DataFrame:
     """Trust and distrust per host from ``links`` (source, target, n) and ``seeds`` (host, kind, weight).
 
     ``kind`` is ``trust`` or ``distrust``; each kind's ranks sum to 1 at most.
     Both ranks advance in the same joins, distrust over reversed links.  A host
-    passes rank on by its number of links, or keeps it if it has none.
+    passes rank on by its number of links, or keeps it if it has none.  Rounds go
+    on until no further host is reached and the ranks of each kind are within
+    about ``error`` of their limit in sum, as every round shrinks the rest by
+    ``damping``.
     """
     both = links.where("source != target").select(
         F.explode(F.array(F.struct(F.lit("trust").alias("kind"), "source", "target", "n"),
@@ -68,15 +71,18 @@ def spread_trust(links: DataFrame, seeds: DataFrame, damping: float = 0.85, roun
     all_seeds = seeds.groupBy("kind").agg(F.sum("weight").alias("_all"))
     start = stored(seeds.join(F.broadcast(all_seeds), "kind").select(
         "kind", "host", (F.col("weight") / F.col("_all")).alias("rank")), "seeds")
-    ranks = start
-    for turn in range(1, rounds + 1):
-        moved = ranks.withColumnRenamed("host", "source").join(edges, ["kind", "source"], "left").select(
-            "kind", F.coalesce("target", "source").alias("host"),
-            (F.col("rank") * F.coalesce("part", F.lit(1.0)) * damping).alias("rank"))
-        ranks = moved.unionByName(start.withColumn("rank", F.col("rank") * (1 - damping))).groupBy(
-            "kind", "host").agg(F.sum("rank").alias("rank"))
-        if turn % 4 == 0 or turn == rounds:
-            ranks = stored(ranks, "host-ranks")
+    ranks, turn, reached = start, 0, -1
+    while True:
+        for _ in range(4):
+            moved = ranks.withColumnRenamed("host", "source").join(edges, ["kind", "source"], "left").select(
+                "kind", F.coalesce("target", "source").alias("host"),
+                (F.col("rank") * F.coalesce("part", F.lit(1.0)) * damping).alias("rank"))
+            ranks = moved.unionByName(start.withColumn("rank", F.col("rank") * (1 - damping))).groupBy(
+                "kind", "host").agg(F.sum("rank").alias("rank"))
+        ranks, turn = stored(ranks, "host-ranks"), turn + 4
+        before, reached = reached, ranks.count()
+        if reached == before and damping**turn <= error:
+            break
     of_kind = [F.coalesce(F.sum(F.when(F.col("kind") == k, F.col("rank"))), F.lit(0.0)).alias(k)
                for k in ("trust", "distrust")]
     return ranks.groupBy("host").agg(*of_kind)
