@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from linksearch.operators.ordering import global_position
 from linksearch.operators.search import idf, indexable, zero_weight
 from linksearch.session import stored
 
@@ -119,7 +120,7 @@ def choose_positions(rows: DataFrame, key: str = "query",
 def select_positions(hits: DataFrame, terms: DataFrame, heads: DataFrame, postings: DataFrame,
                      documents: DataFrame, stats: DataFrame, n_docs: int, key: str = "query",
                      depth: int = HEAD_RECORDS, limit: int = SNIPPETS_PER_HIT) -> DataFrame:
-    """``(key, title, step, doc_id, pos)``: the walk on trimmed lists, checked and deepened.
+    """``(key, title, step, term_idx, doc_id, pos)``: the walk on trimmed lists, checked and deepened.
 
     The walk first runs on the first ``depth`` records of every (term, title)
     from ``heads``.  Its result is exact for a hit when no list of that hit
@@ -144,7 +145,7 @@ def select_positions(hits: DataFrame, terms: DataFrame, heads: DataFrame, postin
         kept = found.join(redo, group, "left_anti")
         done = kept if done is None else done.unionByName(kept)
         if redo.isEmpty():
-            return done.select(*group, "step", F.col("k.doc_id").alias("doc_id"), F.col("k.pos").alias("pos"))
+            return done.select(*group, "step", *[F.col(f"k.{c}").alias(c) for c in ("term_idx", "doc_id", "pos")])
         hits, depth = redo, depth * DEEPER
         terms = stored(terms.join(redo.select(key).distinct(), key, "left_semi"))
         heads = stored(snippet_heads(
@@ -158,6 +159,21 @@ def number_snippets(chosen: DataFrame, key: str = "query") -> DataFrame:
     return chosen.withColumn("snippet_no", F.row_number().over(w).cast("int"))
 
 
+def text_places(documents: DataFrame) -> DataFrame:
+    """``(doc_id, text_no, copies)``: the place of each record's text among its title's distinct texts.
+
+    ``copies`` counts the records of the title with that very text.  Texts are
+    compared by digest and numbered over all titles at once, so a title of very
+    many records is never in one task.
+    """
+    records = documents.select("doc_id", "title", "text_order", F.sha2("text", 256).alias("digest"))
+    texts = records.groupBy("title", "digest").agg(F.min("text_order").alias("first"), F.count(F.lit(1)).alias("copies"))
+    texts = stored(global_position(texts, [F.asc("first")], "place"), "texts")
+    before = texts.groupBy("title").agg(F.min("place").alias("before"))
+    numbered = texts.join(before, "title").withColumn("text_no", F.col("place") - F.col("before") + 1)
+    return records.join(numbered, ["title", "digest"]).select("doc_id", "text_no", "copies")
+
+
 def _cut_function(width: int):
     """An Arrow-batched UDF: (text, token ordinals) -> [(ordinal, char_offset, snippet)].
 

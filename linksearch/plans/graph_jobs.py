@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linksearch.operators import graph, related
+from linksearch.operators import distances, graph, related
 from linksearch.operators.pagerank import resume_pagerank
 from linksearch.plans.corpus import DumpCorpus
 from linksearch.operators.ordering import global_position
@@ -138,6 +138,12 @@ def related_pages(spark: SparkSession, data_dir: str) -> DataFrame:
         "title", "rank", "related", "n_common", "similarity")
 
 
+def link_distances(spark: SparkSession, data_dir: str, start: str = "Sandbox") -> DataFrame:
+    """How many clicks every page is away from ``start``, by which page, and what readers can't reach."""
+    c = DumpCorpus(spark, data_dir)
+    return distances.link_distances(c.title_ids, c.edges, start)
+
+
 def resolve_redirects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where every redirect page finally leads; finds broken and circular redirects.
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linksearch.functions.text import after_first_tab, before_first_tab, escape_breaks, unescape_breaks
-from linksearch.operators import index, search, snippets, spelling
+from linksearch.operators import index, keywords, search, snippets, spelling
 from linksearch.plans.corpus import DumpCorpus, query_log
 from linksearch.session import stored, work_path
 from linksearch.sources.doc_text import valid_documents, write_doc_text
@@ -138,6 +138,29 @@ def snippet_positions(spark: SparkSession, data_dir: str,
     return queries.join(chosen, "query").select("query_id", "title", "snippet_no", "pos")
 
 
+def snippet_text_order(spark: SparkSession, data_dir: str,
+                       depth: int = snippets.HEAD_RECORDS) -> DataFrame:
+    """The walk behind :func:`snippet_positions`: each kept ordinal with its term and record text.
+
+    Texts are numbered among the distinct texts of their title, so that it shows
+    how records with equal texts follow each other.
+    """
+    c = DumpCorpus(spark, data_dir)
+    queries = query_log(spark, data_dir)
+    hits = search.search(queries, c.impacts, c.term_stats, c.search_ranks, c.n_docs,
+                         heads=c.heads)
+    chosen = stored(_snippet_choice(c, queries, hits, depth), "snippet-walk")
+    places = snippets.text_places(c.documents.join(chosen.select("title").distinct(), "title", "left_semi"))
+    return queries.join(chosen.join(places, "doc_id"), "query").select(
+        "query_id", "title", F.col("step").alias("walk_no"), "term_idx", "pos", "text_no", "copies")
+
+
+def page_keywords(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The k words that set each page apart from the rest of the corpus, for tags and overviews."""
+    c = DumpCorpus(spark, data_dir)
+    return keywords.page_keywords(c.pages, c.vocabulary, c.n_docs, k)
+
+
 def cut_snippets(spark: SparkSession, data_dir: str,
                  depth: int = snippets.HEAD_RECORDS) -> DataFrame:
     """Snippet text per kept ordinal: 50 characters from one token before it."""

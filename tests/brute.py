@@ -208,7 +208,7 @@ def edits(a, b):
 
 
 def snippet_walk(recs, query, title, n, df, limit=3):
-    """Kept ordinals [(pos, text)] for one hit, following the walk order."""
+    """Kept ordinals [(pos, text, term_idx)] for one hit, following the walk order."""
     pairs = []
     for ti, t in enumerate(query.split(" ")):
         if not t or df.get(t, 0) == 0:
@@ -223,11 +223,11 @@ def snippet_walk(recs, query, title, n, df, limit=3):
                 pairs.append((-(len(pos) * w_idf), ti, r["text"], pos))
     pairs.sort(key=lambda p: (p[0], p[1], p[2]))
     kept = []
-    for _, _, text, pos in pairs:
+    for _, ti, text, pos in pairs:
         for p in pos:
             if kept and kept[-1][0] == p:
                 continue
-            kept.append((p, text))
+            kept.append((p, text, ti))
             if len(kept) == limit:
                 return kept
     return kept

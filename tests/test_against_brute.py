@@ -91,7 +91,7 @@ def test_snippets(spark, data_dir, depth):
         order = sorted(range(len(kept)), key=lambda i: (kept[i][0], i))
         want = []
         for no, i in enumerate(order, 1):
-            pos, text = kept[i]
+            pos, text, _ = kept[i]
             off = brute.token_offset(text, max(pos - 1, 0))
             want.append((no, off, text[off:off + 50]))
         assert sorted(got.get((h.query_id, h.title), [])) == want
