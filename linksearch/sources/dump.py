@@ -74,8 +74,9 @@ def parse_pages(
     with_all_text: bool = True,
     with_time: bool = False,
     with_redirect: bool = False,
+    with_line: bool = False,
 ) -> DataFrame:
-    """Parse dump lines into ``(doc_id, title, text[, all_text][, latest_ts][, target])``.
+    """Parse dump lines into ``(doc_id, title, text[, all_text][, latest_ts][, target][, line])``.
 
     ``doc_id`` is the line's stable ``line_id``.  ``title`` is the text of the
     root's first ``title`` child and ``text`` the character data of all
@@ -108,6 +109,8 @@ def parse_pages(
         cols.append(xmlpage.latest_revision_time(element).alias("latest_ts"))
     if with_redirect:
         cols.append(xmlpage.redirect_target(element).alias("target"))
+    if with_line:
+        cols.append(F.col("line"))
     return classified.select(*cols)
 
 
