@@ -6,11 +6,13 @@ answers each distinct query id of the log independently.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linksearch.functions.text import after_first_tab, before_first_tab, escape_breaks, unescape_breaks
-from linksearch.operators import index, keywords, search, snippets, spelling
+from linksearch.operators import clicks, index, keywords, search, snippets, spelling
 from linksearch.plans.corpus import DumpCorpus, query_log
 from linksearch.session import stored, work_path
 from linksearch.sources.doc_text import valid_documents, write_doc_text
@@ -334,6 +336,26 @@ def search_click_quality(spark: SparkSession, data_dir: str, out: str | None = N
     return quality
 
 
+def rerank_by_clicks(spark: SparkSession, data_dir: str, since: datetime = datetime(2016, 3, 25),
+                     out: str | None = None) -> DataFrame:
+    """The hits of all queries from ``since`` on, with pages that users chose before moved up.
+
+    The mean reciprocal rank of chosen pages before and after is written to ``out``.
+    """
+    out = out or work_path(spark, "rerank-quality")
+    log = read_table(spark, data_dir, "query_log").select("query_id", "ts", "query").dropDuplicates(["query_id"])
+    chosen = read_table(spark, data_dir, "query_clicks")
+    reranked = stored(clicks.rerank(top_k_search(spark, data_dir), log, chosen, since), "reranked")
+    clicks.rank_quality(reranked, chosen).write.mode("overwrite").parquet(out)
+    return reranked
+
+
+def query_rewrites(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How users reword a query that led them to no page into one that did."""
+    log = read_table(spark, data_dir, "query_log").dropDuplicates(["query_id"])
+    return clicks.query_rewrites(log, read_table(spark, data_dir, "query_clicks"))
+
+
 def suggest_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The closest indexed word for every logged query term that no page holds."""
     c = DumpCorpus(spark, data_dir)
