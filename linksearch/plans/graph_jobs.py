@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linksearch.operators import distances, graph, related
+from linksearch.operators import distances, graph, mentions, related
 from linksearch.operators.pagerank import resume_pagerank
 from linksearch.plans.corpus import DumpCorpus
 from linksearch.operators.ordering import global_position
@@ -144,6 +144,12 @@ def link_distances(spark: SparkSession, data_dir: str, start: str = "Sandbox") -
     return distances.link_distances(c.title_ids, c.edges, start)
 
 
+def unlinked_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pages that name another page without linking to it, as suggestions for new links."""
+    c = DumpCorpus(spark, data_dir)
+    return mentions.unlinked_mentions(c.pages, c.links)
+
+
 def resolve_redirects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where every redirect page finally leads; finds broken and circular redirects.
 
