@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 
 import brute
 from conftest import data_root, ordered, rows
+from linksearch.operators.mentions import count_mentions
 from linksearch.plans import graph_jobs
 
 PAGE = "<page><title>{}</title><revision><text>{}</text></revision></page>"
@@ -50,3 +51,9 @@ def test_odd_titles_and_texts(spark, tables):
     got = rows(graph_jobs.unlinked_mentions(spark, tables(wiki_dump=dump)))
     assert got == mentions(brute.records(dump))
     assert ("York", "New York", 3) in got and ("New York", "York", 3) in got and ("New York", "York York", 2) in got
+
+
+def test_one_reading_of_a_text_counts_all_titles():
+    names = [f"w{i} x" for i in range(3000)]
+    assert count_mentions(" ".join(names * 20), names) == [20] * 3000
+    assert count_mentions("a² a²b a-a-a (a) aa", ["a", "a²", "a-a", "(a)", "b"]) == [6, 1, 2, 1, 1]
