@@ -15,22 +15,25 @@ from __future__ import annotations
 
 import hashlib
 import uuid
+from collections import defaultdict
 from collections.abc import Iterator
+from functools import reduce
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from linksearch.llm.common import stored
-from linksearch.session import settled
+from linksearch.session import settled, work_path
 
 ORDER = 3
 BATCH_WORDS = 1 << 19
-BUCKET_BITS = 10  # at least; more for many batches
-RUN_BYTES = 1 << 23  # compressed n-grams from which on buckets are no longer summed together
+BUCKET_BITS = 6  # at least; more for many batches
+KEY_BITS = 48  # of an n-gram's hash
+RUN_BYTES = 1 << 22  # compressed n-grams from which on buckets are no longer summed together
 ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -42,21 +45,28 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 
 def packed(values: np.ndarray) -> bytes:
-    """64-bit values with their first bytes together, then their second ones and so on, compressed."""
-    data = np.ascontiguousarray(values).view(np.uint8).reshape(-1, 8).T.tobytes()
-    return len(data).to_bytes(8, "little") + pa.compress(data, "lz4_raw", asbytes=True)
+    """Whole numbers from 0, column by column, with only as many bytes each as the largest needs, compressed."""
+    flat = np.ascontiguousarray(values.T, np.int64).ravel()
+    width = max(1, (int(flat.max(initial=0)).bit_length() + 7) // 8)
+    data = flat.view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
+    return bytes([width]) + len(data).to_bytes(7, "little") + pa.compress(data, "zstd", asbytes=True)
 
 
-def unpacked(data: bytes, kind: type = np.int64) -> np.ndarray:
-    data = pa.decompress(data[8:], int.from_bytes(data[:8], "little"), "lz4_raw", asbytes=True)
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(kind).ravel()
+def unpacked(data: bytes, rows: int = -1) -> np.ndarray:
+    """What :func:`packed` got: one column, or as many as there are for ``rows`` rows."""
+    planes = pa.decompress(data[8:], int.from_bytes(data[1:8], "little"), "zstd", asbytes=True)
+    planes = np.frombuffer(planes, np.uint8).reshape(data[0], -1)
+    values = np.zeros((planes.shape[1], 8), np.uint8)
+    values[:, :data[0]] = planes.T
+    values = values.view(np.int64).ravel()
+    return values if rows < 0 else values.reshape(-1, rows).T
 
 
 def gather(docs: DataFrame) -> DataFrame:
     """Batches of texts: their words as numbers in a list of word hashes, and the other columns of ``docs``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows: list[pa.RecordBatch] = []
-        number: dict[bytes, int] = {}
+        number: dict[bytes, int] = defaultdict(count().__next__)
         texts: list[np.ndarray] = []
         held = 0
 
@@ -66,103 +76,96 @@ def gather(docs: DataFrame) -> DataFrame:
                 for part in rows:
                     out.write_batch(part)
             hashes = b"".join(hashlib.blake2b(w, digest_size=8).digest() for w in number)
-            columns = (uuid.uuid4().hex, sink.getvalue().to_pybytes(), hashes,
-                       np.array([len(t) for t in texts], np.int64).tobytes(),
-                       np.concatenate(texts).view(np.uint8).reshape(-1, 4).T.tobytes())
+            columns = (int.from_bytes(uuid.uuid4().bytes[:8], "little", signed=True), sink.getvalue().to_pybytes(), hashes,
+                       packed(np.array([len(t) for t in texts])), packed(np.concatenate(texts)))
             return pa.record_batch({n: [c] for n, c in zip(("batch", "rows", "hashes", "lengths", "words"), columns)})
 
         for batch in batches:
             at = 0
             for i, text in enumerate(batch["text"]):
                 words = (text.as_py() or "").lower().encode("utf-8", "replace").split()
-                texts.append(np.array([number.setdefault(w, len(number)) for w in words], np.uint32))
+                texts.append(np.fromiter(map(number.__getitem__, words), np.uint32, len(words)))
                 held += len(words)
                 if held >= BATCH_WORDS:
                     rows.append(batch.slice(at, i + 1 - at).drop_columns(["text"]))
                     yield batch_row()
-                    rows, number, texts, held, at = [], {}, [], 0, i + 1
+                    rows, number, texts, held, at = [], defaultdict(count().__next__), [], 0, i + 1
             if at < len(batch):
                 rows.append(batch.slice(at).drop_columns(["text"]))
         if rows:
             yield batch_row()
 
-    return docs.mapInArrow(run, "batch string, rows binary, hashes binary, lengths binary, words binary")
+    return docs.mapInArrow(run, "batch bigint, rows binary, hashes binary, lengths binary, words binary")
 
 
 class Batch:
-    """The n-grams of a batch of texts, and the sums over all batches that came back for them."""
+    """The n-grams of a batch of texts from length ``least`` on, and the sums over all batches that came back for them."""
 
-    def __init__(self, table: pa.Table):
-        home = next(r for r in table.select(["rows", "hashes", "lengths", "words"]).to_pylist() if r["rows"] is not None)
-        self.rows = home["rows"]
-        self.lengths = np.frombuffer(home["lengths"], np.int64)
-        ids = np.ascontiguousarray(np.frombuffer(home["words"], np.uint8).reshape(4, -1).T).view(np.uint32).ravel()
+    def __init__(self, home: pa.Table, back: pa.Table | None = None, least: int = 1):
+        home = home.select(["hashes", "lengths", "words"]).to_pylist()[0]
+        self.lengths = unpacked(home["lengths"])
         self.doc = np.repeat(np.arange(len(self.lengths)), self.lengths)
         #: Places of the words; ORDER - 1 blanks precede each text.
-        self.at = np.arange(len(ids)) + (ORDER - 1) * (self.doc + 1)
-        words = np.zeros(len(ids) + (ORDER - 1) * len(self.lengths), np.uint64)
-        words[self.at] = np.frombuffer(home["hashes"], np.uint64)[ids]
-        #: For each length n, the hash of the n words that end at each place.
-        self.grams = [np.zeros(len(words), np.uint64)]
+        self.at = np.arange(len(self.doc)) + (ORDER - 1) * (self.doc + 1)
+        words = np.zeros(len(self.doc) + (ORDER - 1) * len(self.lengths), np.uint64)
+        words[self.at] = np.frombuffer(home["hashes"], np.uint64)[unpacked(home["words"])]
+        context = np.zeros(len(words), bool)
+        context[self.at - 1] = context[self.at] = True
+        #: For each length n, the different n-grams, below the highest order also those of the blanks before a text.
+        self.keys: dict[int, np.ndarray] = {}
+        #: For each length n, which of them ends at each place.
+        self.ids = {0: np.zeros(len(words), np.int64)}
+        gram = np.zeros(len(words), np.uint64)
         for n in range(1, ORDER + 1):
-            key = np.full(len(words), n, np.uint64)
-            for back in range(n - 1, -1, -1):
-                key = mix(key * ODD + np.roll(words, back))
-            self.grams.append(key)
-        self.known: dict[int, np.ndarray] = {}
-        self.sums = {n: np.zeros((0, 6), np.int64) for n in range(1, ORDER + 1)}
-        back = table.filter(pc.is_valid(table["sums"])).select(["level", "bucket", "sums"]).sort_by("bucket").to_pylist()
-        for n in {r["level"] for r in back}:
-            self.sums[n] = np.concatenate([unpacked(r["sums"]).reshape(-1, 6) for r in back if r["level"] == n])
-
-    def keys(self, n: int) -> np.ndarray:
-        """The different n-grams of the batch; below the highest order, also the blanks before a text."""
-        if n not in self.known:
-            places = self.at if n == ORDER else np.concatenate((self.at, self.at - 1))
-            self.known[n] = np.unique(self.grams[n][places])
-        return self.known[n]
-
-    def ask(self, n: int) -> tuple[np.ndarray, np.ndarray]:
-        """The n-grams, and what this batch adds to their sums.
-
-        Columns: count; then for the n-gram as a context, the counts that follow
-        and how many followers have count 1, 2 and more.  Counts below the
-        highest order are numbers of different words before the n-gram.
+            gram = mix(np.roll(gram, 1) * ODD + words)
+            if n >= least:
+                places = self.at if n == ORDER else np.flatnonzero(context)
+                self.ids[n] = np.zeros(len(words), np.int64)
+                self.keys[n], self.ids[n][places] = np.unique(gram[places] >> np.uint64(64 - KEY_BITS), return_inverse=True)
+        #: For each length n, the columns of :meth:`ask` and whether this batch passes the n-gram on.
+        self.sums = {}
+        rows = back.sort_by("bucket").to_pylist() if back else []
+        for n in {r["level"] for r in rows}:
+            self.sums[n] = np.concatenate([unpacked(r["sums"], r["size"]) for r in rows if r["level"] == n])
+
+    def ask(self, n: int) -> np.ndarray:
+        """What this batch adds to the sums of its n-grams.
+
+        Columns: count; below the highest order also, for the n-gram as a context,
+        the counts that follow and how many followers have count 1, 2 and more.
+        Counts below the highest order are numbers of different words before the n-gram.
         """
-        keys = self.keys(n)
-        adds = np.zeros((len(keys), 5), np.int64)
+        size = len(self.keys[n])
         if n == ORDER:
-            seen, many = np.unique(self.grams[n][self.at], return_counts=True)
-            adds[np.searchsorted(keys, seen), 0] = many
-            return keys, adds
-        _, first = np.unique(self.grams[n + 1][self.at], return_index=True)
-        at = self.at[first]
-        longer = self.sums[n + 1][np.searchsorted(self.keys(n + 1), self.grams[n + 1][at])]
-        mine = longer[:, 5] > 0  # each n-gram is passed on by one batch
-        at, count = at[mine], longer[mine, 0]
-        np.add.at(adds[:, 0], np.searchsorted(keys, self.grams[n][at]), 1)
-        context = np.searchsorted(keys, self.grams[n][at - 1])
-        np.add.at(adds[:, 1], context, count)
-        np.add.at(adds, (context, 1 + np.minimum(count, 3)), 1)
-        return keys, adds
+            return np.bincount(self.ids[n][self.at], minlength=size)[:, None]
+        at = np.zeros(len(self.keys[n + 1]), np.int64)
+        at[self.ids[n + 1][self.at]] = self.at  # any place of each longer n-gram
+        mine = np.flatnonzero((self.sums[n + 1][:, -1] > 0) & (at > 0)) if len(at) else at  # each is passed on by one batch
+        at, count = at[mine], self.sums[n + 1][mine, 0] if len(at) else at
+        context = self.ids[n][at - 1]
+        followers = np.bincount(3 * context + np.minimum(count, 3) - 1, minlength=3 * size).reshape(-1, 3)
+        return np.column_stack((np.bincount(self.ids[n][at], minlength=size),
+                                np.bincount(context, count, size).astype(np.int64), followers))
 
     def disorder(self, tallies: dict[int, np.ndarray]) -> np.ndarray:
         """For each text, the mean log of each word's probability on its own over that after two words."""
+        if not len(self.at):
+            return np.zeros(len(self.lengths))
         levels = []
         own = after = None
         for n in range(ORDER, 0, -1):
             cut = discounts(tallies[n])
-            _, first, of = np.unique(mix(self.grams[n][self.at] + self.doc.astype(np.uint64) * ODD),
-                                     return_index=True, return_inverse=True)
+            _, first, of = np.unique(self.doc * len(self.keys[n]) + self.ids[n][self.at], return_index=True, return_inverse=True)
             own = np.bincount(of) if n == ORDER else np.bincount(of[after], own, len(first))
             at = self.at[first]
-            count = self.sums[n][np.searchsorted(self.keys(n), self.grams[n][at]), 0]
+            count = self.sums[n][self.ids[n][at], 0]
             left = (count - own).astype(np.int64)
+            before = self.ids[n - 1][at - 1]
             if n > 1:
-                context = self.sums[n - 1][np.searchsorted(self.keys(n - 1), self.grams[n - 1][at - 1]), 1:5]
+                context = self.sums[n - 1][before, 1:5]
             else:
                 context = np.array([[tallies[1][0], *tallies[1][1:3], tallies[1][5] - tallies[1][1:3].sum()]])
-            _, group = np.unique(mix(self.grams[n - 1][at - 1] + self.doc[first].astype(np.uint64) * ODD), return_inverse=True)
+            _, group = np.unique(self.doc[first] * (before.max() + 1) + before, return_inverse=True)
             total = context[:, 0] - np.bincount(group, own)[group]
             kept = cut[np.minimum(left, 3)]
             rest = context[:, 1:] @ cut[1:] - np.bincount(group, cut[np.minimum(count, 3)] - kept)[group]
@@ -209,18 +212,18 @@ def sum_run(table: pa.Table) -> pa.Table:
 
     The first row also gets the tally of the run: all counts, how many n-grams have count 1 to 4, and how many have any.
     """
-    keys = [np.cumsum(unpacked(k.as_py(), np.uint64), dtype=np.uint64) for k in table["keys"]]
-    adds = np.concatenate([unpacked(s.as_py()).reshape(-1, 5) for s in table["sums"]])
+    keys = [np.cumsum(unpacked(k.as_py())) for k in table["keys"]]
+    adds = np.concatenate([unpacked(s.as_py(), len(k)) for s, k in zip(table["sums"], keys)])
     _, first, of = np.unique(np.concatenate(keys), return_index=True, return_inverse=True)
-    sums = np.zeros((len(first), 5), np.int64)
-    np.add.at(sums, of, adds)
+    sums = np.column_stack([np.bincount(of, column).astype(np.int64) for column in adds.T])
     count = sums[:, 0]
     tally = [int(count.sum()), *(int(np.count_nonzero(count == k)) for k in (1, 2, 3, 4)), int(np.count_nonzero(count))]
-    back = np.zeros((len(of), 6), np.int64)
-    back[:, :5] = sums[of]
-    back[first, 5] = count > 0
-    parts = np.split(back, np.cumsum([len(k) for k in keys])[:-1])
-    return pa.table({"batch": table["batch"], "bucket": table["bucket"], "sums": pa.array(map(packed, parts), pa.binary()),
+    passes = np.zeros((len(of), 1), np.int64)
+    passes[first, 0] = count > 0
+    sizes = [len(k) for k in keys]
+    parts = np.split(np.hstack((sums[of], passes)), np.cumsum(sizes)[:-1])
+    return pa.table({"batch": table["batch"], "bucket": table["bucket"], "size": pa.array(sizes, pa.int32()),
+                     "sums": pa.array(map(packed, parts), pa.binary()),
                      "tally": pa.array([tally] + [[0] * 6] * (len(parts) - 1), pa.list_(pa.int64()))})
 
 
@@ -230,36 +233,50 @@ def add_disorder(docs: DataFrame) -> DataFrame:
     It is near 0 or above for shuffled words, and the further below 0, the
     better the words fit those before them.  Copies speak for each other.
     """
-    return settled(docs.sparkSession, lambda: _scored(docs), "word-order")
-
-
-def _scored(docs: DataFrame) -> DataFrame:
-    homes = stored(gather(docs), "word-batches")
-    bits = max(BUCKET_BITS, 3 + homes.count().bit_length())
-    held = homes.select("*", *[F.lit(None).cast(t).alias(c) for c, t in (("level", "int"), ("bucket", "int"), ("sums", "binary"))])
+    spark, name = docs.sparkSession, f"word_batches_{uuid.uuid4().hex}"
+    try:
+        return settled(spark, lambda: _scored(docs, name), "word-order")
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
+def _scored(docs: DataFrame, name: str) -> DataFrame:
+    spark = docs.sparkSession
+    # Bucketed, so that the sums go to the batches and the much larger batches are never shuffled.
+    gather(docs).write.bucketBy(int(spark.conf.get("spark.sql.shuffle.partitions")), "batch").saveAsTable(
+        name, format="parquet", path=work_path(spark, "word-batches"))
+    homes = spark.table(name)
+    bits = max(BUCKET_BITS, homes.count().bit_length() - 2)  # a bucket so gets about as many n-grams as two batches hold
     tallies: dict[int, np.ndarray] = {}
+    back: dict[int, DataFrame] = {}
 
     def ask(n: int) -> DataFrame:
-        def run(table: pa.Table) -> pa.Table:
-            keys, adds = Batch(table).ask(n)
-            buckets, starts = np.unique((keys >> np.uint64(64 - bits)).astype(np.int32), return_index=True)
+        def run(home: pa.Table, sums: pa.Table | None = None) -> pa.Table:
+            batch = Batch(home, sums, n)
+            keys, adds = batch.keys[n].astype(np.int64), batch.ask(n)
+            buckets, starts = np.unique((keys >> (KEY_BITS - bits)).astype(np.int32), return_index=True)
             ends = [*starts[1:], len(keys)]
             return pa.table({
-                "batch": pa.array([table["batch"][0].as_py()] * len(buckets), pa.string()), "bucket": buckets,
-                "keys": pa.array([packed(np.diff(keys[i:j], prepend=np.uint64(0))) for i, j in zip(starts, ends)], pa.binary()),
+                "batch": pa.array([home["batch"][0].as_py()] * len(buckets), pa.int64()), "bucket": buckets,
+                "keys": pa.array([packed(np.diff(keys[i:j], prepend=0)) for i, j in zip(starts, ends)], pa.binary()),
                 "sums": pa.array([packed(adds[i:j]) for i, j in zip(starts, ends)], pa.binary())})
 
-        return held.groupBy("batch").applyInArrow(run, "batch string, bucket int, keys binary, sums binary")
+        batches = homes.drop("rows").groupBy("batch")
+        asked = "batch bigint, bucket int, keys binary, sums binary"
+        if n == ORDER:
+            return batches.applyInArrow(lambda home: run(home), asked)
+        return batches.cogroup(back[n + 1].groupBy("batch")).applyInArrow(lambda home, sums: run(home, sums), asked)
 
     for n in range(ORDER, 0, -1):
-        back = stored(ask(n).repartition("bucket").sortWithinPartitions("bucket").mapInArrow(
-            sum_buckets, "batch string, bucket int, sums binary, tally array<bigint>"), "n-gram-sums")
-        tallies[n] = np.array([x or 0 for x in back.agg(*[F.sum(F.col("tally")[i]) for i in range(6)]).first()])
-        held = held.unionByName(back.select("batch", F.lit(n).alias("level"), "bucket", "sums"), allowMissingColumns=True)
+        sums = stored(ask(n).repartition("bucket").sortWithinPartitions("bucket").mapInArrow(
+            sum_buckets, "batch bigint, bucket int, size int, sums binary, tally array<bigint>"), "n-gram-sums")
+        tallies[n] = np.array([x or 0 for x in sums.agg(*[F.sum(F.col("tally")[i]) for i in range(6)]).first()])
+        back[n] = sums.select("batch", F.lit(n).alias("level"), "bucket", "size", "sums")
 
-    def finish(table: pa.Table) -> pa.Table:
-        batch = Batch(table)
-        return pa.ipc.open_stream(batch.rows).read_all().append_column("disorder", pa.array(batch.disorder(tallies)))
+    def finish(home: pa.Table, sums: pa.Table) -> pa.Table:
+        rows = pa.ipc.open_stream(home["rows"][0].as_py()).read_all()
+        return rows.append_column("disorder", pa.array(Batch(home, sums).disorder(tallies)))
 
     fields = [f for f in docs.schema.fields if f.name != "text"]
-    return held.groupBy("batch").applyInArrow(finish, StructType([*fields, StructField("disorder", DoubleType())]))
+    return homes.groupBy("batch").cogroup(reduce(DataFrame.unionByName, back.values()).groupBy("batch")).applyInArrow(
+        finish, StructType([*fields, StructField("disorder", DoubleType())]))
