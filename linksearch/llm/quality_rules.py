@@ -10,7 +10,9 @@ the documents and stays distributed.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -78,8 +80,8 @@ def count_ngrams(docs: DataFrame) -> DataFrame:
                 for keys in ngrams(text.as_py()):
                     waiting.setdefault(lang, []).append(keys)
                     held[lang] = held.get(lang, 0) + len(keys)
-                    if held[lang] > 4 * CHUNK:
-                        settle(lang)
+                    if sum(held.values()) > 2 * CHUNK:
+                        settle(max(held, key=held.get))
         for lang in list(waiting):
             settle(lang)
         for lang, (keys, n) in sums.items():
@@ -118,9 +120,25 @@ class KneserNey:
             lower = np.exp(self.log_probability(keys & ((1 << BITS * (order - 1)) - 1), order - 1))
             self.grams.append((keys, np.log((counts - discount) / total[of] + rest[of] * lower)))
             self.contexts.append((contexts, np.log(rest)))
+        self._row = self._after = None  # made where texts are scored, so that the model stays small to send
         #: Mean log perplexity over the counted text.
         self.usual = -float(levels[-1][1] @ self.log_probability(levels[-1][0])) / levels[-1][1].sum()
 
+    def lookup(self, keys: np.ndarray) -> np.ndarray:
+        """:meth:`log_probability` for long texts, from a table of every symbol after each context that was counted."""
+        if self._row is None:
+            contexts = self.contexts[-1][0]
+            self._row = np.full(1 << BITS * (ORDER - 1), -1, np.int32)
+            self._row[contexts] = np.arange(len(contexts))
+            every = (contexts[:, None] << BITS) | np.arange(1 << BITS, dtype=contexts.dtype)
+            self._after = self.log_probability(every.ravel())
+        row = self._row[keys >> BITS]
+        found = self._after[(row << BITS) | (keys & ((1 << BITS) - 1))]
+        new = np.flatnonzero(row < 0)
+        if len(new):
+            found[new] = self.log_probability(keys[new])
+        return found
+
     def log_probability(self, keys: np.ndarray, order: int = ORDER) -> np.ndarray:
         """Natural log of the probability of each key's last symbol after the others."""
         if order == 0:
@@ -159,10 +177,10 @@ def log_perplexity(text: str, lang: str, models: dict[str, KneserNey], doubt: fl
     """
     own, total, n = models.get(lang), 0.0, 0
     for keys in ngrams(text) if own else ():
-        costs = -own.log_probability(keys) - own.usual
+        costs = -own.lookup(keys) - own.usual
         if costs.mean() > doubt:
             starts = np.arange(0, len(keys), WINDOW)
-            total += np.min([np.add.reduceat(-m.log_probability(keys) - m.usual, starts)
+            total += np.min([np.add.reduceat(-m.lookup(keys) - m.usual, starts)
                              for m in models.values()], axis=0).sum()
         else:
             total += costs.sum()
@@ -178,14 +196,14 @@ def word_statistics(text: str) -> tuple[int, int, int, int, int]:
     lines = [line for line in raw.split(b"\n") if line.strip(SPACES)]
     repeated = 0
     if len(words) > 8:
-        number: dict[bytes, int] = {}
-        ids = np.array([number.setdefault(w, len(number) + 1) for w in words], np.uint64)
+        ids = np.fromiter(map(defaultdict(count(1).__next__).__getitem__, words), np.uint64, len(words))
         window = np.zeros(len(ids) - 7, np.uint64)
         for i in range(8):
             window = window * np.uint64(0x9E3779B97F4A7C15) + ids[i:len(ids) - 7 + i]
-        _, of, many = np.unique(window, return_inverse=True, return_counts=True)
-        starts = (many[of] > 1).astype(np.int64)
-        if starts.any():
+        ranked = np.sort(window)
+        if (ranked[1:] == ranked[:-1]).any():
+            _, of, many = np.unique(window, return_inverse=True, return_counts=True)
+            starts = (many[of] > 1).astype(np.int64)
             edge = np.zeros(len(ids) + 1, np.int64)
             edge[:len(starts)] += starts
             edge[8:] -= starts
